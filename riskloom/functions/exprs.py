@@ -62,3 +62,13 @@ def type_name(dtype: T.DataType) -> str:
 def nan_to_null(c: Column) -> Column:
     """Treat NaN like a missing value."""
     return F.when(~F.isnan(c), c)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a single-row aggregate to every row of ``df``.
+
+    ``one_row`` is a global aggregate (exactly one row, or none), so the
+    broadcast carries one row whatever the data size. Left semantics keep
+    ``df``'s rows when it is empty.
+    """
+    return df.join(F.broadcast(one_row), how="left")
