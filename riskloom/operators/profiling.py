@@ -73,9 +73,11 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         if nums:
             parts.append(long_values(name, df, nums, as_type="double"))
     long = _union(parts).where(F.col("value").isNotNull())
-    moments = long.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("n_values"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+    keys = ["table_name", "column_name"]
+    moments = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_values"), F.avg("value").alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
+    moments = moments.join(two_pass_std(long, keys, moments), keys, "left")
     quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["table_name", "column_name"],
                              names=["q25", "median", "q75"]).drop("n")
     schema = _schema_rows(tables)
@@ -87,6 +89,19 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                       "mean", "std", "min", "max", "q25", "median", "q75")
 
 
+def two_pass_std(long: DataFrame, keys: Sequence[str], shifts: DataFrame) -> DataFrame:
+    """Sample standard deviation per group, computed on values shifted by the group minimum.
+
+    Large-magnitude values (such as numeric ids) lose precision in a
+    one-pass variance; subtracting the group minimum first is exact for
+    values of similar magnitude and keeps the spread at full precision. The
+    shift table has one row per group, so broadcasting it is bounded by the
+    number of groups (columns).
+    """
+    j = long.join(F.broadcast(shifts.select(*keys, F.col("min").alias("_shift"))), list(keys))
+    return j.groupBy(*keys).agg(F.stddev_samp(F.col("value") - F.col("_shift")).alias("std"))
+
+
 def top_values(tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """Per text column: the ``k`` most frequent values (ties by value) and the mean value length."""
     parts = []

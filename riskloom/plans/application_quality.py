@@ -14,7 +14,9 @@ from riskloom.operators import profiling as pr
 from riskloom.operators import quality as qa
 from riskloom.operators import transactions as tx
 from riskloom.session import new_run_dir
-from riskloom.sources.tables import APPLICATION_TABLE, DATA_TABLES, TRANSACTION_TABLE, read_table, read_tables
+from riskloom.sources.tables import (
+    APPLICATION_SCHEMA, APPLICATION_TABLE, DATA_TABLES, SCHEMAS, TRANSACTION_TABLE, read_table, read_tables,
+)
 
 LABEL = "bad_flag"
 ID_COLUMN = "application_id"
@@ -271,3 +273,178 @@ def quality_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
         score = quality_report(df).score().first()
         rows.append((stage, score.score, score.needs_review, df.count(), len(df.columns)))
     return spark.createDataFrame(rows, "stage string, score bigint, needs_review boolean, rows bigint, columns bigint")
+
+
+# Reference SQL (DuckDB) for the deterministic reports above, generated from
+# the declared schemas of the landing tables. Tests compare the jobs with it.
+_NUMERIC = ("bigint", "double")
+_DECIMAL_RE = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+_DATE_RE = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$"
+
+
+def _sql_date(x: str) -> str:
+    return (f"CASE WHEN regexp_matches({x}, '{_DATE_RE}') "
+            f"THEN try_strptime({x}, ['%Y-%m-%d', '%Y/%m/%d', '%Y-%m-%d %H:%M:%S']) END")
+
+
+def _union_all(parts) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PROFILE_SQL = _union_all(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {i + 1} AS position, '{ty}' AS data_type, "
+    f"count(*) AS row_count, count(*) - count(\"{c}\") AS missing_count, "
+    f"(count(*) - count(\"{c}\")) / count(*) AS missing_rate, count(DISTINCT \"{c}\") AS distinct_count, "
+    f"count(DISTINCT \"{c}\") / count(*) AS unique_rate FROM {t}"
+    for t, schema in SCHEMAS.items() for i, (c, ty) in enumerate(schema))
+
+NUMERIC_PROFILE_SQL = _union_all(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(\"{c}\") AS n_values, avg(\"{c}\") AS mean, "
+    f"stddev_samp(\"{c}\" - (SELECT min(\"{c}\") FROM {t})) AS std, min(\"{c}\")::DOUBLE AS min, max(\"{c}\")::DOUBLE AS max, "
+    f"quantile_cont(\"{c}\", 0.25) AS q25, quantile_cont(\"{c}\", 0.5) AS median, "
+    f"quantile_cont(\"{c}\", 0.75) AS q75 FROM {t}"
+    for t, schema in SCHEMAS.items() for c, ty in schema if ty in _NUMERIC)
+
+TOP_VALUES_SQL = _union_all(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"row_number() OVER (ORDER BY count(*) DESC, \"{c}\") AS rank, \"{c}\" AS value, count(*) AS count, "
+    f"sum(length(\"{c}\") * count(*)) OVER () / sum(count(*)) OVER () AS mean_length "
+    f"FROM {t} WHERE \"{c}\" IS NOT NULL GROUP BY \"{c}\") WHERE rank <= 5"
+    for t, schema in SCHEMAS.items() for c, ty in schema if ty == "string")
+
+_ORDER_SQL = {"loan_applications": "application_id", "account_txns": "txn_id, ingest_ts", "score_log": "score_id",
+              "customer_info": "customer_id"}
+
+MASKED_SAMPLES_SQL = _union_all(
+    f"SELECT table_name, column_name, sample_rank, CASE WHEN length(v) <= 20 THEN v "
+    f"ELSE substr(v, 1, 6) || '***' || right(v, 4) END AS sample FROM ("
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, \"{c}\" AS v, "
+    f"row_number() OVER (ORDER BY {_ORDER_SQL[t]}, \"{c}\") AS sample_rank FROM {t} WHERE \"{c}\" IS NOT NULL) "
+    f"WHERE sample_rank <= 5"
+    for t, schema in SCHEMAS.items() for c, ty in schema if ty == "string")
+
+MISSING_STATS_SQL = (
+    "WITH m AS (" + _union_all(
+        f"SELECT '{c}' AS column_name, {i} AS pos, count(*) - count(\"{c}\") AS missing_count, count(*) AS n "
+        f"FROM loan_applications" for i, (c, _) in enumerate(APPLICATION_SCHEMA)) + ")\n"
+    "SELECT column_name, missing_count, missing_count / n AS missing_rate, "
+    "CASE WHEN missing_count = 0 THEN 'none' WHEN missing_count / n < 0.05 THEN 'low' "
+    "WHEN missing_count / n >= 0.3 THEN 'high' ELSE 'medium' END AS band, "
+    f"sum(missing_count) OVER () / (n * {len(APPLICATION_SCHEMA)}) AS overall_missing_rate FROM m")
+
+_OUTLIER_COLUMNS = [c for c, ty in APPLICATION_SCHEMA if ty in _NUMERIC and c not in (LABEL, ID_COLUMN)]
+
+
+def _outlier_sql(bounds: str) -> str:
+    parts = []
+    for c in _OUTLIER_COLUMNS:
+        parts.append(
+            f"SELECT '{c}' AS column_name, b.lower, b.upper, "
+            f"count(*) FILTER (WHERE \"{c}\" < b.lower OR \"{c}\" > b.upper) AS outlier_count, "
+            f"count(*) FILTER (WHERE \"{c}\" < b.lower OR \"{c}\" > b.upper) / count(\"{c}\") AS outlier_rate "
+            f"FROM loan_applications, (SELECT {bounds.format(c=c)} FROM loan_applications) b "
+            f"WHERE \"{c}\" IS NOT NULL GROUP BY b.lower, b.upper")
+    return ("SELECT *, CASE WHEN outlier_rate > 0.1 THEN 'high' WHEN outlier_rate > 0.01 THEN 'medium' "
+            "ELSE 'low' END AS band FROM (" + _union_all(parts) + ")")
+
+
+OUTLIERS_IQR_SQL = _outlier_sql(
+    'quantile_cont("{c}", 0.25) - 1.5 * (quantile_cont("{c}", 0.75) - quantile_cont("{c}", 0.25)) AS lower, '
+    'quantile_cont("{c}", 0.75) + 1.5 * (quantile_cont("{c}", 0.75) - quantile_cont("{c}", 0.25)) AS upper')
+
+OUTLIERS_ZSCORE_SQL = _outlier_sql(
+    'avg("{c}") - 3 * stddev_samp("{c}") AS lower, avg("{c}") + 3 * stddev_samp("{c}") AS upper')
+
+TYPE_MISMATCHES_SQL = (
+    "WITH r AS (" + _union_all(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NOT NULL AND trim(\"{c}\") <> '') AS v, "
+        f"count(*) FILTER (WHERE trim(\"{c}\") <> '' AND regexp_matches(trim(\"{c}\"), '{_DECIMAL_RE}')) AS num, "
+        f"count(*) FILTER (WHERE trim(\"{c}\") <> '' AND ({_sql_date(f'trim(\"{c}\")')}) IS NOT NULL) AS dates "
+        f"FROM loan_applications" for c, ty in APPLICATION_SCHEMA if ty == "string") + ")\n"
+    "SELECT column_name, CASE WHEN num / v > 0.9 THEN 'double' ELSE 'timestamp' END AS suggested_type, "
+    "CASE WHEN num / v > 0.9 THEN num / v ELSE dates / v END AS conversion_rate FROM r "
+    "WHERE v > 0 AND (num / v > 0.9 OR dates / v > 0.9)")
+
+LABEL_QUALITY_SQL = """
+WITH c AS (SELECT bad_flag, count(*) AS n FROM loan_applications WHERE bad_flag IS NOT NULL GROUP BY 1),
+s AS (SELECT count(*) AS k, sum(n) AS labelled, max(bad_flag) AS top FROM c),
+p AS (SELECT CASE WHEN s.k = 2 THEN (SELECT n FROM c WHERE bad_flag = s.top) END AS pos, s.k, s.labelled FROM s),
+m AS (SELECT count(*) FILTER (WHERE bad_flag IS NULL) AS miss FROM loan_applications)
+SELECT p.k AS n_classes, m.miss AS missing_count, p.pos AS positive_count, p.pos / p.labelled AS positive_rate,
+       list_filter([CASE WHEN p.k > 2 THEN 'more_than_two_classes' END, CASE WHEN p.k < 2 THEN 'fewer_than_two_classes' END,
+                    CASE WHEN p.pos / p.labelled < 0.01 THEN 'positive_rate_below_0_01' END,
+                    CASE WHEN p.pos / p.labelled > 0.5 THEN 'positive_rate_above_0_5' END,
+                    CASE WHEN m.miss > 0 THEN 'missing_labels' END], lambda x: x IS NOT NULL) AS warnings
+FROM p, m
+"""
+
+KEY_QUALITY_SQL = _union_all(
+    f"SELECT '{k}' AS key_column, '{r}' AS role, count(*) - count({k}) AS missing_count, "
+    f"count(DISTINCT {k}) AS distinct_count, count(DISTINCT {k}) / count(*) AS distinct_rate, "
+    f"count(*) - count({k}) > 0 AS warn_missing, count(DISTINCT {k}) < count(*) AS warn_not_unique "
+    f"FROM loan_applications" for k, r in KEY_ROLES.items())
+
+DUPLICATE_STATS_SQL = _union_all(
+    [("SELECT 'all_columns' AS \"check\", n - d AS surplus_rows, (n - d) / n AS surplus_rate FROM "
+      "(SELECT count(*) AS n FROM loan_applications), (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM "
+      "loan_applications))")] +
+    [f"SELECT '{k}' AS \"check\", n - d AS surplus_rows, (n - d) / n AS surplus_rate FROM "
+     f"(SELECT count(*) AS n FROM loan_applications), (SELECT count(*) AS d FROM (SELECT DISTINCT {k} FROM "
+     f"loan_applications))" for k in DUPLICATE_KEYS])
+
+DEDUPE_ROWS_SQL = "SELECT DISTINCT * FROM loan_applications"
+
+DEDUPE_KEYS_SQL = "SELECT DISTINCT ON (customer_id) * FROM loan_applications ORDER BY customer_id, application_id"
+
+LATEST_APPLICATION_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY ({_sql_date('apply_date')}) DESC NULLS LAST, application_id DESC) AS rn
+  FROM loan_applications WHERE customer_id IS NOT NULL) WHERE rn = 1
+"""
+
+SPARSE_COLUMNS_SQL = _union_all(
+    f"SELECT '{c}' AS column_name, (count(*) - count(\"{c}\")) / count(*) AS missing_rate, "
+    f"(count(*) - count(\"{c}\")) / count(*) >= 0.3 AND '{c}' NOT IN {tuple(CLEANING_PROTECTED)} AS dropped "
+    f"FROM loan_applications" for c, _ in APPLICATION_SCHEMA)
+
+CONSTANT_COLUMNS_SQL = _union_all(
+    f"SELECT '{c}' AS column_name, count(DISTINCT \"{c}\") AS distinct_values, "
+    f"count(DISTINCT \"{c}\") <= 1 AND '{c}' NOT IN {tuple(CLEANING_PROTECTED)} AS dropped "
+    f"FROM loan_applications" for c, _ in APPLICATION_SCHEMA)
+
+MISSING_INDICATORS_SQL = ("SELECT application_id, " + ", ".join(
+    f"CAST(\"{c}\" IS NULL AS INTEGER) AS {c}_missing" for c in INDICATOR_COLUMNS) + " FROM loan_applications")
+
+IMPUTE_NUMERIC_SQL = ("SELECT application_id, " + ", ".join(
+    f"coalesce(\"{c}\"::DOUBLE, (SELECT quantile_cont(\"{c}\", 0.5) FROM loan_applications)) AS {c}"
+    for c in IMPUTE_NUMERIC_COLUMNS) + " FROM loan_applications")
+
+IMPUTE_CATEGORICAL_SQL = ("SELECT application_id, " + ", ".join(
+    f"coalesce(\"{c}\", (SELECT coalesce(max(v), 'UNKNOWN') FROM (SELECT \"{c}\" AS v FROM loan_applications "
+    f"WHERE \"{c}\" IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1))) AS {c}"
+    for c in IMPUTE_TEXT_COLUMNS) + " FROM loan_applications")
+
+
+def _clip_sql(c: str, lo: str, hi: str) -> str:
+    return (f"CASE WHEN \"{c}\" < ({lo}) THEN ({lo}) WHEN \"{c}\" > ({hi}) THEN ({hi}) "
+            f"ELSE \"{c}\"::DOUBLE END AS {c}")
+
+
+CLIP_OUTLIERS_SQL = ("SELECT application_id, " + ", ".join(_clip_sql(
+    c,
+    f"SELECT round(quantile_cont(\"{c}\", 0.25) - 1.5 * (quantile_cont(\"{c}\", 0.75) - quantile_cont(\"{c}\", 0.25)), 4) "
+    f"FROM loan_applications",
+    f"SELECT round(quantile_cont(\"{c}\", 0.75) + 1.5 * (quantile_cont(\"{c}\", 0.75) - quantile_cont(\"{c}\", 0.25)), 4) "
+    f"FROM loan_applications") for c in CLIP_COLUMNS) + " FROM loan_applications")
+
+PERCENTILE_CLIPPING_SQL = ("SELECT application_id, " + ", ".join(_clip_sql(
+    c, f"SELECT quantile_cont(\"{c}\", 0.01) FROM loan_applications",
+    f"SELECT quantile_cont(\"{c}\", 0.99) FROM loan_applications") for c in PERCENTILE_CLIP_COLUMNS)
+    + " FROM loan_applications")
+
+CONVERT_TYPES_SQL = (
+    f"SELECT application_id, CASE WHEN regexp_matches(trim(employment_years), '{_DECIMAL_RE}') "
+    f"THEN trim(employment_years)::DOUBLE END AS employment_years, "
+    + ", ".join(f"{_sql_date(f'trim({c})')} AS {c}" for c in ("apply_date", "settle_date", "last_review_date"))
+    + " FROM loan_applications")
