@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,27 +53,27 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], descending: bool = True,
-                   buckets: int = 64, suffix: str = "_cum") -> DataFrame:
-    """Inclusive running sums of ``value_cols`` along ``order_col``.
+                   group_cols: Sequence[str] = (), buckets: int = 64, suffix: str = "_cum") -> DataFrame:
+    """Inclusive running sums of ``value_cols`` along ``order_col`` within each group.
 
-    ``df`` must hold one row per distinct, non-null ``order_col`` value.
-    Adds ``<value>_cum`` columns: the sum over rows at or before this one in
-    the given direction.
+    ``df`` must hold one row per (group, distinct non-null ``order_col``)
+    value, e.g. a score histogram, so that no sort key can hold a large share
+    of the rows. Adds ``<value>_cum``: the sum over rows at or before this one
+    in the given direction. Everything stays lazy: the cut points come from
+    ``percentile_approx`` per group and are joined back, not collected.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(e for e in df.approxQuantile(order_col, probs, 1.0 / (4 * buckets)) if e is not None))
-    splits = [float("-inf")] + edges + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
-                          handleInvalid="keep").transform(df)
-    if descending:
-        bucketed = bucketed.withColumn("_bucket", F.lit(len(splits)) - F.col("_bucket"))
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                         for c in value_cols])
+    groups = list(group_cols)
+    cut = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*groups).agg(F.percentile_approx(order_col, cut, 10 * buckets).alias("_edges"))
+    hb = df.join(F.broadcast(edges), groups) if groups else df.join(F.broadcast(edges))
+    bucket = F.size(F.filter("_edges", lambda e: e < F.col(order_col)))
+    hb = hb.withColumn("_b", -bucket if descending else bucket)
+    totals = hb.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                             for c in value_cols])
     ordering = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    within = Window.partitionBy("_bucket").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-    out = bucketed.join(F.broadcast(offsets), "_bucket")
-    out = out.select(*df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}")
-                                    for c in value_cols])
-    return out
+    within = Window.partitionBy(*groups, "_b").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
+    out = hb.join(offsets, [*groups, "_b"])
+    return out.select(*df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}")
+                                     for c in value_cols])
