@@ -52,8 +52,8 @@ def bin_counts(df: DataFrame, features: Sequence[str], edges: DataFrame, label:
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("bad"),
         F.first("_edges").alias("_edges"))
     k = F.col("bin")
-    lower = F.when(k >= 2, F.element_at("_edges", (k - 1).cast("int")))
-    upper = F.when((k >= 1) & (k <= F.size("_edges")), F.element_at("_edges", k.cast("int")))
+    lower = F.when(k >= 2, F.try_element_at("_edges", (k - 1).cast("int")))
+    upper = F.when((k >= 1) & (k <= F.size("_edges")), F.try_element_at("_edges", k.cast("int")))
     return counts.select("feature", "bin", lower.alias("lower"), upper.alias("upper"), "n", "bad",
                          (F.col("n") - F.col("bad")).alias("good"))
 

@@ -36,7 +36,7 @@ def long_values(table: str, df: DataFrame, columns: Sequence[str] | None = None,
                       "column_name", "value")
 
 
-def _schema_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+def schema_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession
     rows = [(t, f.name, i + 1, type_name(f.dataType)) for t, df in tables.items()
             for i, f in enumerate(df.schema.fields)]
@@ -54,7 +54,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count_distinct("value").alias("distinct_count"),
         ))
     stats = _union(parts)
-    out = _schema_rows(tables).join(stats, ["table_name", "column_name"], "left")
+    out = schema_rows(tables).join(stats, ["table_name", "column_name"], "left")
     return out.select(
         "table_name", "column_name", "position", "data_type",
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
@@ -80,7 +80,7 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     moments = moments.join(two_pass_std(long, keys, moments), keys, "left")
     quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["table_name", "column_name"],
                              names=["q25", "median", "q75"]).drop("n")
-    schema = _schema_rows(tables)
+    schema = schema_rows(tables)
     numeric_cols = schema.where(F.col("data_type").isin("bigint", "double", "int", "smallint", "tinyint", "float")
                                 | F.col("data_type").startswith("decimal"))
     out = numeric_cols.join(moments, ["table_name", "column_name"], "left").join(
