@@ -94,21 +94,34 @@ def _probe_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "readable": [e is None for e in errors], "error": errors})
 
 
+def _uri(path: str) -> str:
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        return "file://" + path[len("file:"):]
+    return "file://" + os.path.abspath(path)
+
+
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file directly in ``folder``: format, size, readability and the reason when unreadable.
 
-    Listing uses the ``binaryFile`` source with only path and length
-    selected, so file contents are not loaded; each file is probed on an
-    executor by reading at most five rows.
+    The folder is listed like Spark's own file index does, from metadata
+    only and without subfolders (Spark's file sources skip empty files, so
+    they cannot list them). Each file is then probed on an executor by
+    reading at most five rows.
     """
-    root = folder.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", F.col("length").alias("size_bytes")))
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    parent = F.regexp_replace(F.regexp_replace("path", r"/[^/]+$", ""), r"^file:", "")
-    base = os.path.abspath(root) if "://" not in root else root
-    files = files.where((parent == F.lit(base)) | (parent == F.lit(root)))
-    ext = F.lower(F.regexp_extract(name, r"\.([^.]+)$", 1))
-    files = files.select("path", name.alias("file_name"), "size_bytes",
-                         F.when(ext.isin(*KNOWN_FORMATS), ext).otherwise(F.lit("unknown")).alias("format"))
-    return files.mapInPandas(_probe_batches, INVENTORY_SCHEMA)
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(_uri(folder.rstrip("/")))
+    infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=False))
+    prefix = _uri(folder.rstrip("/"))
+    rows = []
+    for info in infos:
+        if info.type != pafs.FileType.File:
+            continue
+        ext = info.base_name.rsplit(".", 1)[-1].lower() if "." in info.base_name else ""
+        rows.append((f"{prefix}/{info.base_name}", info.base_name, int(info.size),
+                     ext if ext in KNOWN_FORMATS else "unknown"))
+    listed = spark.createDataFrame(rows, "path string, file_name string, size_bytes bigint, format string")
+    return listed.repartition(max(1, min(len(rows), spark.sparkContext.defaultParallelism))).mapInPandas(
+        _probe_batches, INVENTORY_SCHEMA)
