@@ -79,3 +79,22 @@ def credit_flag(col: Column | str) -> Column:
     """Upper-cased, untrimmed direction text is a credit code; false for null."""
     text = F.upper(F.col(col) if isinstance(col, str) else col)
     return F.coalesce(text.isin(*CREDIT_CODES), F.lit(False))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, independent of the session time zone.
+
+    ``timestamp_diff`` and ``unix_micros`` interpret timestamps without time
+    zone in the session zone, so a difference across a daylight-saving change
+    would gain or lose an hour; this works on the wall clock alone.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    day = F.unix_date(F.to_date(t)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), t)
+    return (day * 86_400_000_000 + F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds on the wall clock."""
+    return epoch_micros(end) - epoch_micros(start)

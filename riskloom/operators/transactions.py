@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.exprs import col, count_where, ratio_or_zero
-from riskloom.functions.parsing import credit_flag, debit_flag, parse_date_text, parse_time_text
+from riskloom.functions.parsing import credit_flag, debit_flag, micros_between, parse_date_text, parse_time_text
 
 DEFAULT_WINDOWS = (7, 14, 30, 60, 90, 180)
 
@@ -148,7 +148,7 @@ def account_daily_features(norm: DataFrame, large_factor: float = 2.0) -> DataFr
         (F.col("credit_amount_sum") - F.col("debit_amount_sum")).alias("net_amount"),
         "large_txn_count", "unique_channels",
         ratio_or_zero(F.col("txn_amount_max"), F.col("txn_amount_sum")).alias("max_single_ratio"),
-        (F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")) / F.lit(3.6e9)).alias(
+        (micros_between(F.col("_first"), F.col("_last")) / F.lit(3.6e9)).alias(
             "txn_time_span_hours"),
     )
 

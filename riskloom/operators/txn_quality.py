@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import col, count_where, ratio_or_null, ratio_or_zero, with_scalars
-from riskloom.functions.parsing import CREDIT_CODES, DEBIT_CODES, parse_time_text
+from riskloom.functions.parsing import CREDIT_CODES, DEBIT_CODES, micros_between, parse_time_text
 from riskloom.functions.stats import exact_quantiles
 
 HOUR_MICROS = 3.6e9
@@ -40,7 +40,7 @@ def txn_time_quality(txns: DataFrame, time: str = "txn_time", order: tuple[str,
         F.max("_ts").alias("max_time"),
     )
     stats = stats.withColumn(
-        "span_days", F.floor(F.timestamp_diff("MICROSECOND", F.col("min_time"), F.col("max_time")) / DAY_MICROS
+        "span_days", F.floor(micros_between(F.col("min_time"), F.col("max_time")) / DAY_MICROS
                              ).cast("bigint"))
     order_cols = [col(c) for c in order]
     valid = txns.select(*[col(c).alias(f"_o{i}") for i, c in enumerate(order)], ts.alias("_ts"))
@@ -175,7 +175,7 @@ def late_arrival_audit(txns: DataFrame, time: str = "txn_time", arrival: str = "
     out = rows.groupBy("txn_date").agg(
         F.count(F.lit(1)).alias("rows"),
         count_where(F.col("_in") > close).alias("late_rows"),
-        (F.max(F.timestamp_diff("MICROSECOND", F.col("_ts"), F.col("_in"))) / HOUR_MICROS).alias("max_lag_hours"),
+        (F.max(micros_between(F.col("_ts"), F.col("_in"))) / HOUR_MICROS).alias("max_lag_hours"),
     )
     return out.select("txn_date", "rows", "late_rows", ratio_or_null(F.col("late_rows"), F.col("rows"))
                       .alias("late_share"), "max_lag_hours")

@@ -94,8 +94,7 @@ def transaction_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _write(spark.createDataFrame([resolved]), f"{out}/columns")
     cols = tx.TxnColumns(resolved.account_column, resolved.time_column, resolved.amount_column,
                          resolved.direction_column, "channel" if "channel" in log.columns else None)
-    kw = dict(time=cols.time)
-    time_q = tq.txn_time_quality(log, **kw)
+    time_q = tq.txn_time_quality(log, cols.time)
     activity = tq.txn_account_activity(log, cols.account)
     amounts = tq.txn_amount_stats(log, cols.amount)
     _write(time_q, f"{out}/quality/time")
