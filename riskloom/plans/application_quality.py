@@ -448,3 +448,21 @@ CONVERT_TYPES_SQL = (
     f"THEN trim(employment_years)::DOUBLE END AS employment_years, "
     + ", ".join(f"{_sql_date(f'trim({c})')} AS {c}" for c in ("apply_date", "settle_date", "last_review_date"))
     + " FROM loan_applications")
+
+_DAILY_MEASURES = ("txn_count", "txn_amount_sum", "txn_amount_mean", "txn_amount_max", "txn_amount_min",
+                   "txn_amount_std", "debit_count", "credit_count", "debit_amount_sum", "credit_amount_sum",
+                   "net_amount", "large_txn_count", "unique_channels", "max_single_ratio", "txn_time_span_hours")
+
+
+def _feature_profile_sql() -> str:
+    from riskloom.plans.transaction_features import DAILY_FEATURES_SQL
+
+    parts = [f"SELECT '{m}' AS feature, (count(*) - count({m})) / count(*) AS missing_rate, "
+             f"count(DISTINCT {m}) AS distinct_count, avg({m}) AS mean, stddev_samp({m}) AS std, "
+             f"min({m})::DOUBLE AS min, max({m})::DOUBLE AS max, count(*) FILTER (WHERE {m} = 0) / count(*) AS zero_rate "
+             f"FROM d" for m in _DAILY_MEASURES]
+    return (f"WITH d AS ({DAILY_FEATURES_SQL}) SELECT *, zero_rate > 0.9 AS high_zero, missing_rate > 0.5 AS "
+            f"high_missing FROM (" + " UNION ALL ".join(parts) + ")")
+
+
+FEATURE_PROFILE_SQL = _feature_profile_sql()

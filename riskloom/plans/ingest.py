@@ -44,3 +44,21 @@ def txn_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "txn_current_state")
     state.write.mode("overwrite").parquet(f"{out}/state")
     return current_view(spark.read.parquet(f"{out}/state"))
+
+
+# Reference SQL (DuckDB) for the two jobs above.
+_TS = r"""CASE WHEN regexp_matches(txn_time, '^(\d{4}-\d{2}-\d{2}[ T]|\d{4}/\d{2}/\d{2} )\d{2}:\d{2}:\d{2}$')
+          THEN try_strptime(txn_time, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d %H:%M:%S']) END"""
+
+TXN_LANDING_INGEST_SQL = f"""
+SELECT * EXCLUDE (ts), CAST(ts AS DATE) AS txn_date,
+       CASE WHEN account_id IS NULL OR trim(account_id) = '' THEN 'missing_account'
+            WHEN ts IS NULL THEN 'bad_time' WHEN txn_amount IS NULL THEN 'missing_amount' END AS reject_reason
+FROM (SELECT *, {_TS} AS ts FROM account_txns)
+"""
+
+TXN_CORRECTION_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts DESC) AS rn FROM account_txns)
+WHERE rn = 1 AND record_type <> 'void'
+"""

@@ -183,3 +183,54 @@ SELECT model_name, month, n,
        CASE WHEN month = bm THEN 0 ELSE sum((greatest(a, 0.0001) - greatest(e, 0.0001)) * ln(greatest(a, 0.0001) / greatest(e, 0.0001))) END AS psi
 FROM j GROUP BY model_name, month, n, bm
 """
+
+CHAMPION_CHALLENGER_SQL = """
+WITH s AS (SELECT application_id, model_name, arg_max(score, scored_at) AS score FROM score_log
+           WHERE score IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT count(DISTINCT model_name) AS k FROM s),
+c AS (SELECT application_id FROM s GROUP BY 1 HAVING count(*) = (SELECT k FROM m)),
+l AS (SELECT DISTINCT application_id, bad_flag AS label FROM loan_applications WHERE bad_flag IS NOT NULL),
+x AS (SELECT s.model_name, s.score, l.label FROM s JOIN c USING (application_id) JOIN l USING (application_id)),
+r AS (SELECT model_name, label, score,
+             avg(rn) OVER (PARTITION BY model_name, score) AS mid FROM (
+               SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY score) AS rn FROM x)),
+a AS (SELECT model_name, count(*) AS rows_n, count(*) FILTER (WHERE label = 1) AS pos_n,
+             count(*) FILTER (WHERE label = 0) AS neg_n, sum(mid) FILTER (WHERE label = 1) AS rank_sum
+      FROM r GROUP BY 1),
+h AS (SELECT model_name, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM x GROUP BY 1, 2),
+k AS (SELECT h.model_name, max(abs(h.cp * a.neg_n - h.cn * a.pos_n)) / (a.pos_n * a.neg_n) AS ks FROM (
+        SELECT model_name, score, sum(pos) OVER (PARTITION BY model_name ORDER BY score DESC) AS cp,
+               sum(neg) OVER (PARTITION BY model_name ORDER BY score DESC) AS cn FROM h) h
+      JOIN a USING (model_name) GROUP BY h.model_name, a.pos_n, a.neg_n)
+SELECT a.model_name, a.rows_n AS n, (a.rank_sum - a.pos_n * (a.pos_n + 1) / 2) / (a.pos_n * a.neg_n) AS auc, k.ks,
+       2 * (a.rank_sum - a.pos_n * (a.pos_n + 1) / 2) / (a.pos_n * a.neg_n) - 1 AS gini
+FROM a JOIN k USING (model_name)
+"""
+
+
+def _woe_sql() -> str:
+    feats = BINNED_FEATURES
+    long = " UNION ALL ".join(f"SELECT '{f}' AS feature, {f}::DOUBLE AS v, bad_flag AS y FROM d" for f in feats)
+    q = ", ".join(f"quantile_cont(v, {i / 10})" for i in range(1, 10))
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM loan_applications WHERE bad_flag IS NOT NULL),
+l AS ({long}),
+e AS (SELECT feature, list_sort(list_distinct([{q}])) AS edges FROM l WHERE v IS NOT NULL GROUP BY 1),
+b AS (SELECT l.feature, l.y, e.edges,
+             CASE WHEN l.v IS NULL THEN 0 ELSE len(list_filter(e.edges, lambda x: x < l.v)) + 1 END AS bin
+      FROM l JOIN e USING (feature)),
+c AS (SELECT feature, bin, any_value(edges) AS edges, count(*) AS n, count(*) FILTER (WHERE y = 1) AS bad,
+             count(*) FILTER (WHERE y <> 1) AS good FROM b GROUP BY 1, 2),
+t AS (SELECT feature, sum(good) AS G, sum(bad) AS B FROM c GROUP BY 1),
+w AS (SELECT c.*, t.G, t.B,
+             ln((CASE WHEN good = 0 THEN 0.5 ELSE good END / t.G) / (CASE WHEN bad = 0 THEN 0.5 ELSE bad END / t.B)) AS woe
+      FROM c JOIN t USING (feature))
+SELECT feature, bin, CASE WHEN bin >= 2 THEN edges[bin - 1] END AS lower,
+       CASE WHEN bin >= 1 AND bin <= len(edges) THEN edges[bin] END AS upper, n, bad, good, woe,
+       (good / G - bad / B) * woe AS iv_part, sum((good / G - bad / B) * woe) OVER (PARTITION BY feature) AS iv
+FROM w
+"""
+
+
+WOE_IV_SQL = _woe_sql()

@@ -120,3 +120,14 @@ def test_apply_cleaning_logs_every_step(spark):
     assert result.table.count() == 100
     assert sorted(result.table.columns) == sorted(["customer_id", "age", "income", "income_missing", "bad_flag"])
     assert result.table.where("age IS NULL").count() == 0
+
+
+def test_feature_profile_matches_sql(spark, sf001, oracle):
+    got = aq.feature_profile(spark, sf001).collect()
+    want = oracle(aq.FEATURE_PROFILE_SQL)
+    cols = [c for c in want[0] if c != "distinct_count"]
+    assert_same_rows(got, want, ["feature"], cols)
+    # Daily sums and means are floating-point sums whose last bits depend on summation order, so
+    # their distinct counts may differ by a handful between engines.
+    by = {r["feature"]: r["distinct_count"] for r in want}
+    assert all(abs(r.distinct_count - by[r.feature]) <= max(5, 0.002 * by[r.feature]) for r in got)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import catalog as cat
 from riskloom.operators import profiling as pr
 from riskloom.plans import catalog_screening as cs
+from tests.conftest import assert_same_rows
 
 
 def _risky(spark):
@@ -88,3 +90,19 @@ def test_log_profile_is_classified_as_transactions(spark):
     res = {r.table_name: r for r in cat.txn_column_resolution(cat.inferred_roles(profile)).collect()}
     assert res["log"].usable and res["log"].amount_column == "transaction_amount"
     assert not res["apps"].usable
+
+
+@pytest.mark.parametrize("name,sql,key", [
+    ("label_leak_screen", cs.LABEL_LEAK_SCREEN_SQL, ["column_name"]),
+    ("sparse_column_screen", cs.SPARSE_COLUMN_SCREEN_SQL, ["column_name"]),
+    ("id_column_screen", cs.ID_COLUMN_SCREEN_SQL, ["column_name"]),
+    ("time_leak_screen", cs.TIME_LEAK_SCREEN_SQL, ["column_name"]),
+    ("dictionary_roles", cs.DICTIONARY_ROLES_SQL, ["table_name", "column_name"]),
+    ("dictionary_coverage", cs.DICTIONARY_COVERAGE_SQL, ["table_name", "column_name"]),
+    ("inferred_column_roles", cs.INFERRED_COLUMN_ROLES_SQL, ["table_name", "column_name"]),
+])
+def test_rule_reports_match_sql(spark, sf001, oracle, name, sql, key):
+    got = getattr(cs, name)(spark, sf001).collect()
+    want = oracle(sql)
+    assert len(got) == len(want) > 0
+    assert_same_rows(got, want, key)

@@ -97,3 +97,10 @@ def test_woe_matches_a_pandas_computation(spark):
     rates = [r.bad / r.n for r in merged.orderBy("bin").collect()]
     assert rates == sorted(rates)
     assert sum(r.n for r in merged.collect()) == sum(1 for v in vals if v is not None)
+
+
+def test_champion_challenger_and_woe_match_sql(spark, sf001, oracle):
+    got = me.champion_challenger_eval(spark, sf001).collect()
+    assert_same_rows(got, oracle(me.CHAMPION_CHALLENGER_SQL), ["model_name"])
+    got = me.woe_iv_table(spark, sf001).collect()
+    assert_same_rows(got, oracle(me.WOE_IV_SQL), ["feature", "bin"])

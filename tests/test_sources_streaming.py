@@ -95,3 +95,14 @@ def test_stream_survives_a_restart(spark):
     key = ["account_id", "transaction_date", "txn_count", "txn_amount_sum", "large_txn_count"]
     assert sorted(tuple(r[k] for k in key) for r in daily.collect()) == \
         sorted(tuple(r[k] for k in key) for r in batch.collect())          # every delivered row counted once
+
+
+def test_landing_and_merge_match_sql(spark, sf001, oracle):
+    from riskloom.plans import ingest
+    from tests.conftest import assert_same_multiset, assert_same_rows
+
+    got = ingest.txn_correction_upsert(spark, sf001).collect()
+    assert_same_rows(got, oracle(ingest.TXN_CORRECTION_UPSERT_SQL), ["txn_id"])
+    landed = ingest.txn_landing_ingest(spark, sf001).collect()
+    want = oracle(ingest.TXN_LANDING_INGEST_SQL)
+    assert_same_multiset(landed, want, list(want[0].keys()))
