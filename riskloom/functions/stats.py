@@ -21,16 +21,21 @@ from riskloom.functions.exprs import col as qcol
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
-                    names: Sequence[str] | None = None, buckets: int = 128) -> DataFrame:
+                    names: Sequence[str] | None = None, buckets: int = 128,
+                    weight_col: str | None = None) -> DataFrame:
     """One row per group with ``n`` (non-null values) and one column per probability.
 
     Groups with no non-null value are absent. ``names`` default to ``q_<i>``.
+    With ``weight_col``, ``df`` is already a histogram: each row stands for
+    that many copies of its value.
     """
     names = list(names or [f"q_{i}" for i in range(len(probs))])
     groups = list(group_cols)
-    vals = df.select(*[qcol(g).alias(g) for g in groups], qcol(value_col).cast("double").alias("_v"))
+    weight = qcol(weight_col) if weight_col else F.lit(1)
+    vals = df.select(*[qcol(g).alias(g) for g in groups], qcol(value_col).cast("double").alias("_v"),
+                     weight.cast("long").alias("_w"))
     vals = vals.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    hist = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hist = vals.groupBy(*groups, "_v").agg(F.sum("_w").alias("_c"))
     cut = [i / buckets for i in range(1, buckets)]
     edges = hist.groupBy(*groups).agg(F.percentile_approx("_v", cut, 10 * buckets).alias("_edges"),
                                       F.sum("_c").alias("_n"))

@@ -66,25 +66,38 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per numeric column: count, mean, sample std, extremes and exact quartiles of non-null values."""
+    """Per numeric column: count, mean, sample std, extremes and exact quartiles of non-null values.
+
+    The data is read once into a value histogram per column (map-side
+    combined); moments, extremes and quartiles all come from that histogram.
+    The spread is taken about the column minimum, which keeps full precision
+    for large-magnitude values such as numeric ids.
+    """
     parts = []
     for name, df in tables.items():
         nums = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
         if nums:
             parts.append(long_values(name, df, nums, as_type="double"))
-    long = _union(parts).where(F.col("value").isNotNull())
     keys = ["table_name", "column_name"]
-    moments = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_values"), F.avg("value").alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    moments = moments.join(two_pass_std(long, keys, moments), keys, "left")
-    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["table_name", "column_name"],
-                             names=["q25", "median", "q75"]).drop("n")
+    long = _union(parts).where(F.col("value").isNotNull())
+    hist = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")).cache()
+    lo = hist.groupBy(*keys).agg(F.min("value").alias("_lo"))
+    shifted = hist.join(F.broadcast(lo), keys).withColumn("_d", F.col("value") - F.col("_lo"))
+    c, d = F.col("_c"), F.col("_d")
+    moments = shifted.groupBy(*keys).agg(
+        F.sum(c).alias("n_values"), F.first("_lo").alias("min"), F.max("value").alias("max"),
+        F.sum(c * d).alias("_s1"), F.sum(c * d * d).alias("_s2"))
+    n = F.col("n_values")
+    mean_d = F.col("_s1") / n
+    var = (F.col("_s2") - F.col("_s1") * mean_d) / (n - 1)
+    moments = moments.select(*keys, "n_values", (F.col("min") + mean_d).alias("mean"),
+                             F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std"), "min", "max")
+    quarts = exact_quantiles(hist.select(*keys, "value", "_c"), "value", [0.25, 0.5, 0.75], keys,
+                             names=["q25", "median", "q75"], weight_col="_c").drop("n")
     schema = schema_rows(tables)
     numeric_cols = schema.where(F.col("data_type").isin("bigint", "double", "int", "smallint", "tinyint", "float")
                                 | F.col("data_type").startswith("decimal"))
-    out = numeric_cols.join(moments, ["table_name", "column_name"], "left").join(
-        quarts, ["table_name", "column_name"], "left")
+    out = numeric_cols.join(moments, keys, "left").join(quarts, keys, "left")
     return out.select("table_name", "column_name", F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"),
                       "mean", "std", "min", "max", "q25", "median", "q75")
 

@@ -144,9 +144,11 @@ def table_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     report = quality_report(_apps(spark, data_dir))
     out = new_run_dir(spark, "table_quality")
-    for name in ("duplicates", "missing", "outliers", "mismatches", "label", "keys"):
+    names = ("duplicates", "missing", "outliers", "mismatches", "label", "keys")
+    for name in names:
         getattr(report, name).write.mode("overwrite").parquet(f"{out}/{name}")
-    return report.score()
+    written = QualityReport(*[spark.read.parquet(f"{out}/{name}") for name in names])
+    return written.score()
 
 
 # ---------------------------------------------------------------- cleaning
