@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.session import shared_dir
+from riskloom.functions.stats import with_rank_in
+from riskloom.session import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -32,18 +33,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
                       partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number following ``order``, which must be a total order.
 
-    The ranked table is checkpointed to the shared folder so that the
-    numbering is computed once and stays fixed if executors are lost.
+    The ranked table is written to the shared folder so that the numbering
+    is computed once and stays fixed if executors are lost.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or _partitions(df)
     ranked = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranked = ranked.withColumn("_pid", F.shiftright("_mid", 33))
     ranked = ranked.withColumn("_loc", F.col("_mid") - F.shiftleft(F.col("_pid"), 33))
-    ranked = ranked.checkpoint(eager=True)
+    ranked = materialize(ranked, "ranked")
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -63,17 +62,19 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
     ``percentile_approx`` per group and are joined back, not collected.
     """
     groups = list(group_cols)
+    df = materialize(df, "running_totals")      # read by three consumers below; computed once
     cut = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*groups).agg(F.percentile_approx(order_col, cut, 10 * buckets).alias("_edges"))
     hb = df.join(F.broadcast(edges), groups) if groups else df.join(F.broadcast(edges))
-    bucket = F.size(F.filter("_edges", lambda e: e < F.col(order_col)))
-    hb = hb.withColumn("_b", -bucket if descending else bucket)
+    hb = with_rank_in(hb, "_edges", order_col, "_b", len(cut))
+    if descending:
+        hb = hb.withColumn("_b", -F.col("_b"))
     totals = hb.groupBy(*groups, "_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_b", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
                                              for c in value_cols])
     ordering = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = Window.partitionBy(*groups, "_b").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-    out = hb.join(offsets, [*groups, "_b"])
+    out = hb.join(F.broadcast(offsets), [*groups, "_b"])      # one row per (group, bucket)
     return out.select(*df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}")
                                      for c in value_cols])

@@ -18,16 +18,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import col as qcol
+from riskloom.session import materialize as materialize_table
+
+
+def with_rank_in(df: DataFrame, edges: str, value: str, out: str, n_edges: int) -> DataFrame:
+    """Add ``out`` = number of elements of the ascending array ``edges`` strictly below ``value``.
+
+    A binary search of ``ceil(log2(n_edges + 1))`` comparisons, one
+    projection per step, so it stays inside whole-stage code generation (a
+    lambda over the array would be interpreted for every element).
+    """
+    step = 1
+    while step * 2 <= n_edges:
+        step *= 2
+    df = df.withColumn(out, F.lit(0))
+    while step >= 1:
+        probe = F.try_element_at(F.col(edges), (F.col(out) + step).cast("int"))
+        df = df.withColumn(out, F.when(F.coalesce(probe < F.col(value), F.lit(False)), F.col(out) + step)
+                           .otherwise(F.col(out)))
+        step //= 2
+    return df
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_cols: Sequence[str] = (),
                     names: Sequence[str] | None = None, buckets: int = 128,
-                    weight_col: str | None = None) -> DataFrame:
+                    weight_col: str | None = None, materialize: bool = True) -> DataFrame:
     """One row per group with ``n`` (non-null values) and one column per probability.
 
     Groups with no non-null value are absent. ``names`` default to ``q_<i>``.
     With ``weight_col``, ``df`` is already a histogram: each row stands for
-    that many copies of its value.
+    that many copies of its value. The histogram feeds three consumers (cut
+    points, bucket totals, running counts), so it is checkpointed to the
+    shared folder once instead of being recomputed from the input by each;
+    pass ``materialize=False`` when ``df`` is an already materialized
+    histogram with one row per (group, value).
     """
     names = list(names or [f"q_{i}" for i in range(len(probs))])
     groups = list(group_cols)
@@ -35,7 +59,13 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
     vals = df.select(*[qcol(g).alias(g) for g in groups], qcol(value_col).cast("double").alias("_v"),
                      weight.cast("long").alias("_w"))
     vals = vals.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    hist = vals.groupBy(*groups, "_v").agg(F.sum("_w").alias("_c"))
+    if weight_col and not materialize:
+        # Already a histogram with one row per (group, value), materialized by the caller.
+        hist = vals.withColumnRenamed("_w", "_c")
+    else:
+        hist = vals.groupBy(*groups, "_v").agg(F.sum("_w").alias("_c"))
+    if materialize:
+        hist = materialize_table(hist, "quantile_histogram")
     cut = [i / buckets for i in range(1, buckets)]
     edges = hist.groupBy(*groups).agg(F.percentile_approx("_v", cut, 10 * buckets).alias("_edges"),
                                       F.sum("_c").alias("_n"))
@@ -43,11 +73,12 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
         hb = hist.join(F.broadcast(edges), groups)
     else:
         hb = hist.join(F.broadcast(edges))
-    hb = hb.withColumn("_b", F.size(F.filter("_edges", lambda e: e < F.col("_v"))))
+    hb = with_rank_in(hb, "_edges", "_v", "_b", len(cut))
     totals = hb.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bt"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    hb = hb.join(offsets, [*groups, "_b"])
+    # One row per (group, bucket): bounded by the number of groups times ``buckets``.
+    hb = hb.join(F.broadcast(offsets), [*groups, "_b"])
     upto = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     hb = hb.withColumn("_cum", F.col("_off") + F.sum("_c").over(upto))
     aggs = [F.first("_n").alias("n")]

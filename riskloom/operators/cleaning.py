@@ -285,7 +285,9 @@ class CleaningResult:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    from riskloom.session import materialize
+
+    return materialize(df, "cleaning_step")
 
 
 def apply_cleaning(df: DataFrame, plan: DataFrame | list, protected: Sequence[str] = (),
@@ -299,9 +301,6 @@ def apply_cleaning(df: DataFrame, plan: DataFrame | list, protected: Sequence[st
     de-duplication, so the table is checkpointed and counted only there.
     ``enabled`` may switch steps off by (action, column_name).
     """
-    from riskloom.session import shared_dir
-
-    shared_dir(df.sparkSession)
     steps = plan if isinstance(plan, list) else [r.asDict() for r in plan.collect()]
     steps = sorted(steps, key=lambda r: (r["priority"] is not None, r["priority"] or 0,
                                          r["action"] is not None, r["action"] or "",

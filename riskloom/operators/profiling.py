@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.exprs import col, count_where, is_numeric, ratio_or_null, type_name
 from riskloom.functions.stats import exact_quantiles
+from riskloom.session import materialize
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -80,7 +81,7 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             parts.append(long_values(name, df, nums, as_type="double"))
     keys = ["table_name", "column_name"]
     long = _union(parts).where(F.col("value").isNotNull())
-    hist = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")).cache()
+    hist = materialize(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c")), "numeric_histogram")
     lo = hist.groupBy(*keys).agg(F.min("value").alias("_lo"))
     shifted = hist.join(F.broadcast(lo), keys).withColumn("_d", F.col("value") - F.col("_lo"))
     c, d = F.col("_c"), F.col("_d")
@@ -93,7 +94,7 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     moments = moments.select(*keys, "n_values", (F.col("min") + mean_d).alias("mean"),
                              F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("std"), "min", "max")
     quarts = exact_quantiles(hist.select(*keys, "value", "_c"), "value", [0.25, 0.5, 0.75], keys,
-                             names=["q25", "median", "q75"], weight_col="_c").drop("n")
+                             names=["q25", "median", "q75"], weight_col="_c", materialize=False).drop("n")
     schema = schema_rows(tables)
     numeric_cols = schema.where(F.col("data_type").isin("bigint", "double", "int", "smallint", "tinyint", "float")
                                 | F.col("data_type").startswith("decimal"))

@@ -146,7 +146,7 @@ def table_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "table_quality")
     names = ("duplicates", "missing", "outliers", "mismatches", "label", "keys")
     for name in names:
-        getattr(report, name).write.mode("overwrite").parquet(f"{out}/{name}")
+        getattr(report, name).write.parquet(f"{out}/{name}")
     written = QualityReport(*[spark.read.parquet(f"{out}/{name}") for name in names])
     return written.score()
 
@@ -169,7 +169,7 @@ def latest_application_per_customer(spark: SparkSession, data_dir: str) -> DataF
 
 
 def _write_without(spark: SparkSession, df: DataFrame, decisions: DataFrame, job: str) -> None:
-    cl.drop_decided(df, decisions).write.mode("overwrite").parquet(new_run_dir(spark, job))
+    cl.drop_decided(df, decisions).write.parquet(new_run_dir(spark, job))
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,9 +255,9 @@ def run_cleaning(spark: SparkSession, df: DataFrame) -> cl.CleaningResult:
     plan = recommended_plan(df)
     result = cl.apply_cleaning(df, plan, CLEANING_PROTECTED, id_col=ID_COLUMN)
     out = new_run_dir(spark, "apply_cleaning")
-    result.table.write.mode("overwrite").parquet(f"{out}/cleaned")
+    result.table.write.parquet(f"{out}/cleaned")
     cleaned = spark.read.parquet(f"{out}/cleaned")
-    result.log.write.mode("overwrite").parquet(f"{out}/step_log")
+    result.log.write.parquet(f"{out}/step_log")
     return cl.CleaningResult(cleaned, spark.read.parquet(f"{out}/step_log"))
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import types as T
 
 from riskloom.operators.corrections import latest_versions, current_view
 from riskloom.session import new_run_dir, shared_dir
-from riskloom.sources.landing import land_transactions
+from riskloom.sources.landing import land_transactions, latest_landing
 from riskloom.sources.tables import TRANSACTION_SCHEMA, TRANSACTION_TABLE, ddl, read_table
 
 
 def _stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder fixed by the job and its input, so that re-running replaces the previous output."""
+    """A folder fixed by the job and its input; each run adds a newer run folder inside it."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark).rstrip('/')}/riskloom/{job}/{digest}"
 
@@ -27,8 +27,8 @@ def txn_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     schema = T._parse_datatype_string(ddl(TRANSACTION_SCHEMA))
     out = _stable_dir(spark, "txn_landing", data_dir)
-    curated, quarantine = land_transactions(read_table(spark, data_dir, TRANSACTION_TABLE), f"{out}/curated",
-                                            f"{out}/quarantine", schema)
+    land_transactions(read_table(spark, data_dir, TRANSACTION_TABLE), out, schema)
+    curated, quarantine = latest_landing(spark, out)
     names = [f.name for f in schema.fields]
     good = curated.select(*names, "txn_date", F.lit(None).cast("string").alias("reject_reason"))
     return good.unionByName(quarantine.select(*names, "txn_date", "reject_reason"))
@@ -42,7 +42,7 @@ def txn_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     state = latest_versions(read_table(spark, data_dir, TRANSACTION_TABLE))
     out = new_run_dir(spark, "txn_current_state")
-    state.write.mode("overwrite").parquet(f"{out}/state")
+    state.write.parquet(f"{out}/state")
     return current_view(spark.read.parquet(f"{out}/state"))
 
 

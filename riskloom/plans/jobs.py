@@ -36,7 +36,7 @@ from riskloom.sources.tables import APPLICATION_TABLE, TRANSACTION_TABLE, read_t
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -51,7 +51,7 @@ def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[s
     rows = _write(md.time_split(labelled_rows(table), OBSERVATION_TIME, ID_COLUMN), f"{out}/split_rows")
     features = md.model_features(rows, excluded)
     trained = md.fit(md.gbt_pipeline(features), rows.where(F.col("split") == "train"), features, LABEL)
-    trained.model.write().overwrite().save(f"{out}/model")
+    trained.model.write().save(f"{out}/model")
     scores = _write(trained.score(rows, [ID_COLUMN, "split", LABEL]), f"{out}/scores")
     test = scores.where(F.col("split") == "test")
     scored = test.select(ID_COLUMN, "score", F.col(LABEL).alias("label"))
@@ -60,8 +60,8 @@ def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[s
     _write(ev.approval_thresholds(scored), f"{out}/thresholds")
     _write_rows(spark, md.impurity_importance(trained, features), "feature string, importance double, rank bigint",
                 f"{out}/feature_importance")
-    spark.createDataFrame([(json.dumps({"features": features, "excluded": excluded}),)], "run string").write.mode(
-        "overwrite").text(f"{out}/run_info")
+    spark.createDataFrame([(json.dumps({"features": features, "excluded": excluded}),)], "run string").write.text(
+        f"{out}/run_info")
     return test.select(ID_COLUMN, LABEL, "score")
 
 

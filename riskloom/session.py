@@ -57,3 +57,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/riskloom/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, job: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and return it read back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing upstream stages) and lets several consumers share one
+    computation. Cheaper than an RDD checkpoint, which computes its input
+    twice and serialises row by row.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

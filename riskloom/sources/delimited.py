@@ -40,7 +40,8 @@ def ingest_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     """Read delimited files with a declared schema and write them as a typed Parquet table at ``out_path``.
 
     The input files are only read; the typed table is written to a new
-    location and returned as read back from there.
+    location (the write fails rather than replace anything already there)
+    and returned as read back from there.
     """
-    read_delimited(spark, path, schema, **options).write.mode("overwrite").parquet(out_path)
+    read_delimited(spark, path, schema, **options).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)

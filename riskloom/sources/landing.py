@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,20 +33,35 @@ def validate_transactions(txns: DataFrame, schema: T.StructType | None = None) -
     return txns.select("*", F.to_date(ts).alias("txn_date"), reason.alias("reject_reason"))
 
 
-def land_transactions(txns: DataFrame, curated_path: str, quarantine_path: str,
-                      schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+def land_transactions(txns: DataFrame, out_dir: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Write good rows to a table partitioned by ``txn_date`` and bad rows, with reasons, to quarantine.
 
-    Both outputs are overwritten, so re-running over the same input replaces
-    them. Returns both tables as read back.
+    Each run writes a new, time-ordered run folder under ``out_dir`` and
+    nothing is deleted; :func:`latest_landing` reads the newest run, so
+    re-running over the same input replaces the current output instead of
+    adding to it. Returns both tables as read back.
     """
     checked = validate_transactions(txns, schema)
     spark = txns.sparkSession
+    run = f"{out_dir.rstrip('/')}/run={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     # Rebalance on the partition column: AQE sizes the write tasks, splitting a hot date and merging small ones.
-    good.hint("rebalance", "txn_date").write.mode("overwrite").partitionBy("txn_date").parquet(curated_path)
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(curated_path), spark.read.parquet(quarantine_path)
+    good.hint("rebalance", "txn_date").write.partitionBy("txn_date").parquet(f"{run}/curated")
+    checked.where(F.col("reject_reason").isNotNull()).write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/curated"), spark.read.parquet(f"{run}/quarantine")
+
+
+def latest_landing(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The curated and quarantine tables of the newest landing run under ``out_dir``."""
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(_uri(out_dir.rstrip("/")))
+    runs = sorted(i.base_name for i in filesystem.get_file_info(pafs.FileSelector(inner))
+                  if i.type == pafs.FileType.Directory and i.base_name.startswith("run="))
+    if not runs:
+        raise FileNotFoundError(f"no landing run under {out_dir}")
+    run = f"{out_dir.rstrip('/')}/{runs[-1]}"
+    return spark.read.parquet(f"{run}/curated"), spark.read.parquet(f"{run}/quarantine")
 
 
 # Formats recognised by file extension.
