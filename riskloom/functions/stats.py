@@ -48,7 +48,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
     Groups with no non-null value are absent. ``names`` default to ``q_<i>``.
     With ``weight_col``, ``df`` is already a histogram: each row stands for
     that many copies of its value. The histogram feeds three consumers (cut
-    points, bucket totals, running counts), so it is checkpointed to the
+    points, bucket totals, running counts), so it is written to the
     shared folder once instead of being recomputed from the input by each;
     pass ``materialize=False`` when ``df`` is an already materialized
     histogram with one row per (group, value).

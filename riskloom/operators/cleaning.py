@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.exprs import col, count_where, is_numeric, q, ratio_or_null, with_scalars
+from riskloom.functions.exprs import col, count_where, is_numeric, ratio_or_null, with_scalars
 from riskloom.functions.parsing import is_decimal_text, parse_date_text, parse_decimal_text
 from riskloom.functions.stats import exact_quantiles
 from riskloom.operators.profiling import long_values
@@ -284,7 +284,8 @@ class CleaningResult:
     log: DataFrame
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read back, so later steps start from it."""
     from riskloom.session import materialize
 
     return materialize(df, "cleaning_step")
@@ -298,7 +299,7 @@ def apply_cleaning(df: DataFrame, plan: DataFrame | list, protected: Sequence[st
     The plan has at most a few rows per column, so it is read on the driver.
     Each step builds on the previous output; fill values are computed from
     the table as it stands when the step runs. Row counts change only in
-    de-duplication, so the table is checkpointed and counted only there.
+    de-duplication, so the table is written out and counted only there.
     ``enabled`` may switch steps off by (action, column_name).
     """
     steps = plan if isinstance(plan, list) else [r.asDict() for r in plan.collect()]
@@ -320,9 +321,9 @@ def apply_cleaning(df: DataFrame, plan: DataFrame | list, protected: Sequence[st
             if column is not None and column not in current.columns:
                 status = "skipped"
             elif action == "dedupe_rows":
-                nxt = _checkpoint(dedupe_rows(current))
+                nxt = _written(dedupe_rows(current))
             elif action == "dedupe_keys":
-                nxt = _checkpoint(dedupe_keys(current, [column], "first", order=id_col or column))
+                nxt = _written(dedupe_keys(current, [column], "first", order=id_col or column))
             elif action == "drop_sparse_columns":
                 nxt = current.drop(column)
             elif action == "missing_indicators":

@@ -25,7 +25,7 @@ def txn_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns every row with its ``txn_date`` and ``reject_reason`` as read back from both outputs.
     """
-    schema = T._parse_datatype_string(ddl(TRANSACTION_SCHEMA))
+    schema = T.StructType.fromDDL(ddl(TRANSACTION_SCHEMA))
     out = _stable_dir(spark, "txn_landing", data_dir)
     land_transactions(read_table(spark, data_dir, TRANSACTION_TABLE), out, schema)
     curated, quarantine = latest_landing(spark, out)

@@ -21,7 +21,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
     kept. Values that do not fit the declared type become null.
     """
     if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = T.StructType.fromDDL(schema)
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
            .option("multiLine", multiline).option("ignoreLeadingWhiteSpace", False)

@@ -17,7 +17,6 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.shipping import ship_module
@@ -156,7 +155,7 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType | str,
     TIMESTAMP); the source column is appended.
     """
     if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+        schema = T.StructType.fromDDL(schema)
     out_schema = T.StructType([*schema.fields, T.StructField(source_col, T.StringType())])
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
     return files.mapInPandas(_decoder(out_schema, source_col), out_schema)

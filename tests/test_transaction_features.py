@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators import transactions as tx
 from riskloom.plans import transaction_features as tf
