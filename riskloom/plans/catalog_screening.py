@@ -216,3 +216,16 @@ SELECT table_name, column_name, role, confidence,
          AS risk_level
 FROM r
 """
+
+MERGED_COLUMN_ROLES_SQL = f"""
+WITH d AS ({DICTIONARY_ROLES_SQL}), i AS ({INFERRED_COLUMN_ROLES_SQL}),
+dp AS (SELECT table_name, column_name,
+              arg_min(struct_pack(role := role, risk_level := risk_level, confidence := confidence),
+                      (role IS NULL, role, risk_level IS NULL, risk_level, meaning IS NULL, meaning)) AS s
+       FROM d GROUP BY 1, 2)
+SELECT table_name, column_name, s.role AS role, s.risk_level AS risk_level, s.confidence::DOUBLE AS confidence,
+       true AS from_dictionary FROM dp
+UNION ALL
+SELECT i.table_name, i.column_name, i.role, i.risk_level, i.confidence, false AS from_dictionary
+FROM i ANTI JOIN dp USING (table_name, column_name)
+"""
