@@ -229,3 +229,21 @@ UNION ALL
 SELECT i.table_name, i.column_name, i.role, i.risk_level, i.confidence, false AS from_dictionary
 FROM i ANTI JOIN dp USING (table_name, column_name)
 """
+
+FEATURE_SCREEN_SQL = f"""
+WITH f AS (
+  SELECT column_name, 'leakage' AS category, 0 AS o, risk_level FROM ({LABEL_LEAK_SCREEN_SQL})
+  UNION ALL SELECT column_name, 'id_field', 1, risk_level FROM ({ID_COLUMN_SCREEN_SQL})
+  UNION ALL SELECT column_name, 'high_missing', 2, risk_level FROM ({SPARSE_COLUMN_SCREEN_SQL})
+  UNION ALL SELECT column_name, 'time_leakage', 3, risk_level FROM ({TIME_LEAK_SCREEN_SQL})),
+g AS (SELECT column_name, list(category ORDER BY o) AS categories,
+             max(CASE risk_level WHEN 'high' THEN 2 WHEN 'medium' THEN 1 END) AS r FROM f GROUP BY 1),
+c AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in _APP_COLS)}) v(column_name))
+SELECT c.column_name,
+       CASE WHEN c.column_name IN {tuple(SCREEN_PROTECTED)} THEN 'protected'
+            WHEN g.column_name IS NOT NULL THEN 'flagged' ELSE 'safe' END AS status,
+       coalesce(g.categories, []::VARCHAR[]) AS categories,
+       CASE g.r WHEN 2 THEN 'high' WHEN 1 THEN 'medium' END AS risk_level,
+       (SELECT coalesce(max(risk_level = 'high'), false) FROM f) AS needs_review
+FROM c LEFT JOIN g USING (column_name)
+"""

@@ -62,3 +62,17 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts DESC) AS rn FROM account_txns)
 WHERE rn = 1 AND record_type <> 'void'
 """
+
+STREAM_QUALITY_MONITOR_SQL = f"""
+WITH p AS (SELECT *, {_TS} AS ts FROM account_txns),
+q AS (SELECT *, (epoch_us(ingest_ts) - epoch_us(ts)) / 3.6e9 AS lag FROM p)
+SELECT CAST(ingest_ts AS DATE) AS ingest_date, count(*) AS rows,
+       count(*) FILTER (WHERE account_id IS NULL) AS null_account, count(*) FILTER (WHERE ts IS NULL) AS bad_time,
+       count(*) FILTER (WHERE txn_amount IS NULL) AS null_amount, count(*) FILTER (WHERE txn_amount = 0) AS zero_amount,
+       count(*) FILTER (WHERE txn_amount < 0) AS negative_amount,
+       count(*) FILTER (WHERE NOT coalesce(upper(dc_flag) IN ('D', 'DEBIT', '借', '1', 'C', 'CREDIT', '贷', '0', '2'), false))
+         AS unknown_direction,
+       count(*) FILTER (WHERE ts IS NOT NULL AND lag > 1) AS late_rows,
+       max(CASE WHEN ts IS NOT NULL THEN lag END) AS max_lag_hours
+FROM q GROUP BY 1
+"""

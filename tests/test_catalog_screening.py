@@ -101,6 +101,7 @@ def test_log_profile_is_classified_as_transactions(spark):
     ("dictionary_coverage", cs.DICTIONARY_COVERAGE_SQL, ["table_name", "column_name"]),
     ("inferred_column_roles", cs.INFERRED_COLUMN_ROLES_SQL, ["table_name", "column_name"]),
     ("merged_column_roles", cs.MERGED_COLUMN_ROLES_SQL, ["table_name", "column_name"]),
+    ("feature_screen", cs.FEATURE_SCREEN_SQL, ["column_name"]),
 ])
 def test_rule_reports_match_sql(spark, sf001, oracle, name, sql, key):
     got = getattr(cs, name)(spark, sf001).collect()
