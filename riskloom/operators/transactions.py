@@ -6,11 +6,10 @@ partial aggregation on the map side, and the per-day mean needed for the
 large-transaction count computed by a window on the same keys, so both share
 that shuffle. A busy account is split across its days.
 
-Window measures never pair every observation with every day of its account.
-Day rows and observations are stacked, partitioned by account and ordered by
-day number; each look-back window is a RANGE frame ``[obs - w, obs - 1]``.
-Both inputs are at day grain, so an account's partition is bounded by the
-calendar span however many transactions it has.
+Window measures never pair every observation with every day of its account:
+day rows are cut into fixed day buckets and each observation joins only the
+buckets its widest look-back covers, so it meets at most ``widest + 32`` day
+rows, and all windows are computed in one aggregation over those pairs.
 """
 
 from __future__ import annotations
@@ -205,29 +204,38 @@ def observations(main: DataFrame, account: str = "account_id", time: str = "appl
                        F.to_date(ts).alias("observation_date")).distinct()
 
 
-def _stack(daily: DataFrame, obs: DataFrame, measures: Sequence[str]) -> DataFrame:
-    day_rows = daily.select(
-        "account_id", F.col("transaction_date").alias("_day"), F.lit(True).alias("_is_day"),
-        *[F.col(m) for m in measures])
-    types = {f.name: f.dataType for f in daily.schema.fields}
-    obs_rows = obs.select(
-        "account_id", F.col("observation_date").alias("_day"), F.lit(False).alias("_is_day"),
-        *[F.lit(None).cast(types[m]).alias(m) for m in measures])
-    stacked = day_rows.unionByName(obs_rows)
-    return stacked.withColumn("_dn", F.unix_date("_day"))
-
+# Width of the day buckets used to pair observations with the day rows of their look-back span.
+BUCKET_DAYS = 32
 
-def _frame(w: int):
-    return Window.partitionBy("account_id").orderBy("_dn").rangeBetween(-w, -1)
 
+def _window_pairs(daily: DataFrame, obs: DataFrame, widest: int) -> DataFrame:
+    """(observation, day row) pairs with ``obs - widest <= day < obs`` and the day's age in days.
 
-def _finish(stacked: DataFrame, feature_cols: list[Column], names: list[str]) -> DataFrame:
-    """Keep observation rows; zeros for empty windows, nulls for undated observations."""
-    out = stacked.select("account_id", "_day", "_is_day", *feature_cols).where(~F.col("_is_day"))
-    dated = F.col("_day").isNotNull()
-    return out.select(
-        "account_id", F.col("_day").alias("observation_date"),
-        *[F.when(dated, F.coalesce(F.col(n), F.lit(0).cast(out.schema[n].dataType))).alias(n) for n in names])
+    Each observation is exploded into the few day buckets its look-back
+    covers and joined on (account, bucket), so an observation meets at most
+    ``widest + BUCKET_DAYS`` day rows of its own account; the join never
+    pairs every observation with every day of an account. A busy account is
+    split across its buckets, and AQE can split a hot (account, bucket) key.
+    """
+    days = daily.withColumn("_dn", F.unix_date("transaction_date")).withColumn(
+        "_bk", F.floor(F.col("_dn") / BUCKET_DAYS))
+    on = F.unix_date("observation_date")
+    dated = obs.where(F.col("account_id").isNotNull() & F.col("observation_date").isNotNull())
+    dated = dated.withColumn("_on", on).withColumn(
+        "_bk", F.explode(F.sequence(F.floor((F.col("_on") - widest) / BUCKET_DAYS),
+                                    F.floor((F.col("_on") - 1) / BUCKET_DAYS))))
+    pairs = dated.join(days, ["account_id", "_bk"])
+    pairs = pairs.where((F.col("_dn") >= F.col("_on") - widest) & (F.col("_dn") < F.col("_on")))
+    return pairs.withColumn("_age", F.col("_on") - F.col("_dn"))
+
+
+def _finish(obs: DataFrame, features: DataFrame, names: list[str]) -> DataFrame:
+    """Every observation with its features: zeros for empty windows, nulls for undated observations."""
+    out = obs.join(features, ["account_id", "observation_date"], "left")
+    dated = F.col("observation_date").isNotNull()
+    types = {f.name: f.dataType for f in features.schema.fields}
+    return out.select("account_id", "observation_date",
+                      *[F.when(dated, F.coalesce(F.col(n), F.lit(0).cast(types[n]))).alias(n) for n in names])
 
 
 def account_window_features(daily: DataFrame, obs: DataFrame,
@@ -236,39 +244,43 @@ def account_window_features(daily: DataFrame, obs: DataFrame,
 
     Window ``w`` covers daily rows with ``obs - w <= day < obs``. Columns are
     named ``w{w}d_<measure>``. An empty window gives zeros; an observation
-    without a date gives nulls.
+    without a date gives nulls. All windows come from one aggregation over
+    the pairs of the widest window.
     """
-    stacked = _stack(daily, obs, ("txn_count", "txn_amount_sum", "txn_amount_max", "txn_amount_mean",
-                                  "credit_amount_sum", "debit_amount_sum", "net_amount", "large_txn_count",
-                                  "max_single_ratio", "unique_channels"))
-    cols, names = [], []
+    pairs = _window_pairs(daily, obs, max(windows))
+    aggs, names = [], []
     for w in windows:
-        f = _frame(w)
+        inside = F.col("_age") <= w
+
+        def v(c: str):
+            return F.when(inside, F.col(c))
+
         p = f"w{w}d_"
-        n_tx = F.sum("txn_count").over(f)
-        mean_sum = F.avg("txn_amount_sum").over(f)
-        std_sum = F.coalesce(F.stddev_samp("txn_amount_sum").over(f), F.lit(0.0))
-        large = F.sum("large_txn_count").over(f)
+        n_tx = F.sum(v("txn_count"))
+        mean_sum = F.avg(v("txn_amount_sum"))
+        std_sum = F.coalesce(F.stddev_samp(v("txn_amount_sum")), F.lit(0.0))
+        large = F.sum(v("large_txn_count"))
         exprs = {
             "txn_count_sum": n_tx,
-            "active_days": F.count("txn_count").over(f),
-            "amount_sum": F.sum("txn_amount_sum").over(f),
-            "amount_max": F.max("txn_amount_max").over(f),
-            "amount_mean": F.avg("txn_amount_mean").over(f),
-            "credit_sum": F.sum("credit_amount_sum").over(f),
-            "debit_sum": F.sum("debit_amount_sum").over(f),
-            "net_sum": F.sum("net_amount").over(f),
+            "active_days": F.count(v("txn_count")),
+            "amount_sum": F.sum(v("txn_amount_sum")),
+            "amount_max": F.max(v("txn_amount_max")),
+            "amount_mean": F.avg(v("txn_amount_mean")),
+            "credit_sum": F.sum(v("credit_amount_sum")),
+            "debit_sum": F.sum(v("debit_amount_sum")),
+            "net_sum": F.sum(v("net_amount")),
             "amount_std": std_sum,
             "amount_cv": ratio_or_zero(std_sum, mean_sum),
             "large_txn_count_sum": large,
             "large_txn_ratio": ratio_or_zero(large, n_tx),
-            "max_single_ratio_mean": F.avg("max_single_ratio").over(f),
-            "unique_channels_mean": F.avg(F.col("unique_channels").cast("double")).over(f),
+            "max_single_ratio_mean": F.avg(v("max_single_ratio")),
+            "unique_channels_mean": F.avg(v("unique_channels").cast("double")),
         }
         for suffix in WINDOW_SUFFIXES:
-            cols.append(exprs[suffix].alias(p + suffix))
+            aggs.append(exprs[suffix].alias(p + suffix))
             names.append(p + suffix)
-    return _finish(stacked, cols, names)
+    features = pairs.groupBy("account_id", "observation_date").agg(*aggs)
+    return _finish(obs, features, names)
 
 
 def extended_window_features(mix: DataFrame, obs: DataFrame,
@@ -276,27 +288,33 @@ def extended_window_features(mix: DataFrame, obs: DataFrame,
     """Median daily amount, active-day ratio and night, weekend and online shares per window.
 
     ``mix`` comes from :func:`daily_mix`. Shares are of transaction rows in
-    the window; an empty window gives zeros.
+    the window; an empty window gives zeros. The median holds at most ``w``
+    daily sums per observation.
     """
     mix = mix.withColumn("weekend_count", F.when(_is_weekend(F.col("transaction_date")), F.col("txn_count"))
                          .otherwise(F.lit(0).cast("bigint")))
-    stacked = _stack(mix, obs, ("txn_count", "txn_amount_sum", "night_count", "online_count", "weekend_count"))
-    cols, names = [], []
+    pairs = _window_pairs(mix, obs, max(windows))
+    aggs, names = [], []
     for w in windows:
-        f = _frame(w)
+        inside = F.col("_age") <= w
+
+        def v(c: str):
+            return F.when(inside, F.col(c))
+
         p = f"w{w}d_"
-        n_tx = F.sum("txn_count").over(f)
+        n_tx = F.sum(v("txn_count"))
         exprs = {
-            "amount_median": F.percentile("txn_amount_sum", 0.5).over(f),
-            "active_day_ratio": F.count("txn_count").over(f) / F.lit(float(w)),
-            "night_share": ratio_or_zero(F.sum("night_count").over(f), n_tx),
-            "weekend_share": ratio_or_zero(F.sum("weekend_count").over(f), n_tx),
-            "online_share": ratio_or_zero(F.sum("online_count").over(f), n_tx),
+            "amount_median": F.percentile(v("txn_amount_sum"), 0.5),
+            "active_day_ratio": F.count(v("txn_count")) / F.lit(float(w)),
+            "night_share": ratio_or_zero(F.sum(v("night_count")), n_tx),
+            "weekend_share": ratio_or_zero(F.sum(v("weekend_count")), n_tx),
+            "online_share": ratio_or_zero(F.sum(v("online_count")), n_tx),
         }
         for suffix in EXTENDED_SUFFIXES:
-            cols.append(exprs[suffix].cast("double").alias(p + suffix))
+            aggs.append(exprs[suffix].cast("double").alias(p + suffix))
             names.append(p + suffix)
-    return _finish(stacked, cols, names)
+    features = pairs.groupBy("account_id", "observation_date").agg(*aggs)
+    return _finish(obs, features, names)
 
 
 def cutoff_audit(daily: DataFrame, obs: DataFrame) -> DataFrame:
