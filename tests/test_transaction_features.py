@@ -104,3 +104,36 @@ def test_window_edges_and_no_look_ahead(spark):
     assert len(feats) == 3
     audit = tx.cutoff_audit(daily, tx.observations(obs)).first()
     assert audit.pairs_checked == 5 * 2 and audit.pairs_after_cutoff == 2 and not audit.is_valid
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from riskloom.functions.stats import exact_quantiles
+    from riskloom.sources.tables import read_table
+
+    log = read_table(spark, sf001, "account_txns")
+    a = tx.account_daily_features(tx.normalize_transactions(log, keep=()))
+    b = tx.account_daily_features(tx.normalize_transactions(log.repartition(13), keep=()))
+    cols = ["account_id", "transaction_date", "txn_count", "large_txn_count", "unique_channels"]
+    assert sorted(tuple(r[c] for c in cols) for r in a.collect()) == sorted(tuple(r[c] for c in cols) for r in b.collect())
+    q1 = exact_quantiles(log, "txn_amount", [0.1, 0.5, 0.9]).first()
+    q2 = exact_quantiles(log.repartition(5), "txn_amount", [0.1, 0.5, 0.9]).first()
+    assert tuple(q1) == tuple(q2)
+
+
+def test_later_transactions_change_no_window_feature(spark):
+    # Made-up log: history before the observations, then activity on and after them.
+    obs = spark.createDataFrame([("A", "2024-03-01"), ("A", "2024-05-15"), ("B", "2024-04-10")],
+                                "account_id string, apply_date string")
+    before = [(acct, f"2024-{m:02d}-{d:02d} 1{h}:00:00", float(10 * m + d), "D" if d % 2 else "C", "POS")
+              for acct in ("A", "B") for m in (1, 2) for d in (3, 9, 27) for h in (0, 5)]
+    later = [("A", "2024-03-01 09:00:00", 999.0, "D", "ATM"), ("A", "2024-05-15 00:00:01", 5.0, "C", "POS"),
+             ("B", "2024-04-10 23:59:59", 7.0, "D", "ONLINE"), ("B", "2024-06-01 12:00:00", 1.0, "D", "POS")]
+    def feats(rows):
+        daily = tx.account_daily_features(tx.normalize_transactions(_log(spark, rows), keep=()))
+        out = tx.account_window_features(daily, tx.observations(obs))
+        return {(r.account_id, r.observation_date): r for r in out.collect()}
+    base, more = feats(before), feats(before + later)
+    # every observation keeps its features, although later rows fall into other observations' windows
+    assert base[("A", dt.date(2024, 3, 1))] == more[("A", dt.date(2024, 3, 1))]
+    assert base[("B", dt.date(2024, 4, 10))] == more[("B", dt.date(2024, 4, 10))]
+    assert base[("A", dt.date(2024, 5, 15))] != more[("A", dt.date(2024, 5, 15))]
