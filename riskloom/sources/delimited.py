@@ -45,3 +45,54 @@ def ingest_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     """
     read_delimited(spark, path, schema, **options).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+INTEGER_TEXT = r"^[+-]?\d{1,18}$"
+
+
+def infer_types(df: DataFrame) -> DataFrame:
+    """Re-type text columns whose non-null values all read as integers, decimals or dates.
+
+    One aggregation counts, per column, the values that parse as each type;
+    those per-column counts (one row) decide the schema, and the columns are
+    cast in one projection. Columns with no values stay text.
+    """
+    from riskloom.functions.parsing import is_decimal_text, parse_date_text
+
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not texts:
+        return df
+    aggs = []
+    for i, c in enumerate(texts):
+        v = col(c)
+        aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.rlike(INTEGER_TEXT)).alias(f"i{i}"),
+                 F.count_if(is_decimal_text(v, trim=False)).alias(f"d{i}"),
+                 F.count_if(parse_date_text(v).isNotNull()).alias(f"t{i}")]
+    counts = df.agg(*aggs).first()
+    casts = {}
+    for i, c in enumerate(texts):
+        n = counts[f"n{i}"]
+        if not n:
+            continue
+        if counts[f"i{i}"] == n:
+            casts[c] = col(c).cast("bigint")
+        elif counts[f"d{i}"] == n:
+            casts[c] = col(c).cast("double")
+        elif counts[f"t{i}"] == n:
+            casts[c] = parse_date_text(col(c))
+    return df.withColumns(casts) if casts else df
+
+
+def read_delimited_inferred(spark: SparkSession, path: str, sep: str = ",", null_tokens=NULL_TOKENS,
+                            limit: int | None = None) -> DataFrame:
+    """Read delimited files with a header, null tokens to null, then infer column types from the values.
+
+    ``limit`` reads only the first rows (a preview), as the types are then
+    inferred from those rows alone.
+    """
+    header = spark.read.option("header", True).option("sep", sep).option("multiLine", True).csv(path)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
+    df = read_delimited(spark, path, schema, sep=sep, null_tokens=null_tokens)
+    if limit is not None:
+        df = df.limit(limit)
+    return infer_types(df)

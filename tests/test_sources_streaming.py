@@ -106,3 +106,18 @@ def test_landing_and_merge_match_sql(spark, sf001, oracle):
     landed = ingest.txn_landing_ingest(spark, sf001).collect()
     want = oracle(ingest.TXN_LANDING_INGEST_SQL)
     assert_same_multiset(landed, want, list(want[0].keys()))
+
+
+def test_delimited_types_are_inferred_after_null_tokens(spark):
+    from riskloom.sources.delimited import read_delimited_inferred
+
+    folder = tempfile.mkdtemp(prefix="csv-infer-")
+    with open(os.path.join(folder, "part-1.csv"), "w") as f:
+        f.write("id,amount,day,name,empty\n1,2.5,2024-01-02,a,\n2,NA,2024/01/03,b,\n3,4,NULL,10+,\n")
+    df = read_delimited_inferred(spark, folder)
+    types = dict(df.dtypes)
+    assert types == {"id": "bigint", "amount": "double", "day": "timestamp_ntz", "name": "string",
+                     "empty": "string"}
+    rows = sorted(df.collect(), key=lambda r: r.id)
+    assert [r.amount for r in rows] == [2.5, None, 4.0] and rows[2].day is None
+    assert read_delimited_inferred(spark, folder, limit=2).count() == 2
