@@ -46,6 +46,16 @@ def extended_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.extended_window_features(mix, application_observations(spark, data_dir))
 
 
+def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application row with its account's look-back features as of its application date.
+
+    One row per application row (copies kept); applications without an
+    account or a parseable date get null features, accounts without history zeros.
+    """
+    apps = read_table(spark, data_dir, APPLICATION_TABLE)
+    return tx.attach_features(apps, account_window_features(spark, data_dir))
+
+
 def cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account-day and observation pairs, and those not before the observation date."""
     daily = account_daily_features(spark, data_dir)
@@ -184,3 +194,13 @@ SELECT o.account_id, o.observation_date,
 FROM o LEFT JOIN d ON d.account_id = o.account_id
 GROUP BY o.account_id, o.observation_date
 """
+
+ATTACH_FEATURES_SQL = f"""
+WITH w AS ({WINDOW_FEATURES_SQL})
+SELECT a.*, w.* EXCLUDE (account_id, observation_date)
+FROM loan_applications a
+LEFT JOIN w ON a.account_id = w.account_id
+  AND CAST(CASE WHEN regexp_matches(a.apply_date,
+             '^(\\d{{4}}-\\d{{2}}-\\d{{2}}|\\d{{4}}/\\d{{2}}/\\d{{2}}|\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}})$')
+           THEN try_strptime(a.apply_date, ['%Y-%m-%d', '%Y/%m/%d', '%Y-%m-%d %H:%M:%S']) END AS DATE) = w.observation_date
+"""

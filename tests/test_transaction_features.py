@@ -137,3 +137,13 @@ def test_later_transactions_change_no_window_feature(spark):
     assert base[("A", dt.date(2024, 3, 1))] == more[("A", dt.date(2024, 3, 1))]
     assert base[("B", dt.date(2024, 4, 10))] == more[("B", dt.date(2024, 4, 10))]
     assert base[("A", dt.date(2024, 5, 15))] != more[("A", dt.date(2024, 5, 15))]
+
+
+def test_attached_features_match_sql(spark, sf001, oracle):
+    from tests.conftest import assert_same_multiset
+
+    got = tf.attach_features(spark, sf001)
+    want = oracle(tf.ATTACH_FEATURES_SQL)
+    assert got.count() == len(want) == spark.read.parquet(f"{sf001}/loan_applications.parquet").count()
+    cols = ["application_id", "account_id", "apply_date", "w7d_txn_count_sum", "w30d_amount_sum", "w180d_amount_cv"]
+    assert_same_multiset(got.select(*cols).collect(), [{c: r[c] for c in cols} for r in want], cols)
