@@ -17,9 +17,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of a data folder; Spark prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, limit: int | None = None) -> DataFrame:
+    """One Parquet table of a data folder; Spark prunes columns and pushes filters.
+
+    ``limit`` reads only the first rows, for a preview.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return df.limit(limit) if limit is not None else df
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a result table to a new location as Parquet (default) or CSV with a header; returns it read back.
+
+    The write fails rather than replace anything already at ``path``, so an
+    input table is never overwritten.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.option("header", True).option("escape", '"').csv(path)
+        return df.sparkSession.read.option("header", True).option("escape", '"').csv(path)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, names=DATA_TABLES) -> dict[str, DataFrame]:

@@ -121,3 +121,17 @@ def test_delimited_types_are_inferred_after_null_tokens(spark):
     rows = sorted(df.collect(), key=lambda r: r.id)
     assert [r.amount for r in rows] == [2.5, None, 4.0] and rows[2].day is None
     assert read_delimited_inferred(spark, folder, limit=2).count() == 2
+
+
+def test_table_sink_never_overwrites(spark):
+    import pytest as _pytest
+
+    from riskloom.sources.tables import write_table
+
+    path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, v string")
+    assert sorted(r.id for r in write_table(df, path).collect()) == [1, 2]
+    with _pytest.raises(Exception):
+        write_table(df, path)
+    back = write_table(df, path + "_csv", fmt="csv")
+    assert sorted(r.id for r in back.collect()) == ["1", "2"]
