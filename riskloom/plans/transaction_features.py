@@ -56,6 +56,22 @@ def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.attach_features(apps, account_window_features(spark, data_dir))
 
 
+def transaction_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly stability index of each daily transaction feature against its first month.
+
+    Bins are the first month's deciles of each feature (exact quantiles);
+    each later month's share of account-days per bin is compared with the
+    first month's, as the application-feature monitor does.
+    """
+    from pyspark.sql import functions as F
+
+    from riskloom.operators.monitoring import feature_csi
+
+    daily = account_daily_features(spark, data_dir)
+    dated = daily.withColumn("month", F.trunc("transaction_date", "month"))
+    return feature_csi(dated, tx.DAILY_MEASURES, "month")
+
+
 def cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account-day and observation pairs, and those not before the observation date."""
     daily = account_daily_features(spark, data_dir)

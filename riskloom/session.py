@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -24,13 +23,14 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "riskloom") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "riskloom",
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.driver.memory", os.environ.get("RISKLOOM_DRIVER_MEMORY", "8g"))
+    builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

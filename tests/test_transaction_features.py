@@ -147,3 +147,17 @@ def test_attached_features_match_sql(spark, sf001, oracle):
     assert got.count() == len(want) == spark.read.parquet(f"{sf001}/loan_applications.parquet").count()
     cols = ["application_id", "account_id", "apply_date", "w7d_txn_count_sum", "w30d_amount_sum", "w180d_amount_cv"]
     assert_same_multiset(got.select(*cols).collect(), [{c: r[c] for c in cols} for r in want], cols)
+
+
+def test_transaction_feature_drift_covers_every_month(spark, sf001, oracle):
+    rows = tf.transaction_feature_drift(spark, sf001).collect()
+    feats = {r.feature for r in rows}
+    assert feats == set(tx.DAILY_MEASURES)
+    months = oracle("SELECT date_trunc('month', CAST(txn_ts AS DATE))::DATE AS m, count(*) AS n FROM ("
+                    + tf.DAILY_FEATURES_SQL.replace("SELECT account_id, d AS transaction_date",
+                                                    "SELECT account_id, d AS txn_ts", 1) + ") GROUP BY 1")
+    per_month = {r["m"]: r["n"] for r in months}
+    first = min(per_month)
+    for r in rows:
+        assert r.n == per_month[r.month]
+        assert (r.csi == 0.0) if r.month == first else r.csi >= 0.0
