@@ -7,13 +7,17 @@ order-dependent checks use range partitioning instead of a global window.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import col, count_where, ratio_or_null, ratio_or_zero, with_scalars
 from riskloom.functions.parsing import CREDIT_CODES, DEBIT_CODES, micros_between, parse_time_text
+from riskloom.functions.shipping import ship_module
 from riskloom.functions.stats import exact_quantiles
 
+ship_module(__name__)
+
 HOUR_MICROS = 3.6e9
 DAY_MICROS = 86_400_000_000
 
@@ -22,14 +26,38 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _order_summary(batches):
+    """Per sorted partition: time decreases between neighbours, and the first and last time.
+
+    Runs once per range partition in arrival order; an empty partition emits
+    nothing, so the edge check compares neighbouring non-empty partitions.
+    """
+    from pyspark import TaskContext
+
+    drops, first, last = 0, None, None
+    for pdf in batches:
+        ts = pdf["_ts"].to_numpy()
+        if len(ts) == 0:
+            continue
+        if first is None:
+            first = ts[0]
+        if last is not None and ts[0] < last:
+            drops += 1
+        drops += int((ts[1:] < ts[:-1]).sum())
+        last = ts[-1]
+    if first is not None:
+        yield pd.DataFrame({"_pid": [TaskContext.get().partitionId()], "_drops": [drops],
+                            "_first": [first], "_last": [last]})
+
+
 def txn_time_quality(txns: DataFrame, time: str = "txn_time", order: tuple[str, ...] = ("ingest_ts", "txn_id")
                      ) -> DataFrame:
     """Unparseable and null counts, first and last time, span in whole days, arrival-order check.
 
     ``in_order`` asks whether parsed times never decrease when rows are taken
-    in ``order``. The log is range-partitioned on ``order``; each partition
-    checks its neighbours with ``lag`` and reports its first and last time,
-    and the partition edges are checked on that small table.
+    in ``order``. The log is range-partitioned on ``order`` and sorted within
+    partitions; one pass per partition counts decreases and reports its first
+    and last time, and the partition edges are checked on that small table.
     """
     raw = col(time)
     ts = parse_time_text(raw)
@@ -42,18 +70,11 @@ def txn_time_quality(txns: DataFrame, time: str = "txn_time", order: tuple[str,
     stats = stats.withColumn(
         "span_days", F.floor(micros_between(F.col("min_time"), F.col("max_time")) / DAY_MICROS
                              ).cast("bigint"))
-    order_cols = [col(c) for c in order]
+    keys = [F.col(f"_o{i}") for i in range(len(order))]
     valid = txns.select(*[col(c).alias(f"_o{i}") for i, c in enumerate(order)], ts.alias("_ts"))
     valid = valid.where(F.col("_ts").isNotNull())
-    keys = [F.col(f"_o{i}") for i in range(len(order_cols))]
-    ranged = valid.repartitionByRange(_partitions(txns), *keys).withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid").orderBy(*keys)
-    ranged = ranged.withColumn("_prev", F.lag("_ts").over(within))
-    per_part = ranged.groupBy("_pid").agg(
-        count_where(F.col("_ts") < F.col("_prev")).alias("_drops"),
-        F.min_by("_ts", F.struct(*keys)).alias("_first"),
-        F.max_by("_ts", F.struct(*keys)).alias("_last"),
-    )
+    ranged = valid.repartitionByRange(_partitions(txns), *keys).sortWithinPartitions(*keys).select("_ts")
+    per_part = ranged.mapInPandas(_order_summary, "_pid int, _drops bigint, _first timestamp_ntz, _last timestamp_ntz")
     edge = Window.orderBy("_pid")
     per_part = per_part.withColumn("_prev_last", F.lag("_last").over(edge))
     order_ok = per_part.agg(
