@@ -14,6 +14,7 @@ the base rules decide. Repeated rows are judged alike.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from riskloom.llm.text import SPACES, let, without, words
 from riskloom.session import materialize
 
 WINDOW = 5
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 # A document fails a rule when its ratio is above the cutoff.
 GRID = {
     "symbols_per_word": (0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 1.0, 2.0),
@@ -55,10 +57,10 @@ def repeated_window_words(word_array: Column, size: int = WINDOW) -> Column:
     return let(word_array, windows).cast("long")
 
 
-def with_measures(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """``df`` packed into the column ``row``, beside the measures of its text."""
+def with_measures(df: DataFrame, text_col: str = "text", keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns ``keep`` packed into ``row``, beside the measures of each text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    packed = df.select(F.struct("*").alias("row"), text.alias("text"), words(F.col(text_col)).alias("words"))
+    packed = df.select(F.struct(*keep).alias("row"), text.alias("text"), words(F.col(text_col)).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     packed = packed.select("row", F.size("words").cast("long").alias("n_words"),
                            F.length(without(F.col("text"), SPACES)).cast("long").alias("word_chars"),
@@ -130,31 +132,40 @@ def choose_cutoffs(labelled: DataFrame, risk: float = 0.05, error: float = 0.05)
         F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("cutoffs"))
 
 
-def judge(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          stratum_col: str = "lang", risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """``df`` packed into ``row``, with its measures, ``base_failed`` and ``kept``.
+def _base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
-    ``labels`` holds ``id_col`` and ``quality`` (1 good, 0 bad). ``kept`` is false where the base
-    rules fail (under ten words, or over a fifth of the words in repeated windows) or a chosen
-    cutoff is passed. A rule's cutoff rejects at most the share ``risk`` of a stratum's good
-    documents; all cutoffs hold together with probability ``1 - error``.
+
+def _stratum(column: str) -> Column:
+    return F.coalesce(F.col(f"row.{column}").cast("string"), F.lit("")).alias("stratum")
+
+
+def learn_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
+                  risk: float = 0.05, error: float = 0.05) -> DataFrame:
+    """Cutoffs per stratum from measured documents and ``labels`` (``id_col``; ``quality`` 1 good, 0 bad).
+
+    A cutoff rejects at most the share ``risk`` of a stratum's good documents; all of them hold
+    together with probability ``1 - error``. Returned as one small written table.
+    """
+    known = labels.groupBy(F.col(id_col).alias("labelled")).agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
+    known = known.where("low = high").select("labelled", (F.col("low") == 1).alias("good"))
+    sample = measured.where(~_base_failed()).select(F.col(f"row.{id_col}").alias("id"), _stratum(stratum_col), *MEASURES)
+    sample = sample.join(known, F.col("id") == F.col("labelled")).drop("id", "labelled")
+    return materialize(choose_cutoffs(sample, risk, error), "quality_cutoffs")
+
+
+def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") -> DataFrame:
+    """``measured`` with ``base_failed`` and ``kept``.
+
+    The base rules reject under ten words, or over a fifth of the words in repeated windows.
+    ``kept`` is false where they do or where a cutoff of the document's stratum is passed.
     """
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    stratum = F.coalesce(F.col(f"row.{stratum_col}").cast("string"), F.lit("")).alias("stratum")
-    known = labels.groupBy(F.col(id_col).alias("labelled_id")).agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
-    known = known.where("low = high").select("labelled_id", (F.col("low") == 1).alias("good"))
-    sample = with_measures(df.join(known, df[id_col] == known["labelled_id"], "left_semi"), text_col)
-    sample = sample.where(~failed).join(known, F.col(f"row.{id_col}") == F.col("labelled_id"))
-    # One small written table: Spark reads its size and broadcasts it only if that is small.
-    cutoffs = materialize(choose_cutoffs(sample.select(stratum, "good", "n_words", "word_chars", "n_symbols", "n_lines",
-                                                       "n_dup_lines", "n_repeat_words"), risk, error), "quality_cutoffs")
     own = cutoffs.where("not is_small").select("stratum", "cutoffs")
     shared = cutoffs.where("is_small").select("cutoffs").first()
     rest = F.lit(None).cast("map<string,double>") if shared is None else F.create_map(
         *[F.lit(x) for pair in shared["cutoffs"].items() for x in pair])
-    judged = with_measures(df, text_col).withColumn("stratum", stratum).join(own, "stratum", "left")
+    judged = measured.withColumn("stratum", _stratum(stratum_col)).join(own, "stratum", "left")
     cut = F.coalesce(F.col("cutoffs"), rest)
     above = [F.coalesce(ratio > F.try_element_at(cut, F.lit(name)), F.lit(False)) for name, ratio in ratios().items()]
-    over = above[0] | above[1] | above[2] | above[3]
-    return judged.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & ~over).alias("kept"))
+    passed = ~_base_failed() & ~(above[0] | above[1] | above[2] | above[3])
+    return judged.select(*measured.columns, _base_failed().alias("base_failed"), passed.alias("kept"))

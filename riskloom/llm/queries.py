@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import mixing, quality_rules, sharding
+from riskloom.llm import bpe, mixing, quality_rules, sharding, token_table
 from riskloom.llm.text import words
+from riskloom.session import materialize, new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,8 +18,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def risk_controlled_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    judged = quality_rules.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
-    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    measured = quality_rules.with_measures(_table(spark, data_dir, "documents"), keep=["doc_id", "lang"])
+    measured = materialize(measured, "quality_measures")        # numbers only; read to learn and to judge
+    cutoffs = quality_rules.learn_cutoffs(measured, _table(spark, data_dir, "labels"))
+    return quality_rules.judge(measured, cutoffs).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def hilbert_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +40,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", F.size(words(F.col("text"))).alias("n"))
     mixed = mixing.mix_sources(docs, F.col("n"))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "first_shard")
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    codec = bpe.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    both = bpe.decode_ids(bpe.encode_texts(docs, codec), codec)
+    return both.select("doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
+                       F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_planes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's ids as read back from the token table written of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    path = new_run_dir(spark, "token_table")
+    token_table.write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    read = token_table.read_tokens(spark, path)
+    return read.select(F.col("key").alias("doc_id"), "start", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
+                       F.crc32("token_ids").alias("ids_crc32"))
