@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, mixing, quality_rules, sharding, token_table
+from riskloom.llm import bpe, language_id, mixing, quality_rules, sharding, token_table, vector_search
 from riskloom.llm.text import words
 from riskloom.session import materialize, new_run_dir
 
@@ -59,3 +59,25 @@ def token_planes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     read = token_table.read_tokens(spark, path)
     return read.select(F.col("key").alias("doc_id"), "start", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
                        F.crc32("token_ids").alias("ids_crc32"))
+
+
+def _remainder(n: int) -> Column:
+    """crc32 of the document number as text, modulo ``n``: decides what is learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def output_code_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_id.fit(docs.where(_remainder(4) != 2))
+    told = language_id.identify(docs.select("doc_id", "text"), model)
+    return told.withColumn("doc_id", F.col("row.doc_id")).select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def threshold_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth vector."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors)
