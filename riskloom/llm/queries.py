@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, language_id, mixing, quality_rules, sharding, token_table, vector_search
+from riskloom.llm import (
+    bpe, jaccard_join, language_id, lattice_lm, mixing, quality_rules, sharding, token_table, toxicity, vector_search,
+)
 from riskloom.llm.text import words
 from riskloom.session import materialize, new_run_dir
 
@@ -81,3 +83,29 @@ def threshold_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and toxic passages of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(_remainder(4) != 2)
+    model = toxicity.fit(docs, labels)
+    scored = toxicity.score_toxicity(docs, model).withColumn("doc_id", F.col("row.doc_id"))
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
+
+
+def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Log10 likelihood of every document, learned from nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = lattice_lm.fit(docs, vocabulary, _remainder(10) != 0)
+    scored = lattice_lm.likelihood(docs, model).withColumn("doc_id", F.col("row.doc_id"))
+    return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's shingle set and its group of near duplicates."""
+    found = jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
