@@ -128,28 +128,33 @@ def encode_pieces(pieces: list[str], codec: Codec) -> list[bytes]:
     return [b"".join(map(ids.__getitem__, part)) for part in parts]
 
 
-def _with(df: DataFrame, drop: str, name: str, kind) -> StructType:
-    return StructType([StructField(name, kind) if f.name == drop else f for f in df.schema.fields])
+def _decoded(batches: Iterator[pa.RecordBatch], column: str, codec: Codec) -> Iterator[pa.RecordBatch]:
+    table = pa.array(codec.spelled, pa.binary())
+    for batch in batches:
+        packed = [x or b"" for x in batch.column(batch.schema.get_field_index(column)).to_pylist()]
+        bytes_of = table.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
+        offsets = np.frombuffer(bytes_of.buffers()[1], np.int32)[:len(bytes_of) + 1]
+        ends = offsets[np.cumsum([0] + [len(x) // 4 for x in packed])]
+        data = memoryview(bytes_of.buffers()[2] or b"")
+        texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+        yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
 
-def encode_texts(df: DataFrame, codec: Codec, text_col: str = "text") -> DataFrame:
-    """``df`` with its text replaced by ``token_ids``: the ids packed as little-endian 32-bit integers."""
-    run = lambda batches: encode_batches(batches, text_col, PieceIds(lambda pieces: encode_pieces(pieces, codec)))
-    return df.mapInArrow(run, _with(df, text_col, "token_ids", BinaryType()))
+def encode_texts(df: DataFrame, codec: Codec, text_col: str = "text", decode: bool = False) -> DataFrame:
+    """``df`` with its text replaced by ``token_ids``: the ids packed as little-endian 32-bit integers.
+
+    With ``decode``, the text decoded from these ids is added as ``decoded`` in the same pass.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = encode_batches(batches, text_col, PieceIds(lambda pieces: encode_pieces(pieces, codec)))
+        return _decoded(encoded, "token_ids", codec) if decode else encoded
+
+    fields = [StructField("token_ids", BinaryType()) if f.name == text_col else f for f in df.schema.fields]
+    return df.mapInArrow(run, StructType(fields + [StructField("decoded", StringType())] * decode))
 
 
 def decode_ids(df: DataFrame, codec: Codec, ids_col: str = "token_ids") -> DataFrame:
     """``df`` with the column ``decoded``: the text of its packed ids, bad bytes as replacement characters."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(codec.spelled, pa.binary())
-        for batch in batches:
-            packed = [x or b"" for x in batch.column(batch.schema.get_field_index(ids_col)).to_pylist()]
-            bytes_of = table.take(pa.array(np.frombuffer(b"".join(packed), "<u4")))
-            offsets = np.frombuffer(bytes_of.buffers()[1], np.int32)[:len(bytes_of) + 1]
-            ends = offsets[np.cumsum([0] + [len(x) // 4 for x in packed])]
-            data = memoryview(bytes_of.buffers()[2] or b"")
-            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
-
-    return df.mapInArrow(run, StructType([*df.schema.fields, StructField("decoded", StringType())]))
+    return df.mapInArrow(lambda batches: _decoded(batches, ids_col, codec),
+                         StructType([*df.schema.fields, StructField("decoded", StringType())]))

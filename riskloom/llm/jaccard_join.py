@@ -14,7 +14,8 @@ in shingles. What remains is joined region by region, in ever smaller groups:
    outside the largest cluster then meets every chunk, so no pair of different clusters is missed.
 
 Documents under ``size`` words have one shingle, the whole text; null texts and texts without words
-have none and link with nothing. Equal texts are one set throughout. Rows of a null key take no part.
+have none and link with nothing. Equal texts are one set throughout. Rows of one key count as one
+document that links wherever one of its texts does. Rows of a null key take no part.
 """
 
 from __future__ import annotations
@@ -197,11 +198,11 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     described = materialize(docs.mapInArrow(describe, schema), "shingle_pivots")
     # Equal sets are joined once, as the row of the smallest id.
     same = materialize(described.where("n > 0").groupBy("text_key", "n").agg(F.min("id").alias("id")), "equal_sets")
-    alone = described.join(same.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    alone = described.join(same, ["text_key", "n", "id"], "left_semi")
     regions = alone.select("id", F.explode("first").alias("pivot"))
     kinds = regions.groupBy("pivot").agg(F.count("id").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.bit_xor(F.xxhash64("id")).alias("mark")).where("members > 1")
-    kinds = materialize(kinds.groupBy("members", "low", "high", "mark").agg(F.min("pivot").alias("pivot")), "regions")
+                                         F.bit_xor(F.xxhash64("id")).alias("mark"), F.try_sum("id").alias("sum")).where("members > 1")
+    kinds = materialize(kinds.groupBy("members", "low", "high", "mark", "sum").agg(F.min("pivot").alias("pivot")), "regions")
     inside = materialize(regions.join(kinds.select("pivot", "members", "low"), "pivot"), "region_members")
     # A region too large for one task is a group of related documents as a whole.
     whole = inside.where(F.col("members") > group_rows).select(F.col("id").alias("a"), F.col("low").alias("b"))
@@ -221,7 +222,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["id", "root", "shingles"])
 
-    texts = docs.join(related, "id").dropDuplicates(["id"]).select("id", "root", "text")
+    texts = docs.join(related, "id").select("id", "root", "text")
     sets = materialize(texts.mapInArrow(sets_of, "id long, root long, shingles binary"), "related_sets")
     chunks = sets.groupBy("root").agg(F.ceil(F.count("id") / group_rows).alias("chunks"))
     sets = sets.join(chunks, "root").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))

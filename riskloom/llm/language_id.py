@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -150,8 +150,9 @@ def fit(df: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col:
     return model
 
 
-def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", lead: float = 0.2) -> DataFrame:
-    """``df`` packed into ``row``, with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``."""
+def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", keep: Sequence[str] = ("*",),
+             lead: float = 0.2) -> DataFrame:
+    """The columns ``keep`` packed into ``row``, with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = model.numbers()
@@ -171,7 +172,7 @@ def identify(df: DataFrame, model: LanguageModel, text_col: str = "text", lead:
                 [batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64()),
                  pa.array(np.concatenate(unsure or [[]]).astype(bool))], ["row", "lang_pred", "score", "ambiguous"])
 
-    packed = df.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    packed = df.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
     schema = StructType([packed.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                          StructField("ambiguous", BooleanType())])
     return packed.mapInArrow(run, schema)

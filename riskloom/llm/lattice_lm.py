@@ -15,7 +15,7 @@ alone. Words unseen in training have a likelihood too. Repeated rows are scored
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import exp, log, log1p
 
@@ -25,6 +25,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.llm.text import blocks
 from riskloom.session import materialize
@@ -154,19 +155,19 @@ def fit(df: DataFrame, vocabulary_file: str, trained: Column, text_col: str = "t
     return LatticeModel(words.select("key", "known", "base", "score"), {bytes(r.word): tuple(r)[1:] for r in top}, tokens)
 
 
-def likelihood(df: DataFrame, model: LatticeModel, text_col: str = "text") -> DataFrame:
-    """``df`` packed into ``row``, with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10).
+def likelihood(df: DataFrame, model: LatticeModel, text_col: str = "text", keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns ``keep`` packed into ``row``, with ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10).
 
     ``base_score`` is the plain word model for comparison: each token's smoothed share of the
-    training tokens. Select only the columns you need first: the rows are written once.
+    training tokens. The rows are written to the shared folder once, so keep only what you need.
     """
     head = {w: i for i, w in enumerate(model.head)}
     table = np.array(list(model.head.values()) or np.zeros((1, 3)), float)
-    schema = "id long, n_tokens long, n_known long, base double, score double, rare array<long>"
+    sums_of = "id long, n_tokens long, n_known long, base double, score double, rare array<long>"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
+            rows, ids, texts = batch.column(0), batch.column(1), batch.column(2).to_pylist()
             for a, b in blocks(texts):
                 sums, sizes, rare = np.zeros((b - a, 3)), [], []
                 for i, text in enumerate(texts[a:b]):
@@ -175,14 +176,15 @@ def likelihood(df: DataFrame, model: LatticeModel, text_col: str = "text") -> Da
                     sums[i] = table[at[at >= 0]].sum(axis=0)
                     sizes.append(len(words))
                     rare.append([_key(words[k]) for k in np.flatnonzero(at < 0)])
-                yield _batch(schema, ids.slice(a, b - a), sizes, sums[:, 0].astype(int), sums[:, 1], sums[:, 2], rare)
+                out = _batch(sums_of, ids.slice(a, b - a), sizes, sums[:, 0].astype(int), sums[:, 1], sums[:, 2], rare)
+                yield out.append_column("row", rows.slice(a, b - a))
 
-    rows = materialize(df.select(F.struct("*").alias("row"), F.col(text_col).alias("text"),
-                                 F.monotonically_increasing_id().alias("id")), "lattice_rows")
-    parts = materialize(rows.select("id", "text").mapInArrow(score, schema), "lattice_parts")
+    packed = df.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("id"), F.col(text_col).alias("text"))
+    schema = StructType([*StructType.fromDDL(sums_of).fields, packed.schema["row"]])
+    parts = materialize(packed.mapInArrow(score, schema), "lattice_parts")
     rare = parts.select("id", F.explode("rare").alias("key")).join(model.words, "key").groupBy("id").agg(
         F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
-    every = rows.select("id", "row").join(parts.drop("rare"), "id").join(rare, "id", "left")
     plus = lambda a, b: F.col(a) + F.coalesce(F.col(b), F.lit(0))
-    return every.select("row", "n_tokens", plus("n_known", "more_known").alias("n_known"),
-                        plus("base", "more_base").alias("base_score"), plus("score", "more_score").alias("score"))
+    return parts.drop("rare").join(rare, "id", "left").select(
+        "row", "n_tokens", plus("n_known", "more_known").alias("n_known"), plus("base", "more_base").alias("base_score"),
+        plus("score", "more_score").alias("score"))

@@ -48,7 +48,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Digests of every document's token ids and of the text decoded from them."""
     codec = bpe.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    both = bpe.decode_ids(bpe.encode_texts(docs, codec), codec)
+    both = bpe.encode_texts(docs, codec, decode=True)
     return both.select("doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -72,7 +72,7 @@ def output_code_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them."""
     docs = _table(spark, data_dir, "documents")
     model = language_id.fit(docs.where(_remainder(4) != 2))
-    told = language_id.identify(docs.select("doc_id", "text"), model)
+    told = language_id.identify(docs, model, keep=["doc_id"])
     return told.withColumn("doc_id", F.col("row.doc_id")).select(
         "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
 
@@ -90,7 +90,7 @@ def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").where(_remainder(4) != 2)
     model = toxicity.fit(docs, labels)
-    scored = toxicity.score_toxicity(docs, model).withColumn("doc_id", F.col("row.doc_id"))
+    scored = toxicity.score_toxicity(docs, model, keep=["doc_id"]).withColumn("doc_id", F.col("row.doc_id"))
     return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"), "spans")
 
@@ -100,7 +100,7 @@ def lattice_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = lattice_lm.fit(docs, vocabulary, _remainder(10) != 0)
-    scored = lattice_lm.likelihood(docs, model).withColumn("doc_id", F.col("row.doc_id"))
+    scored = lattice_lm.likelihood(docs, model, keep=["doc_id"]).withColumn("doc_id", F.col("row.doc_id"))
     return scored.select("doc_id", (_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

@@ -15,7 +15,7 @@ texts without toxic words. Without toxic examples every text scores 0. Texts are
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -205,8 +205,8 @@ def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str
     return model
 
 
-def score_toxicity(df: DataFrame, model: ToxicModel, text_col: str = "text") -> DataFrame:
-    """``df`` packed into ``row``, with ``score`` and ``spans``: first and end character of each toxic run."""
+def score_toxicity(df: DataFrame, model: ToxicModel, text_col: str = "text", keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns ``keep`` packed into ``row``, with ``score`` and ``spans``: first and end character of each toxic run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = model.numbers()
@@ -228,6 +228,6 @@ def score_toxicity(df: DataFrame, model: ToxicModel, text_col: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores)), pa.array(spans, kind)],
                                              ["row", "score", "spans"])
 
-    packed = df.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    packed = df.select(F.struct(*keep).alias("row"), F.col(text_col).alias("text"))
     result = StructType.fromDDL("score double, spans array<struct<start: int, end: int>>")
     return packed.mapInArrow(run, StructType([packed.schema["row"], *result.fields]))
