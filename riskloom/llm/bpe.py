@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _NONE = np.int32(2**31 - 1)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -52,7 +52,7 @@ class Codec:
 def load(path: str) -> Codec:
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    vocab, letters = spec["model"]["vocab"], _byte_letters()
+    vocab, letters = spec["model"]["vocab"], byte_letters()
     specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
     width = 1 + max([*vocab.values(), *specials.values()])
     pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
@@ -112,20 +112,36 @@ def merge_words(words: list[bytes], codec: Codec) -> list[np.ndarray]:
     return np.split(ids, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
 
 
-def encode_pieces(pieces: list[str], codec: Codec) -> list[bytes]:
-    """Packed ids of each piece: special tokens first, then words by the split pattern."""
-    split = regex.compile(SPLIT).findall
-    special = re.compile("(" + "|".join(map(re.escape, sorted(codec.specials, key=len, reverse=True))) + ")") if codec.specials else None
-    parts = []
-    for piece in pieces:
-        if special and special.search(piece):
-            parts.append([w for k, x in enumerate(special.split(piece)) for w in ([(x,)] if k % 2 else split(x))])
-        else:
-            parts.append(split(piece))
-    words = list({w for part in parts for w in part if isinstance(w, str)})
-    ids = dict(zip(words, (x.astype("<u4").tobytes() for x in merge_words([w.encode("utf-8", "replace") for w in words], codec))))
-    ids |= {(name,): np.array([i], "<u4").tobytes() for name, i in codec.specials.items()}
-    return [b"".join(map(ids.__getitem__, part)) for part in parts]
+class PieceEncoder:
+    """Packed ids of pieces: special tokens first, then words by the split pattern, each distinct word once.
+
+    ``encode`` gives the packed ids of a list of words.
+    """
+
+    def __init__(self, specials: dict[str, int], encode: Callable[[list[str]], list[bytes]], most: int = 500_000):
+        self.encode, self.most, self.words = encode, most, {}
+        self.specials = {(name,): np.array([i], "<u4").tobytes() for name, i in specials.items()}
+        names = sorted(specials, key=len, reverse=True)              # the longest first, as the library does
+        self.special = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
+        self.split = regex.compile(SPLIT).findall
+
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        if len(self.words) > self.most:                              # bounds the memory, not the result
+            self.words = {}
+        parts = [self._parts(x) if self.special and self.special.search(x) else self.split(x) for x in pieces]
+        new = [w for w in set().union(*parts).difference(self.words) if isinstance(w, str)]
+        self.words.update(zip(new, self.encode(new)))
+        self.words.update(self.specials)
+        ids = self.words.__getitem__
+        return [b"".join(map(ids, x)) for x in parts]
+
+    def _parts(self, piece: str) -> list:
+        """Words, and special tokens as one-element tuples."""
+        return [w for k, x in enumerate(self.special.split(piece)) for w in ([(x,)] if k % 2 else self.split(x))]
+
+
+def merged(codec: Codec) -> Callable[[list[str]], list[bytes]]:
+    return lambda words: [x.astype("<u4").tobytes() for x in merge_words([w.encode("utf-8", "replace") for w in words], codec)]
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], column: str, codec: Codec) -> Iterator[pa.RecordBatch]:
@@ -147,7 +163,7 @@ def encode_texts(df: DataFrame, codec: Codec, text_col: str = "text", decode: bo
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = encode_batches(batches, text_col, PieceIds(lambda pieces: encode_pieces(pieces, codec)))
+        encoded = encode_batches(batches, text_col, PieceIds(PieceEncoder(codec.specials, merged(codec))))
         return _decoded(encoded, "token_ids", codec) if decode else encoded
 
     fields = [StructField("token_ids", BinaryType()) if f.name == text_col else f for f in df.schema.fields]

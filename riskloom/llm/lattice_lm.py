@@ -7,8 +7,8 @@ vocabulary costs its byte pieces. One more arc spans a whole training word: it w
 discounted share of the training tokens, and the pieces share what the discount leaves over. Words are
 independent, and each document ends with one end token, so its probability is the product of all.
 
-Each distinct word of the corpus is scored once. Documents look up the ``head`` most frequent words
-in memory and get the rest by a join. Case: A-Z count as a-z. Null texts count as empty: the end token
+Each distinct word of the corpus is scored once. Documents look up the most frequent words (at most
+``head``) in memory and get the rest by a join. Case: A-Z count as a-z. Null texts count as empty: the end token
 alone. Words unseen in training have a likelihood too. Repeated rows are scored alike.
 """
 
@@ -129,7 +129,7 @@ class LatticeModel:
     tokens: int                         # training tokens
 
 
-def fit(df: DataFrame, vocabulary_file: str, trained: Column, text_col: str = "text", head: int = 100_000,
+def fit(df: DataFrame, vocabulary_file: str, trained: Column, text_col: str = "text", head: int = 500_000,
         discount: float = 0.7) -> LatticeModel:
     """Learn from the rows where ``trained`` holds; words of all rows are scored."""
     with open(vocabulary_file, "rb") as f:
@@ -151,7 +151,9 @@ def fit(df: DataFrame, vocabulary_file: str, trained: Column, text_col: str = "t
                          np.where(n > 0, np.logaddexp(whole, pieces), pieces) / _LOG10)
 
     words = materialize(counts.mapInArrow(score, schema), "word_scores")
-    top = words.orderBy(F.desc("seen"), "word").limit(head).select("word", "known", "base", "score").collect()
+    # No more than ``head`` words can each hold one part in ``head`` of all tokens.
+    every = words.agg(F.sum("seen")).first()[0] or 0
+    top = words.where(F.col("seen") * head >= every).select("word", "known", "base", "score").collect()
     return LatticeModel(words.select("key", "known", "base", "score"), {bytes(r.word): tuple(r)[1:] for r in top}, tokens)
 
 

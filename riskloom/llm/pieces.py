@@ -8,9 +8,9 @@ space next to a blank are encoded as one piece.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 
 from riskloom.llm.text import blocks
@@ -53,4 +53,4 @@ def encode_batches(batches: Iterator[pa.RecordBatch], column: str, pieces: Piece
 
 
 def packed(ids: list[int]) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+    return array("I", ids).tobytes()

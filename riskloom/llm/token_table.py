@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from riskloom.llm.bpe import PieceEncoder, byte_letters
 from riskloom.llm.pieces import PieceIds, encode_batches, packed
 
 BLOCK = 1 << 16
@@ -53,9 +54,10 @@ def write_tokens(df: DataFrame, path: str, tokenizer_file: str, key_col: str = "
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        encode = lambda pieces: [packed(x.ids) for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        letters = {b: letter for letter, b in byte_letters().items()}
+        specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        spell = lambda word: word.encode("utf-8", "replace").decode("latin-1").translate(letters)
+        encode = PieceEncoder(specials, lambda words: [packed([t.id for t in tokenizer.model.tokenize(spell(w))]) for w in words])
         shard = chunk = first = size = 0
         keys, ids = [], []
 
