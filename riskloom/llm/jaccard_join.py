@@ -103,6 +103,8 @@ def likely_links(sizes: np.ndarray, signs: list[bytes], percent: int) -> tuple[n
 
 def exact_links(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the sets ``a`` and the sets ``b`` (positions), by counting the shingles that they share."""
+    if not len(a) or not len(b):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     lengths = np.array([len(s) for s in sets])
     every, at = np.unique(np.concatenate(sets), return_inverse=True)
     held = np.split(at, np.cumsum(lengths)[:-1])

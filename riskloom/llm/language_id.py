@@ -45,9 +45,11 @@ def ngrams(words: list[bytes], longest: int = 4) -> tuple[np.ndarray, np.ndarray
 
 def codewords(n: int, seed: int = 5) -> np.ndarray:
     """A row of +1 and -1 per class: every way to split up to six classes, else random rows far apart."""
+    if n < 2:
+        return np.zeros((n, 0), np.float32)
     if n <= 6:
-        bits = [[1 if c == 0 or not (k >> (c - 1)) & 1 else -1 for k in range(1, 1 << max(n - 1, 0))] for c in range(n)]
-        return np.array(bits, np.float32).reshape(n, -1)
+        bits = [[1 if c == 0 or not (k >> (c - 1)) & 1 else -1 for k in range(1, 1 << (n - 1))] for c in range(n)]
+        return np.array(bits, np.float32)
     rng, length, best, apart = np.random.default_rng(seed), math.ceil(10 * math.log2(n)), None, -1.0
     for _ in range(50):
         code = np.where(rng.permuted(np.tile(np.arange(n) % 2, (length, 1)), axis=1).T > 0, 1, -1).astype(np.float32)
