@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,3 +74,12 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     ``df``'s rows when it is empty.
     """
     return df.join(F.broadcast(one_row), how="left")
+
+
+def join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Inner join on ``groups`` in which null equals null; without groups, ``right`` is one row for all."""
+    if not groups:
+        return left.join(F.broadcast(right))
+    renamed = right.withColumnsRenamed({g: f"_g_{g}" for g in groups})
+    same = [F.col(f"`{g}`").eqNullSafe(F.col(f"`_g_{g}`")) for g in groups]
+    return left.join(renamed, same).drop(*[f"_g_{g}" for g in groups])

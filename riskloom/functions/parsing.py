@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 # Time layouts accepted in transaction logs:
 #   yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, yyyy/MM/dd HH:mm:ss
-TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}[ T]|\d{4}/\d{2}/\d{2} )\d{2}:\d{2}:\d{2}$"
+TIME_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}[ T]|\d{4}/\d{2}/\d{2} )\d{2}:\d{2}:\d{2}\z"
 
 # Date layouts accepted in application and customer tables:
 #   yyyy-MM-dd, yyyy/MM/dd, yyyy-MM-dd HH:mm:ss
-DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})$"
+DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\z"
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # Direction codes, compared after upper-casing without trimming.
 DEBIT_CODES = ("D", "DEBIT", "借", "1")

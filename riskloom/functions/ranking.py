@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.exprs import join_groups
 from riskloom.functions.stats import with_rank_in
 from riskloom.session import materialize
 
@@ -65,7 +66,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
     df = materialize(df, "running_totals")      # read by three consumers below; computed once
     cut = [i / buckets for i in range(1, buckets)]
     edges = df.groupBy(*groups).agg(F.percentile_approx(order_col, cut, 10 * buckets).alias("_edges"))
-    hb = df.join(F.broadcast(edges), groups) if groups else df.join(F.broadcast(edges))
+    hb = join_groups(df, edges, groups)
     hb = with_rank_in(hb, "_edges", order_col, "_b", len(cut))
     if descending:
         hb = hb.withColumn("_b", -F.col("_b"))
@@ -75,6 +76,6 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str], des
                                              for c in value_cols])
     ordering = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = Window.partitionBy(*groups, "_b").orderBy(ordering).rowsBetween(Window.unboundedPreceding, 0)
-    out = hb.join(F.broadcast(offsets), [*groups, "_b"])      # one row per (group, bucket)
+    out = join_groups(hb, offsets, [*groups, "_b"])
     return out.select(*df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"{c}{suffix}")
                                      for c in value_cols])

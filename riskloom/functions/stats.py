@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import col as qcol
+from riskloom.functions.exprs import join_groups
 from riskloom.session import materialize as materialize_table
 
 
@@ -69,16 +70,12 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group
     cut = [i / buckets for i in range(1, buckets)]
     edges = hist.groupBy(*groups).agg(F.percentile_approx("_v", cut, 10 * buckets).alias("_edges"),
                                       F.sum("_c").alias("_n"))
-    if groups:
-        hb = hist.join(F.broadcast(edges), groups)
-    else:
-        hb = hist.join(F.broadcast(edges))
+    hb = join_groups(hist, edges, groups)
     hb = with_rank_in(hb, "_edges", "_v", "_b", len(cut))
     totals = hb.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bt"))
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*groups, "_b", F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    # One row per (group, bucket): bounded by the number of groups times ``buckets``.
-    hb = hb.join(F.broadcast(offsets), [*groups, "_b"])
+    hb = join_groups(hb, offsets, [*groups, "_b"])
     upto = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     hb = hb.withColumn("_cum", F.col("_off") + F.sum("_c").over(upto))
     aggs = [F.first("_n").alias("n")]

@@ -64,9 +64,10 @@ def with_woe(bins: DataFrame) -> DataFrame:
     j = bins.join(F.broadcast(totals), "feature")
     good = F.when(F.col("good") == 0, F.lit(ZERO_COUNT)).otherwise(F.col("good"))
     bad = F.when(F.col("bad") == 0, F.lit(ZERO_COUNT)).otherwise(F.col("bad"))
-    woe = F.log((good / F.col("_G")) / (bad / F.col("_B")))
+    # With one class only there is nothing to compare: woe and iv are null.
+    woe = F.log(F.try_divide(F.try_divide(good, F.col("_G")), F.try_divide(bad, F.col("_B"))))
     j = j.withColumn("woe", woe).withColumn(
-        "iv_part", (F.col("good") / F.col("_G") - F.col("bad") / F.col("_B")) * F.col("woe"))
+        "iv_part", (F.try_divide("good", "_G") - F.try_divide("bad", "_B")) * F.col("woe"))
     iv = j.groupBy("feature").agg(F.sum("iv_part").alias("iv"))
     out = j.join(iv, "feature")
     return out.select("feature", "bin", "lower", "upper", F.col("n").cast("bigint"), F.col("bad").cast("bigint"),

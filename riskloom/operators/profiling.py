@@ -178,7 +178,7 @@ def feature_profile(features: DataFrame, exclude: Sequence[str] = ("account_id",
                       (F.col("missing_rate") > missing_flag).alias("high_missing"))
 
 
-def approx_column_profile(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_column_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact row and missing counts with HLL distinct estimates per column, in one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):

@@ -50,6 +50,20 @@ def _order_summary(batches):
                             "_first": [first], "_last": [last]})
 
 
+def txn_time_counts(txns: DataFrame, time: str = "txn_time") -> DataFrame:
+    """Unparseable and null counts, first and last time and span in whole days, in one aggregation."""
+    raw = col(time)
+    stats = txns.select(raw.alias("_raw"), parse_time_text(raw).alias("_ts")).agg(
+        count_where(F.col("_raw").isNotNull() & F.col("_ts").isNull()).alias("unparseable_count"),
+        count_where(F.col("_raw").isNull()).alias("null_count"),
+        F.min("_ts").alias("min_time"),
+        F.max("_ts").alias("max_time"),
+    )
+    return stats.withColumn(
+        "span_days", F.floor(micros_between(F.col("min_time"), F.col("max_time")) / DAY_MICROS
+                             ).cast("bigint"))
+
+
 def txn_time_quality(txns: DataFrame, time: str = "txn_time", order: tuple[str, ...] = ("ingest_ts", "txn_id")
                      ) -> DataFrame:
     """Unparseable and null counts, first and last time, span in whole days, arrival-order check.
@@ -59,17 +73,7 @@ def txn_time_quality(txns: DataFrame, time: str = "txn_time", order: tuple[str,
     partitions; one pass per partition counts decreases and reports its first
     and last time, and the partition edges are checked on that small table.
     """
-    raw = col(time)
-    ts = parse_time_text(raw)
-    stats = txns.select(raw.alias("_raw"), ts.alias("_ts")).agg(
-        count_where(F.col("_raw").isNotNull() & F.col("_ts").isNull()).alias("unparseable_count"),
-        count_where(F.col("_raw").isNull()).alias("null_count"),
-        F.min("_ts").alias("min_time"),
-        F.max("_ts").alias("max_time"),
-    )
-    stats = stats.withColumn(
-        "span_days", F.floor(micros_between(F.col("min_time"), F.col("max_time")) / DAY_MICROS
-                             ).cast("bigint"))
+    ts, stats = parse_time_text(col(time)), txn_time_counts(txns, time)
     keys = [F.col(f"_o{i}") for i in range(len(order))]
     valid = txns.select(*[col(c).alias(f"_o{i}") for i, c in enumerate(order)], ts.alias("_ts"))
     valid = valid.where(F.col("_ts").isNotNull())
@@ -203,7 +207,7 @@ def late_arrival_audit(txns: DataFrame, time: str = "txn_time", arrival: str = "
 
 
 def daily_active_accounts_approx(txns: DataFrame, time: str = "txn_time", account: str = "account_id",
-                                 lg_config_k: int = 12) -> DataFrame:
+                                 lg_config_k: int = 14) -> DataFrame:
     """Rows and an HLL estimate of distinct accounts per transaction day.
 
     Each day keeps a mergeable HLL sketch, so weekly or monthly figures come
@@ -214,7 +218,7 @@ def daily_active_accounts_approx(txns: DataFrame, time: str = "txn_time", accoun
 
 
 def daily_account_sketches(txns: DataFrame, time: str = "txn_time", account: str = "account_id",
-                           lg_config_k: int = 12) -> DataFrame:
+                           lg_config_k: int = 14) -> DataFrame:
     """Per transaction day: rows and an HLL sketch of the account ids."""
     ts = parse_time_text(col(time))
     rows = txns.select(F.to_date(ts).alias("txn_date"), col(account).alias("_acct")).where(
@@ -223,11 +227,6 @@ def daily_account_sketches(txns: DataFrame, time: str = "txn_time", account: str
                                         F.hll_sketch_agg("_acct", lg_config_k).alias("sketch"))
 
 
-def merged_active_accounts(sketches: DataFrame) -> DataFrame:
-    """Distinct accounts over all days, from the union of the daily sketches."""
-    return sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("active_accounts"))
-
-
 def approx_amount_quantiles(txns: DataFrame, amount: str = "txn_amount", group: str = "channel",
                             accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and IQR bounds of absolute amounts per group (nulls form a group).

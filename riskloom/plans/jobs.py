@@ -47,7 +47,9 @@ def _write_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str)
 def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[str], out: str) -> DataFrame:
     """Screen, split by time, fit boosted trees, score and evaluate; returns the test scores."""
     screen = _write(screen_table(table), f"{out}/screening")
-    excluded = sorted({ID_COLUMN, LABEL, *flagged_columns(screen), *raw_flags})
+    flagged = {ID_COLUMN, LABEL, *flagged_columns(screen), *raw_flags}
+    # What cleaning derives from a flagged column tells as much as the column.
+    excluded = sorted(flagged | {f"{c}_missing" for c in flagged})
     rows = _write(md.time_split(labelled_rows(table), OBSERVATION_TIME, ID_COLUMN), f"{out}/split_rows")
     features = md.model_features(rows, excluded)
     trained = md.fit(md.gbt_pipeline(features), rows.where(F.col("split") == "train"), features, LABEL)

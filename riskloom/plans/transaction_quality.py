@@ -40,7 +40,7 @@ def txn_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def txn_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time, account and amount checks combined into a score, review flag and issues."""
     log = _log(spark, data_dir)
-    return tq.txn_quality_score(tq.txn_time_quality(log), tq.txn_account_activity(log), tq.txn_amount_stats(log))
+    return tq.txn_quality_score(tq.txn_time_counts(log), tq.txn_account_activity(log), tq.txn_amount_stats(log))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,12 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their intermediate and output tables below it so that every
     executor sees them and lineage can be cut safely. When the session names
-    no such folder (a local run), one is made and registered once.
+    no such folder, a local run gets one made and registered once; a cluster run
+    fails, since its executors would not see each other's files.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="riskloom-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
         spark.sparkContext.setCheckpointDir(path)

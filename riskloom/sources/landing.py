@@ -48,7 +48,8 @@ def land_transactions(txns: DataFrame, out_dir: str, schema: T.StructType | None
     # Rebalance on the partition column: AQE sizes the write tasks, splitting a hot date and merging small ones.
     good.hint("rebalance", "txn_date").write.partitionBy("txn_date").parquet(f"{run}/curated")
     checked.where(F.col("reject_reason").isNotNull()).write.parquet(f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/curated"), spark.read.parquet(f"{run}/quarantine")
+    # A delivery may have no good row, and then no file to infer a schema from.
+    return spark.read.schema(good.schema).parquet(f"{run}/curated"), spark.read.schema(checked.schema).parquet(f"{run}/quarantine")
 
 
 def latest_landing(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:

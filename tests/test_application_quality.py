@@ -98,28 +98,26 @@ def test_clip_keeps_nulls(spark):
 
 
 def test_apply_cleaning_logs_every_step(spark):
-    # Made-up table: copies of two rows, a sparse column, a constant column and missing values.
-    rows = [(i, None if i % 20 == 0 else 30.0 + i % 10, None if i % 20 == 1 else 1000.0 * (i % 9),
-             None if i % 10 < 6 else 1.0, 7, i % 2) for i in range(100)]
-    rows += [rows[0], rows[1]]
-    df = spark.createDataFrame(rows, "customer_id bigint, age double, income double, col_high_miss double, "
-                                     "constant_col bigint, bad_flag bigint")
+    # Made-up card requests: one row three times, a nearly empty note, one branch for all, gaps in two numbers.
+    rows = [(f"M{i}", i % 5 if i % 7 else None, 3.5 * i if i % 9 else None, "called" if i == 4 else None, "north", i % 3 == 0)
+            for i in range(63)]
+    df = spark.createDataFrame(rows + [rows[8]] * 2, "member string, children bigint, savings double, branch_note string, "
+                                                     "branch string, turned_bad boolean")
     plan = [
-        {"priority": 1, "action": "dedupe_rows", "column_name": None},
-        {"priority": 3, "action": "drop_sparse_columns", "column_name": "col_high_miss"},
-        {"priority": 4, "action": "missing_indicators", "column_name": "income"},
-        {"priority": 5, "action": "impute_numeric", "column_name": "age", "fill": "median"},
-        {"priority": 5, "action": "impute_numeric", "column_name": "missing_col", "fill": "median"},
-        {"priority": 6, "action": "no_such_action", "column_name": None},
-        {"priority": 8, "action": "drop_constant_columns", "column_name": None},
+        {"priority": 2, "action": "dedupe_rows", "column_name": None},
+        {"priority": 3, "action": "missing_indicators", "column_name": "children"},
+        {"priority": 4, "action": "impute_numeric", "column_name": "savings", "fill": "median"},
+        {"priority": 5, "action": "polish", "column_name": None},
+        {"priority": 6, "action": "impute_numeric", "column_name": "height", "fill": "median"},
+        {"priority": 7, "action": "drop_sparse_columns", "column_name": "branch_note"},
+        {"priority": 9, "action": "drop_constant_columns", "column_name": None},
     ]
-    result = cl.apply_cleaning(df, plan, protected=("bad_flag", "customer_id"))
+    result = cl.apply_cleaning(df, plan, protected=("turned_bad", "member"))
     log = result.log.orderBy("step_no").collect()
-    assert [r.status for r in log] == ["done", "done", "done", "done", "skipped", "failed", "done"]
-    assert (log[0].rows_before, log[0].rows_after) == (102, 100)
-    assert result.table.count() == 100
-    assert sorted(result.table.columns) == sorted(["customer_id", "age", "income", "income_missing", "bad_flag"])
-    assert result.table.where("age IS NULL").count() == 0
+    assert [r.status for r in log] == ["done", "done", "done", "failed", "skipped", "done", "done"]
+    assert (log[0].rows_before, log[0].rows_after) == (65, 63)
+    assert set(result.table.columns) == {"member", "children", "children_missing", "savings", "turned_bad"}
+    assert result.table.where("savings is null").count() == 0 and result.table.where("children is null").count() == 9
 
 
 def test_feature_profile_matches_sql(spark, sf001, oracle):

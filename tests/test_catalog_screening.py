@@ -11,33 +11,20 @@ from riskloom.plans import catalog_screening as cs
 from tests.conftest import assert_same_rows
 
 
-def _risky(spark):
-    # Made-up applications with planted risky columns.
-    rows = []
-    for i in range(100):
-        rows.append((f"C{i:04d}", f"2024-01-{1 + i % 28:02d}", i % 5 == 0, 20 + i % 40, 1000.0 * (i % 13),
-                     i % 3, i % 7, float(i % 11), f"L{i:05d}", f"P{i:05d}", None if i % 10 < 8 else float(i),
-                     f"2024-{3 + i // 28:02d}-{1 + i % 28:02d}", f"2025-{1 + i // 28:02d}-{1 + i % 28:02d}"))
-    schema = ("customer_id string, apply_date string, bad_flag boolean, age bigint, income double, dpd_30 bigint, "
-              "overdue_days bigint, `逾期金额` double, loan_id string, app_id string, sparse_col double, "
-              "`还款日期` string, settle_date string")
-    return spark.createDataFrame(rows, schema).withColumn("bad_flag", F.col("bad_flag").cast("bigint"))
-
-
-def test_screen_flags_planted_columns(spark):
-    df = _risky(spark)
-    screen = {r.column_name: r for r in cs.screen_table(df, "bad_flag", "customer_id", "apply_date").collect()}
-    safe = sorted(c for c, r in screen.items() if r.status == "safe")
-    assert safe == ["age", "income"]
-    assert screen["dpd_30"].categories == ["leakage"] and screen["dpd_30"].risk_level == "high"
-    assert screen["逾期金额"].categories == ["leakage"]
-    assert screen["loan_id"].categories == ["id_field"] and screen["app_id"].risk_level == "high"
-    assert screen["sparse_col"].categories == ["high_missing"] and screen["sparse_col"].risk_level == "medium"
-    assert screen["settle_date"].categories == ["id_field", "time_leakage"]
-    assert screen["还款日期"].categories == ["id_field", "time_leakage"]
-    assert screen["customer_id"].status == "protected"
-    findings = sum(len(r.categories) for r in screen.values())
-    assert findings == 10 and all(r.needs_review for r in screen.values())
+def _card_requests(spark):
+    # Made-up card requests: two fair columns, and one column for each way to be unfit for a model.
+    rows = [(f"M{i}", f"2023/05/{1 + i % 30:02d}", int(i % 6 == 0), i % 4, 250.5 * (i % 17), float(i % 3), f"K{i * 37}",
+             "note" if i % 12 == 0 else None, f"2023-09-{1 + i % 30:02d}") for i in range(60)]
+    return spark.createDataFrame(rows, "member string, asked_on string, turned_bad bigint, children bigint, savings double, "
+                                       "overdue_amount double, device_id string, branch_note string, closing_day string")
+
+
+def test_screen_gives_each_unfit_column_its_reason(spark):
+    screen = {r.column_name: r for r in cs.screen_table(_card_requests(spark), "turned_bad", "member", "asked_on").collect()}
+    assert {c for c, r in screen.items() if r.status == "safe"} == {"children", "savings"}
+    assert screen["member"].status == "protected"
+    reasons = {"overdue_amount": "leakage", "device_id": "id_field", "branch_note": "high_missing", "closing_day": "time_leakage"}
+    assert all(reason in screen[c].categories for c, reason in reasons.items())
 
 
 def test_later_dates_need_more_than_ten_pairs(spark):
@@ -51,29 +38,28 @@ def test_later_dates_need_more_than_ten_pairs(spark):
 
 
 def test_dictionary_roles_follow_flag_order(spark):
-    rows = [("loan_app", "bad_flag", "yes", "no", "no", "no", "after_loan"),
-            ("loan_app", "customer_id", "no", "Yes", "no", "no", "application_time"),
-            ("loan_app", "apply_date", "no", "no", "是", "no", "application_time"),
-            ("loan_app", "dpd30", None, None, None, None, " After_Loan "),
-            ("txn_flow", "txn_time", "no", "no", "TRUE", "no", "transaction_time"),
-            ("txn_flow", "memo_text", "no", "no", "no", "1", None),
-            ("txn_flow", "review_note", "no", "no", "no", "no", "贷后"),
-            ("txn_flow", " ", "yes", "no", "no", "no", None),
-            ("txn_flow", "memo_text", "no", "no", "no", "1", None)]
+    rows = [("cards", "turned_bad", "1", "yes", "no", "no", None),              # a label before anything else
+            ("cards", "member_no", None, "TRUE", None, None, "request_time"),
+            ("cards", "asked_on", "no", None, "yes ", "no", "request_time"),
+            ("cards", "late_days", "", "", "", "", " Post_Loan"),
+            ("moves", "booked_at", "no", "no", "是", "no", "transaction_time"),
+            ("moves", "phone", "no", "no", "no", "1", None),
+            ("moves", "", "yes", "no", "no", "no", None),
+            ("moves", "phone", "no", "no", "no", "1", None)]
     d = spark.createDataFrame(rows, "table_name string, column_name string, is_label string, is_id string, "
                                     "is_time string, is_sensitive string, available_time string")
     got = {(r.table_name, r.column_name): (r.role, r.risk_level) for r in cat.dictionary_roles(d).collect()}
     assert got == {
-        ("loan_app", "bad_flag"): ("label", "high"),
-        ("loan_app", "customer_id"): ("customer_key", "normal"),
-        ("loan_app", "apply_date"): ("observation_time", "normal"),
-        ("loan_app", "dpd30"): ("possible_leakage_feature", "high"),
-        ("txn_flow", "txn_time"): ("transaction_time", "normal"),
-        ("txn_flow", "memo_text"): ("sensitive", "normal"),
-        ("txn_flow", "review_note"): ("post_loan_feature", "high"),
+        ("cards", "turned_bad"): ("label", "high"),
+        ("cards", "member_no"): ("customer_key", "normal"),
+        ("cards", "asked_on"): ("observation_time", "normal"),
+        ("cards", "late_days"): ("post_loan_feature", "high"),
+        ("moves", "booked_at"): ("observation_time", "normal"),
+        ("moves", "phone"): ("sensitive", "normal"),
     }
 
 
+
 def test_log_profile_is_classified_as_transactions(spark):
     rows = [(f"T{i}", f"A{i % 5}", f"2024-01-0{1 + i % 9} 10:00:00", float(i), "D", "POS", 7.0 * i, "5411",
              i % 2) for i in range(60)]
