@@ -84,6 +84,10 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def likely_links(sizes: np.ndarray, signs: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that sizes and parities allow. No pair that reaches the limit is missing."""
+    if len(sizes) == 2 and len(signs[0]) == len(signs[1]):            # by far the most frequent case
+        apart, both = (int.from_bytes(signs[0]) ^ int.from_bytes(signs[1])).bit_count(), int(sizes.sum())
+        near = (both - apart) * 100 >= percent * (both + apart) and 100 * sizes.min() >= percent * sizes.max()
+        return np.arange(near), np.arange(near) + 1
     order = np.argsort(sizes, kind="stable")
     bits = [np.unpackbits(np.frombuffer(signs[i], np.uint8)) for i in order]
     widths, ordered, left, right = np.array([len(b) for b in bits]), sizes[order], [], []
@@ -209,13 +213,20 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # A region too large for one task is a group of related documents as a whole.
     whole = inside.where(F.col("members") > group_rows).select(F.col("id").alias("a"), F.col("low").alias("b"))
 
-    def relate(region: pd.DataFrame) -> pd.DataFrame:
-        ids = region["id"].to_numpy()
-        root = _roots(len(ids), *likely_links(region["n"].to_numpy(), list(region["signs"]), percent))
-        return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
-
+    def relate(some: pd.DataFrame) -> pd.DataFrame:
+        """Likely links of several regions; one call each would cost more than the work."""
+        some = some.sort_values("pivot", kind="stable")
+        ids, sizes, signs, low = some["id"].to_numpy(), some["n"].to_numpy(), list(some["signs"]), some["id"].to_numpy().copy()
+        cuts = np.flatnonzero(np.diff(some["pivot"].to_numpy())) + 1
+        for i, j in zip([0, *cuts], [*cuts, len(ids)]):
+            a, b = likely_links(sizes[i:j], signs[i:j], percent)
+            if len(a):
+                low[i:j] = ids[i:j][_roots(j - i, a, b)]
+        return pd.DataFrame({"a": ids, "b": low})[ids != low]
+
+    tasks = 16 + inside.count() // 10_000
     small = inside.where(F.col("members") <= group_rows).select("pivot", "id").join(alone.select("id", "n", "signs"), "id")
-    related = components(whole.union(small.groupBy("pivot").applyInPandas(relate, "a long, b long")))
+    related = components(whole.union(small.groupBy(F.pmod(F.xxhash64("pivot"), F.lit(tasks))).applyInPandas(relate, "a long, b long")))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = word_hashes()
