@@ -128,7 +128,11 @@ def label_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, marks: np.
         return pair // SIZE, pair % SIZE
 
     pairs = holders(toxic)
-    clean = np.bincount(holders(~toxic, np.bincount(pairs[1], minlength=SIZE) > 3)[1], minlength=SIZE)
+    often, clean = np.bincount(pairs[1], minlength=SIZE) > 3, np.zeros(SIZE, np.int64)
+    for part in np.array_split(np.flatnonzero(~toxic), 1 + len(toxic) // 500):        # keeps the work arrays small
+        chosen = np.zeros(len(toxic), bool)
+        chosen[part] = True
+        clean += np.bincount(holders(chosen, often)[1], minlength=SIZE)
     limit = -np.log(chance / max(1, len(np.unique(pairs[1]))))
     while True:
         hits = np.bincount(pairs[1][open_[pairs[0]]], minlength=SIZE)
@@ -144,7 +148,7 @@ def label_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, marks: np.
 
 
 def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
-        toxic: int = 3000, clean: int = 12000, field_docs: int = 4000, rounds: int = 20) -> ToxicModel:
+        toxic: int = 3000, clean: int = 12000, field_docs: int = 2000, rounds: int = 20) -> ToxicModel:
     """Learn from the documents that ``labels`` marks 0 or 1; they are taken by a hash of their key."""
     turn = F.pmod(F.xxhash64(F.col(key_col), F.lit(11)), F.lit(1_000_000))
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(key_col).alias("key"), turn.alias("turn")).agg(
