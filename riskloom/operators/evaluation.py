@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import count_where, ratio_or_null, ratio_or_zero, with_scalars
 from riskloom.functions.ranking import global_row_number, running_totals
+from riskloom.session import materialize
 
 # Default approval cut-offs: i / 20 for i = 1 .. 19.
 DEFAULT_THRESHOLDS = tuple(i / 20 for i in range(1, 20))
@@ -186,3 +188,17 @@ def champion_challenger(score_log: DataFrame, apps: DataFrame) -> DataFrame:
     ks = ks_by(scored, ["model_name"])
     out = auc.join(ks, "model_name")
     return out.select("model_name", "n", "auc", "ks", (2 * F.col("auc") - 1).alias("gini"))
+
+
+def score_calibration(scored: DataFrame) -> DataFrame:
+    """Default probability per distinct score that never falls as the score rises (isotonic least squares).
+
+    The fit runs on the score histogram, weighted by the applications at each score.
+    """
+    hist = score_histogram(scored).select("score", (F.col("pos") + F.col("neg")).alias("n"),
+                                          F.col("pos").alias("positives"))
+    hist = materialize(hist.withColumn("_rate", F.col("positives") / F.col("n")), "score_histogram")
+    if hist.isEmpty():
+        return hist.withColumnRenamed("_rate", "calibrated_pd")
+    fit = IsotonicRegression(featuresCol="score", labelCol="_rate", weightCol="n", predictionCol="calibrated_pd")
+    return fit.fit(hist).transform(hist).select("score", "n", "positives", "calibrated_pd")

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import combinations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -192,3 +195,22 @@ def approx_column_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return long.select("column_name", rows.alias("row_count"), F.col("m").cast("double").alias("missing_count"),
                        F.col("d").cast("double").alias("distinct_estimate"),
                        (F.col("d") / rows).alias("unique_rate_estimate"))
+
+
+def feature_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns without nulls, null where a column never varies.
+
+    Columns are standardised first, so that neither their scale nor a large mean costs digits. The matrix
+    has one row per feature, whatever the size of ``table``; ``table`` is read twice.
+    """
+    names = sorted(features)
+    stats = table.agg(*[f(col(c).cast("double")).alias(f"{k}{i}") for i, c in enumerate(names) for k, f in (
+        ("mean", F.avg), ("std", F.stddev_pop), ("low", F.min), ("high", F.max))]).first()
+    varying = [i for i in range(len(names)) if stats[f"low{i}"] != stats[f"high{i}"] and stats[f"std{i}"]]
+    place, matrix = {names[i]: k for k, i in enumerate(varying)}, None
+    if varying:
+        scaled = F.array(*[(col(names[i]).cast("double") - stats[f"mean{i}"]) / stats[f"std{i}"] for i in varying])
+        matrix = Correlation.corr(table.select(array_to_vector(scaled).alias("v")), "v").first()[0].toArray()
+    rows = [(a, b, float(matrix[place[a], place[b]]) if a in place and b in place else None)
+            for a, b in combinations(names, 2)]
+    return table.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, correlation double")

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from riskloom.functions.exprs import col, count_where, ratio_or_null, with_scalars
 from riskloom.functions.parsing import parse_date_text
 from riskloom.operators.cleaning import missing_rates
+from riskloom.operators.profiling import long_values
 
 # Name fragments that suggest a column records the loan outcome, in priority order.
 LEAKAGE_KEYWORDS = ("bad", "overdue", "default", "dpd", "逾期", "违约", "催收", "还款结果", "结清", "核销", "风险结果",
@@ -61,17 +62,15 @@ def label_leak_screen(df: DataFrame, label: str = "bad_flag", keywords: Sequence
 
 def id_column_screen(df: DataFrame, protected: Sequence[str], unique_threshold: float = 0.9) -> DataFrame:
     """ID-like names (high) or text columns with near-unique values (medium), with their unique rate."""
-    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    candidates = [c for c in df.columns if c not in protected]
-    if not candidates:
-        return df.sparkSession.createDataFrame([], "column_name string, reason string, risk_level string, "
-                                                   "unique_rate double")
-    one = df.agg(F.count(F.lit(1)).alias("_rows"),
-                 *[F.count_distinct(col(c)).alias(f"_d{i}") for i, c in enumerate(candidates)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").alias("_d"),
-                               F.lit(c in texts).alias("_text")) for i, c in enumerate(candidates)])
-    rates = one.select("_rows", F.inline(pairs)).select(
-        "column_name", "_text", ratio_or_null(F.col("_d"), F.col("_rows")).alias("unique_rate"))
+    names = column_names(df).where(~F.col("column_name").isin(*protected))
+    text = F.col("data_type") == "string"
+    asked = names.where(is_id_name(F.lower("column_name")) | text).select("column_name", text.alias("_text"))
+    columns = [r.column_name for r in asked.collect()]
+    values = long_values("t", df, columns) if columns else df.sparkSession.createDataFrame(
+        [], "column_name string, value string")
+    counts = values.groupBy("column_name").agg(
+        ratio_or_null(F.count_distinct("value"), F.count(F.lit(1))).alias("unique_rate"))
+    rates = asked.join(counts, "column_name", "left")
     name = F.lower("column_name")
     flagged = rates.select(
         "column_name", "unique_rate",

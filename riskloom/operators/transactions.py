@@ -345,6 +345,29 @@ def cutoff_audit(daily: DataFrame, obs: DataFrame) -> DataFrame:
     return total.withColumn("is_valid", F.col("pairs_after_cutoff") == 0)
 
 
+def cutoff_violations(daily: DataFrame, obs: DataFrame) -> DataFrame:
+    """Every (account-day, observation) pair of one account with the day on or after the observation date."""
+    later = F.col("transaction_date") >= F.col("observation_date")
+    return (daily.select("account_id", "transaction_date").join(obs, "account_id").where(later)
+            .select("account_id", "transaction_date", "observation_date"))
+
+
+def late_data_leak_audit(norm: DataFrame, obs: DataFrame, window: int = 180) -> DataFrame:
+    """Per dated observation of an account: look-back rows and amounts, and those that arrived too late to be used.
+
+    A row is unseen when it arrived on or after the observation date. ``norm`` must carry ``ingest_ts``;
+    rows without an arrival time count as seen. The log is summed by day and arrival day before the join.
+    """
+    days = _day_rows(norm).groupBy("account_id", "transaction_date", F.to_date("ingest_ts").alias("_arrived")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount_abs").alias("_amount"))
+    unseen = F.col("_arrived") >= F.col("observation_date")
+    features = _window_pairs(days, obs, window).groupBy("account_id", "observation_date").agg(
+        F.sum("_n").alias("txn_rows"), F.sum(F.when(unseen, F.col("_n"))).alias("unseen_rows"),
+        F.sum("_amount").alias("txn_amount"), F.sum(F.when(unseen, F.col("_amount"))).alias("unseen_amount"))
+    dated = obs.where(F.col("account_id").isNotNull() & F.col("observation_date").isNotNull())
+    return _finish(dated, features, ["txn_rows", "unseen_rows", "txn_amount", "unseen_amount"])
+
+
 def attach_features(main: DataFrame, features: DataFrame, account: str = "account_id",
                     time: str = "apply_date") -> DataFrame:
     """Left-join per-observation features to a main table on (account, observation date).

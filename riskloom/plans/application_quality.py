@@ -3,6 +3,7 @@ centred on the application table ``loan_applications``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,12 +94,13 @@ def quality_report(df: DataFrame, label: str = LABEL, id_col: str = ID_COLUMN,
                    key_roles: dict[str, str] = KEY_ROLES) -> QualityReport:
     """The six analyses of a modelling table with the given label, ID and keys."""
     return QualityReport(
-        duplicates=qa.duplicate_stats(df, [k for k in DUPLICATE_KEYS if k in df.columns]),
+        duplicates=qa.duplicate_stats(df, [k for k in dict.fromkeys((*DUPLICATE_KEYS, id_col)) if k in df.columns]),
         missing=qa.missing_stats(df),
         outliers=qa.outliers_iqr(df, protected=(label, id_col)),
         mismatches=qa.type_mismatches(df),
         label=qa.label_quality(df, label),
-        keys=qa.key_quality(df, {k: r for k, r in key_roles.items() if k in df.columns}),
+        keys=qa.key_quality(df, {k: r for k, r in ({id_col: KEY_ROLES[ID_COLUMN]} | key_roles).items()
+                                 if k in df.columns}),
     )
 
 
@@ -238,11 +240,12 @@ def convert_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(ID_COLUMN, *CONVERSIONS)
 
 
-def recommended_plan(df: DataFrame, report: QualityReport | None = None) -> DataFrame:
+def recommended_plan(df: DataFrame, report: QualityReport | None = None,
+                     protected: Sequence[str] = CLEANING_PROTECTED, id_col: str = ID_COLUMN) -> DataFrame:
     """The cleaning plan for a modelling table from its quality findings."""
     report = report or quality_report(df).cached()
     return cl.cleaning_plan(df, report.duplicates, report.missing, report.outliers, report.mismatches,
-                            CLEANING_PROTECTED, id_col=ID_COLUMN)
+                            protected, id_col=id_col)
 
 
 def cleaning_plan(spark: SparkSession, data_dir: str) -> DataFrame:

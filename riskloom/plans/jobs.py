@@ -14,6 +14,7 @@ fresh run folder in the shared folder; the functions return the final table.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from riskloom.operators import txn_quality as tq
 from riskloom.operators.catalog import inferred_roles, txn_column_resolution
 from riskloom.operators.cleaning import apply_cleaning
 from riskloom.operators.screening import flagged_columns
-from riskloom.plans.application_quality import quality_report, recommended_plan, run_cleaning
+from riskloom.plans.application_quality import QualityReport, quality_report, recommended_plan, run_cleaning
 from riskloom.plans.catalog_screening import screen_table
 from riskloom.plans.model_evaluation import production_scored_set
 from riskloom.plans.modeling import ID_COLUMN, LABEL, OBSERVATION_TIME, labelled_rows
@@ -44,19 +45,33 @@ def _write_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str)
     return _write(spark.createDataFrame(rows, schema), path)
 
 
-def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[str], out: str) -> DataFrame:
+@dataclass(frozen=True)
+class ModelColumns:
+    """The columns of a modelling table that have a part of their own; ``barred`` ones never reach the model."""
+
+    label: str = LABEL
+    id: str = ID_COLUMN
+    time: str = OBSERVATION_TIME
+    barred: tuple[str, ...] = ()
+
+    def flagged(self, table: DataFrame) -> list[str]:
+        return flagged_columns(screen_table(table, self.label, self.id, self.time))
+
+
+def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[str], out: str,
+                        cols: ModelColumns = ModelColumns()) -> DataFrame:
     """Screen, split by time, fit boosted trees, score and evaluate; returns the test scores."""
-    screen = _write(screen_table(table), f"{out}/screening")
-    flagged = {ID_COLUMN, LABEL, *flagged_columns(screen), *raw_flags}
+    screen = _write(screen_table(table, cols.label, cols.id, cols.time), f"{out}/screening")
+    flagged = {cols.id, cols.label, cols.time, *cols.barred, *flagged_columns(screen), *raw_flags}
     # What cleaning derives from a flagged column tells as much as the column.
     excluded = sorted(flagged | {f"{c}_missing" for c in flagged})
-    rows = _write(md.time_split(labelled_rows(table), OBSERVATION_TIME, ID_COLUMN), f"{out}/split_rows")
+    rows = _write(md.time_split(labelled_rows(table, cols.label), cols.time, cols.id), f"{out}/split_rows")
     features = md.model_features(rows, excluded)
-    trained = md.fit(md.gbt_pipeline(features), rows.where(F.col("split") == "train"), features, LABEL)
+    trained = md.fit(md.gbt_pipeline(features), rows.where(F.col("split") == "train"), features, cols.label)
     trained.model.write().save(f"{out}/model")
-    scores = _write(trained.score(rows, [ID_COLUMN, "split", LABEL]), f"{out}/scores")
+    scores = _write(trained.score(rows, [cols.id, "split", cols.label]), f"{out}/scores")
     test = scores.where(F.col("split") == "test")
-    scored = test.select(ID_COLUMN, "score", F.col(LABEL).alias("label"))
+    scored = test.select(F.col(cols.id).alias("application_id"), "score", F.col(cols.label).alias("label"))
     _write(with_scalars(ev.roc_auc(scored), ev.ks_statistic(scored)), f"{out}/metrics")
     _write(ev.score_deciles(scored), f"{out}/deciles")
     _write(ev.approval_thresholds(scored), f"{out}/thresholds")
@@ -64,44 +79,50 @@ def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[s
                 f"{out}/feature_importance")
     spark.createDataFrame([(json.dumps({"features": features, "excluded": excluded}),)], "run string").write.text(
         f"{out}/run_info")
-    return test.select(ID_COLUMN, LABEL, "score")
+    return test.select(cols.id, cols.label, "score")
 
 
-def _clean_applications(spark: SparkSession, apps: DataFrame, out: str) -> DataFrame:
-    report = quality_report(apps).cached()
-    for name in ("duplicates", "missing", "outliers", "mismatches", "label", "keys"):
-        _write(getattr(report, name), f"{out}/quality/{name}")
+def _clean_table(table: DataFrame, out: str, cols: ModelColumns = ModelColumns()) -> DataFrame:
+    found = quality_report(table, cols.label, cols.id)
+    report = QualityReport(**{f.name: _write(getattr(found, f.name), f"{out}/quality/{f.name}") for f in fields(found)})
     _write(report.score(), f"{out}/quality/score")
-    _write(recommended_plan(apps, report), f"{out}/cleaning_plan")
-    cleaning = run_cleaning(spark, apps)
+    protected = (cols.label, cols.id, cols.time, "account_id")
+    plan = _write(recommended_plan(table, report, protected, cols.id), f"{out}/cleaning_plan")
+    cleaning = apply_cleaning(table, plan, protected, id_col=cols.id)
     _write(cleaning.log, f"{out}/cleaning_log")
     return _write(cleaning.table, f"{out}/cleaned")
 
 
+def train_on_table(table: DataFrame, cols: ModelColumns, out: str) -> DataFrame:
+    """Check, clean, screen, split, train and evaluate on any labelled table; ID, label and score of the test rows.
+
+    Everything found on the way is written under ``out``, a new folder.
+    """
+    cleaned = _clean_table(table, out, cols)
+    return _model_and_evaluate(table.sparkSession, cleaned, cols.flagged(table), out, cols)
+
+
 def labelled_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry A: check, clean, screen, split, train and evaluate; test-set default probabilities."""
-    out = new_run_dir(spark, "labelled_table_job")
     apps = read_table(spark, data_dir, APPLICATION_TABLE)
-    cleaned = _clean_applications(spark, apps, out)
-    return _model_and_evaluate(spark, cleaned, flagged_columns(screen_table(apps)), out)
+    return train_on_table(apps, ModelColumns(), new_run_dir(spark, "labelled_table_job"))
 
 
 def transaction_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry B: resolve columns, score quality, clean, and write daily account features with their profile."""
     out = new_run_dir(spark, "transaction_log_job")
     log = read_table(spark, data_dir, TRANSACTION_TABLE)
-    resolved = txn_column_resolution(inferred_roles(pr.column_profile({TRANSACTION_TABLE: log}))).first()
+    # Names decide: a column of unique values in a log is a transaction's ID, not an account.
+    names = pr.schema_rows({TRANSACTION_TABLE: log}).withColumn("unique_rate", F.lit(None).cast("double"))
+    resolved = txn_column_resolution(inferred_roles(names)).first()
     if resolved is None or not resolved.usable:
         raise ValueError("the log lacks an account, time or amount column")
     _write(spark.createDataFrame([resolved]), f"{out}/columns")
     cols = tx.TxnColumns(resolved.account_column, resolved.time_column, resolved.amount_column,
                          resolved.direction_column, "channel" if "channel" in log.columns else None)
-    time_q = tq.txn_time_quality(log, cols.time)
-    activity = tq.txn_account_activity(log, cols.account)
-    amounts = tq.txn_amount_stats(log, cols.amount)
-    _write(time_q, f"{out}/quality/time")
-    _write(activity, f"{out}/quality/accounts")
-    _write(amounts, f"{out}/quality/amounts")
+    time_q = _write(tq.txn_time_quality(log, cols.time), f"{out}/quality/time")
+    activity = _write(tq.txn_account_activity(log, cols.account), f"{out}/quality/accounts")
+    amounts = _write(tq.txn_amount_stats(log, cols.amount), f"{out}/quality/amounts")
     if cols.direction:
         _write(tq.txn_direction_stats(log, cols.direction), f"{out}/quality/directions")
     _write(tq.txn_calendar_gaps(log, cols.time), f"{out}/quality/calendar")
@@ -121,7 +142,7 @@ def table_plus_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "table_plus_log_job")
     apps = read_table(spark, data_dir, APPLICATION_TABLE)
     log = read_table(spark, data_dir, TRANSACTION_TABLE)
-    cleaned = _clean_applications(spark, apps, out)
+    cleaned = _clean_table(apps, out)
     daily = _write(tx.account_daily_features(tx.normalize_transactions(log, keep=())), f"{out}/daily_features")
     obs = tx.observations(apps)
     window = _write(tx.account_window_features(daily, obs), f"{out}/window_features")

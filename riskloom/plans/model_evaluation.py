@@ -77,6 +77,11 @@ def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps.where(F.col("bad_flag").isNotNull()).withColumn("label", F.col("bad_flag"))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated default probability of every production score, for pricing and provisioning."""
+    return ev.score_calibration(production_scored_set(spark, data_dir))
+
+
 def woe_iv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile-bin weight of evidence and information value of key features."""
     return bn.woe_iv_table(_labelled_rows(spark, data_dir), BINNED_FEATURES)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators import profiling as pr
 from riskloom.operators import transactions as tx
+from riskloom.session import materialize
 from riskloom.sources.tables import APPLICATION_TABLE, TRANSACTION_TABLE, read_table
 
 
@@ -78,6 +80,23 @@ def cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.cutoff_audit(daily, application_observations(spark, data_dir))
 
 
+def cutoff_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account-days on or after an observation of their account: the evidence behind a failed cutoff audit."""
+    return tx.cutoff_violations(account_daily_features(spark, data_dir), application_observations(spark, data_dir))
+
+
+def late_data_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per observation, the 180-day history that landed only once the application was already decided."""
+    return tx.late_data_leak_audit(_normalized(spark, data_dir), application_observations(spark, data_dir))
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of look-back features across dated observations, to find redundant ones."""
+    features = account_window_features(spark, data_dir).where("observation_date IS NOT NULL")
+    names = [c for c in features.columns if c not in ("account_id", "observation_date")]
+    return pr.feature_correlations(materialize(features, "window_features"), names)
+
+
 # Reference SQL (DuckDB) for the deterministic reports above, over views
 # named after the tables. Tests compare the Spark jobs with them.
 PARSED_TXNS_SQL = r"""
@@ -147,6 +166,25 @@ FROM d JOIN o ON d.account_id = o.account_id
 """
 
 
+CUTOFF_VIOLATIONS_SQL = f"""
+WITH d AS ({DAILY_FEATURES_SQL}), o AS ({OBSERVATIONS_SQL})
+SELECT d.account_id, d.transaction_date, o.observation_date
+FROM d JOIN o ON d.account_id = o.account_id AND d.transaction_date >= o.observation_date
+"""
+
+LATE_DATA_LEAK_AUDIT_SQL = f"""
+WITH t AS ({NORMALIZED_TXNS_SQL}), o AS ({OBSERVATIONS_SQL})
+SELECT o.account_id, o.observation_date, count(t.account_id) AS txn_rows,
+       count(*) FILTER (WHERE t.ingest_ts >= o.observation_date) AS unseen_rows,
+       coalesce(sum(t.amount_abs), 0) AS txn_amount,
+       coalesce(sum(t.amount_abs) FILTER (WHERE t.ingest_ts >= o.observation_date), 0) AS unseen_amount
+FROM o LEFT JOIN t ON t.account_id = o.account_id AND t.txn_date < o.observation_date
+                  AND t.txn_date >= o.observation_date - INTERVAL 180 DAY
+WHERE o.account_id IS NOT NULL AND o.observation_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def _window_select(w: int) -> str:
     inw = f"d.transaction_date >= o.observation_date - {w} AND d.transaction_date < o.observation_date"
     s = f"sum(d.txn_amount_sum) FILTER (WHERE {inw})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +101,7 @@ def _probe(path: str, fmt: str) -> str | None:
     except StopIteration:
         return None
     except Exception as exc:
-        return f"{type(exc).__name__}: {exc}"[:500] or "unreadable"
+        return f"{type(exc).__name__}: {exc}"
 
 
 def _probe_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,26 +120,45 @@ def _uri(path: str) -> str:
     return "file://" + os.path.abspath(path)
 
 
-def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file directly in ``folder``: format, size, readability and the reason when unreadable.
+def _files(folder: str) -> list[tuple[str, str, int]]:
+    """Path, name and size of every file directly in ``folder``.
 
-    The folder is listed like Spark's own file index does, from metadata
-    only and without subfolders (Spark's file sources skip empty files, so
-    they cannot list them). Each file is then probed on an executor by
-    reading at most five rows.
+    The folder is listed like Spark's own file index does, from metadata only and without subfolders
+    (Spark's file sources skip empty files, so they cannot list them).
     """
     from pyarrow import fs as pafs
 
-    filesystem, inner = pafs.FileSystem.from_uri(_uri(folder.rstrip("/")))
-    infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=False))
     prefix = _uri(folder.rstrip("/"))
+    filesystem, inner = pafs.FileSystem.from_uri(prefix)
+    return [(f"{prefix}/{info.base_name}", info.base_name, int(info.size))
+            for info in filesystem.get_file_info(pafs.FileSelector(inner, recursive=False))
+            if info.type == pafs.FileType.File]
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file directly in ``folder``: format, size, readability and the reason when unreadable.
+
+    Each file is probed on an executor by reading at most five rows.
+    """
     rows = []
-    for info in infos:
-        if info.type != pafs.FileType.File:
-            continue
-        ext = info.base_name.rsplit(".", 1)[-1].lower() if "." in info.base_name else ""
-        rows.append((f"{prefix}/{info.base_name}", info.base_name, int(info.size),
-                     ext if ext in KNOWN_FORMATS else "unknown"))
+    for path, name, size in _files(folder):
+        ext = name.rsplit(".", 1)[-1].lower() if "." in name else ""
+        rows.append((path, name, size, ext if ext in KNOWN_FORMATS else "unknown"))
     listed = spark.createDataFrame(rows, "path string, file_name string, size_bytes bigint, format string")
     return listed.repartition(max(1, min(len(rows), spark.sparkContext.defaultParallelism))).mapInPandas(
         _probe_batches, INVENTORY_SCHEMA)
+
+
+def header_check(spark: SparkSession, folder: str, required: Sequence[str], optional: Sequence[str]) -> DataFrame:
+    """Per delimited file of a folder: whether its header has every required column, and what is missing.
+
+    Only headers count, trimmed and in lower case; an empty file lacks every column.
+    """
+    rows = []
+    for path, name, size in _files(folder):
+        header = spark.read.option("escape", '"').csv(path).first() if size else ()
+        found = {c.strip().lower() for c in header or () if c}
+        missing = [c for c in required if c not in found]
+        rows.append((name, not missing, missing, [c for c in optional if c in found]))
+    return spark.createDataFrame(rows, "file_name string, is_valid boolean, missing_required array<string>, "
+                                       "available_optional array<string>")

@@ -104,3 +104,20 @@ def test_champion_challenger_and_woe_match_sql(spark, sf001, oracle):
     assert_same_rows(got, oracle(me.CHAMPION_CHALLENGER_SQL), ["model_name"])
     got = me.woe_iv_table(spark, sf001).collect()
     assert_same_rows(got, oracle(me.WOE_IV_SQL), ["feature", "bin"])
+
+
+def test_calibration_is_the_monotone_least_squares_fit(spark):
+    labels = {0.1: [0, 0, 1], 0.2: [0], 0.35: [1, 1], 0.4: [0, 1], 0.7: [0], 0.9: [1, 1]}
+    scored = spark.createDataFrame([(s, y) for s, ys in labels.items() for y in ys], "score double, label int")
+    got = {r.score: r for r in ev.score_calibration(scored).collect()}
+    groups = list(labels.values())
+
+    def mean(a, b):
+        joined = sum(groups[a:b + 1], [])
+        return sum(joined) / len(joined)
+
+    for i, score in enumerate(labels):
+        best = max(min(mean(a, b) for b in range(i, len(groups))) for a in range(i + 1))
+        assert abs(got[score].calibrated_pd - best) < 1e-12
+        assert (got[score].n, got[score].positives) == (len(groups[i]), sum(groups[i]))
+    assert ev.score_calibration(scored.limit(0)).count() == 0

@@ -9,7 +9,7 @@ import tempfile
 from riskloom.operators import transactions as tx
 from riskloom.operators.corrections import current_view, latest_versions, merge_versions
 from riskloom.sources.delimited import read_delimited
-from riskloom.sources.landing import validate_transactions
+from riskloom.sources.landing import header_check, validate_transactions
 from riskloom.sources.results import append_results, read_results
 from riskloom.streaming import transactions as st
 
@@ -135,3 +135,13 @@ def test_table_sink_never_overwrites(spark):
         write_table(df, path)
     back = write_table(df, path + "_csv", fmt="csv")
     assert sorted(r.id for r in back.collect()) == ["1", "2"]
+
+
+def test_headers_are_checked_per_file(spark, tmp_path):
+    (tmp_path / "good.csv").write_text(' Table_Name ,"COLUMN_NAME",remark\nt,c,r\n')
+    (tmp_path / "short.csv").write_text("column_name\n")
+    (tmp_path / "void.csv").write_text("")
+    got = {r.file_name: tuple(r)[1:] for r in header_check(spark, str(tmp_path), ["table_name", "column_name"],
+                                                          ["is_id", "remark"]).collect()}
+    assert got == {"good.csv": (True, [], ["remark"]), "short.csv": (False, ["table_name"], []),
+                   "void.csv": (False, ["table_name", "column_name"], [])}

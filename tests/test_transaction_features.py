@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from riskloom.operators import transactions as tx
+from riskloom.operators.profiling import feature_correlations
 from riskloom.plans import transaction_features as tf
 from tests.conftest import assert_same_rows
 
@@ -48,6 +50,26 @@ def test_cutoff_audit_matches_sql(spark, sf001, oracle):
     assert_same_rows(got, oracle(tf.CUTOFF_AUDIT_SQL), ["pairs_checked"])
 
 
+def test_cutoff_violations_match_sql(spark, sf001, oracle):
+    got = tf.cutoff_violations(spark, sf001).collect()
+    assert_same_rows(got, oracle(tf.CUTOFF_VIOLATIONS_SQL), ["account_id", "transaction_date", "observation_date"])
+
+
+def test_late_data_audit_matches_sql(spark, sf001, oracle):
+    got = tf.late_data_leak_audit(spark, sf001).collect()
+    assert_same_rows(got, oracle(tf.LATE_DATA_LEAK_AUDIT_SQL), ["account_id", "observation_date"])
+
+
+def test_correlations_ignore_scale_and_skip_constants(spark):
+    values = [(1.0, 1e9 + 2, 5.0, -3.0), (2.0, 1e9 + 4, 5.0, 1.0), (4.0, 1e9 + 8, 5.0, 0.0)]
+    got = {(r.feature_a, r.feature_b): r.correlation
+           for r in feature_correlations(spark.createDataFrame(values, "a double, b double, c double, d double"),
+                                         ["d", "c", "b", "a"]).collect()}
+    assert len(got) == 6 and got["a", "b"] == pytest.approx(1.0)
+    assert got["a", "d"] == pytest.approx(np.corrcoef([1, 2, 4], [-3, 1, 0])[0, 1])
+    assert got["a", "c"] is None and got["c", "d"] is None
+
+
 def _log(spark, rows):
     schema = "account_id string, txn_time string, txn_amount double, dc_flag string, channel string"
     return spark.createDataFrame(rows, schema)
