@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.corrections import latest_versions, current_view
+from riskloom.operators.corrections import current_view
 from riskloom.session import new_run_dir, shared_dir
 from riskloom.sources.landing import land_transactions, latest_landing
 from riskloom.sources.tables import TRANSACTION_SCHEMA, TRANSACTION_TABLE, ddl, read_table
+from riskloom.streaming.keyed_state import merge_delivery, read_state
 
 
 def _stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -34,16 +35,17 @@ def txn_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.unionByName(quarantine.select(*names, "txn_date", "reject_reason"))
 
 
-def txn_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_correction_upsert(spark: SparkSession, data_dir: str, state_path: str | None = None, delivery: int = 0) -> DataFrame:
     """Current state per txn_id: the latest delivered version wins, voids delete, copies count once.
 
-    The merged state (cancellations kept, so later merges stay correct) is
-    written under a run folder; the current view is returned.
+    The log in ``data_dir`` is merged as delivery number ``delivery`` into the state table at
+    ``state_path`` (a new one if not given), which earlier deliveries have filled; a number merged
+    before changes nothing.
     """
-    state = latest_versions(read_table(spark, data_dir, TRANSACTION_TABLE))
-    out = new_run_dir(spark, "txn_current_state")
-    state.write.parquet(f"{out}/state")
-    return current_view(spark.read.parquet(f"{out}/state"))
+    log = read_table(spark, data_dir, TRANSACTION_TABLE)
+    path = state_path or new_run_dir(spark, "txn_current_state")
+    merge_delivery(log, path, delivery)
+    return current_view(read_state(spark, path, log.schema))
 
 
 # Reference SQL (DuckDB) for the two jobs above.

@@ -11,7 +11,7 @@ from riskloom.operators.corrections import current_view, latest_versions, merge_
 from riskloom.sources.delimited import read_delimited
 from riskloom.sources.landing import header_check, validate_transactions
 from riskloom.sources.results import append_results, read_results
-from riskloom.streaming import transactions as st
+from riskloom.streaming import keyed_state, transactions as st
 
 LOG_SCHEMA = ("txn_id string, account_id string, customer_id string, txn_time string, txn_amount double, "
               "dc_flag string, channel string, merchant_category string, balance_after_txn double, "
@@ -52,6 +52,20 @@ def test_merge_laws(spark):
     assert _key_rows(current_view(merge_versions(state, late))) == _key_rows(once)  # older versions ignored
 
 
+def test_deliveries_rewrite_only_their_buckets(spark, tmp_path):
+    log, path = _log(spark), f"{tmp_path}/state"
+    state = lambda: _key_rows(current_view(keyed_state.read_state(spark, path, log.schema)))
+    keyed_state.merge_delivery(log, path, 0)
+    before, whole = keyed_state.current_buckets(spark, path), state()
+    assert whole == _key_rows(current_view(latest_versions(log))) and set(before.values()) == {0}
+    keyed_state.merge_delivery(log.where("txn_id = 'T2' and record_type = 'new'"), path, 1)      # late and older
+    after = keyed_state.current_buckets(spark, path)
+    assert state() == whole and sorted(after.values()) == [0] * (len(before) - 1) + [1]
+    keyed_state.merge_delivery(log.where("txn_id = 'T3'"), path, 1)                              # that number is taken
+    keyed_state.merge_delivery(log.limit(0), path, 2)
+    assert keyed_state.current_buckets(spark, path) == after and state() == whole
+
+
 def test_landing_reasons_follow_check_order(spark):
     rows = [("T1", " ", None, "bad", None, None, None, None, None, "new", None, dt.datetime(2024, 1, 1)),
             ("T2", "A", None, None, None, None, None, None, None, "new", None, dt.datetime(2024, 1, 1)),
