@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.exprs import col
+from riskloom.functions.exprs import col, count_where
 from riskloom.functions.stats import exact_quantiles
+from riskloom.operators.evaluation import application_labels, auc_by, ks_by
 from riskloom.operators.profiling import long_values
 
 FLOOR_SHARE = 0.0001
@@ -56,6 +57,26 @@ def score_psi(score_log: DataFrame, bins: int = 10) -> DataFrame:
     return out.select("model_name", "month", "n", F.col("idx").alias("psi"))
 
 
+def model_health(score_log: DataFrame, apps: DataFrame, label: str = "bad_flag", drift: float = 0.25, least_auc: float = 0.7,
+                 most_auc: float = 0.95, least_ks: float = 0.2) -> DataFrame:
+    """Monthly report per model: drift, expected and actual default rate, AUC, KS and the alerts they raise.
+
+    Rates are null in months without labels, AUC and KS where a class is missing; nulls raise no alert.
+    """
+    month = ["model_name", "month"]
+    rows = score_log.where(F.col("score").isNotNull()).dropDuplicates().withColumn("month", F.trunc("scored_at", "month"))
+    known = rows.select("application_id", *month, "score").join(application_labels(apps, label), "application_id")
+    rates = known.groupBy(*month).agg(F.count(F.lit(1)).alias("labelled"), F.avg("score").alias("expected_rate"),
+                                      (count_where(F.col("label") == 1) / F.count(F.lit(1))).alias("actual_rate"))
+    report = score_psi(score_log).join(rates, month, "left").join(auc_by(known, month).select(*month, "auc"), month, "left")
+    report = report.join(ks_by(known, month).select(*month, "ks"), month, "left")
+    raised = {"drift": F.round("psi", 6) > drift, "weak_auc": F.round("auc", 6) < least_auc,
+              "suspected_leak": F.round("auc", 6) > most_auc, "weak_ks": F.round("ks", 6) < least_ks}
+    return report.select(*month, "n", "psi", F.coalesce("labelled", F.lit(0)).alias("labelled"), "expected_rate", "actual_rate",
+                         "auc", F.when(F.col("auc").isNotNull(), F.col("ks")).alias("ks")).withColumn(
+        "alerts", F.array_compact(F.array(*[F.when(found, name) for name, found in raised.items()])))
+
+
 def feature_csi(df: DataFrame, features: Sequence[str], month_col: str = "month",
                 quantiles: Sequence[float] = tuple(i / 10 for i in range(1, 10))) -> DataFrame:
     """Monthly CSI per feature on the baseline month's quantile bins (nulls their own bin 0)."""

@@ -10,6 +10,7 @@ from riskloom.functions.parsing import parse_date_text
 from riskloom.operators import binning as bn
 from riskloom.operators import evaluation as ev
 from riskloom.operators import monitoring as mon
+from riskloom.session import materialize
 from riskloom.sources.tables import APPLICATION_TABLE, SCORE_TABLE, read_table
 
 PRODUCTION_MODEL = "app_risk_v3"
@@ -64,6 +65,12 @@ def score_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.score_psi(read_table(spark, data_dir, SCORE_TABLE))
 
 
+def model_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the monthly health report of every production model to the shared folder and return it."""
+    return materialize(mon.model_health(read_table(spark, data_dir, SCORE_TABLE), read_table(spark, data_dir, APPLICATION_TABLE)),
+                       "model_health")
+
+
 def feature_psi_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly characteristic stability of key application features against the first month."""
     apps = read_table(spark, data_dir, APPLICATION_TABLE).dropDuplicates()
@@ -189,6 +196,24 @@ SELECT model_name, month, n,
 FROM j GROUP BY model_name, month, n, bm
 """
 
+MODEL_HEALTH_SQL = f"""
+WITH x AS (SELECT s.model_name, CAST(date_trunc('month', s.scored_at) AS DATE) AS month, s.score, l.bad_flag
+           FROM (SELECT DISTINCT * FROM score_log WHERE score IS NOT NULL) s
+           JOIN (SELECT DISTINCT application_id, bad_flag FROM loan_applications WHERE bad_flag IS NOT NULL) l USING (application_id)),
+h AS (SELECT model_name, month, score, count(*) FILTER (WHERE bad_flag = 1) AS p, count(*) FILTER (WHERE bad_flag = 0) AS q
+      FROM x GROUP BY ALL),
+c AS (SELECT *, sum(p) OVER w AS cp, sum(q) OVER w AS cq, sum(p) OVER g AS tp, sum(q) OVER g AS tq
+      FROM h WINDOW w AS (PARTITION BY model_name, month ORDER BY score DESC), g AS (PARTITION BY model_name, month)),
+m AS (SELECT model_name, month, CAST(sum(p + q) AS BIGINT) AS labelled, sum(score * (p + q)) / sum(p + q) AS expected_rate,
+             sum(p) / sum(p + q) AS actual_rate, sum(p * (tq - cq + q / 2.0)) / nullif(max(tp) * max(tq), 0) AS auc,
+             max(abs(cp / nullif(tp, 0) - cq / nullif(tq, 0))) AS ks FROM c GROUP BY ALL)
+SELECT d.model_name, d.month, d.n, d.psi, coalesce(labelled, 0) AS labelled, expected_rate, actual_rate, auc, ks,
+       list_filter([CASE WHEN round(psi, 6) > 0.25 THEN 'drift' END, CASE WHEN round(auc, 6) < 0.7 THEN 'weak_auc' END,
+                    CASE WHEN round(auc, 6) > 0.95 THEN 'suspected_leak' END, CASE WHEN round(ks, 6) < 0.2 THEN 'weak_ks' END],
+                   lambda a : a IS NOT NULL) AS alerts
+FROM ({SCORE_PSI_SQL}) d LEFT JOIN m USING (model_name, month)
+"""
+
 CHAMPION_CHALLENGER_SQL = """
 WITH s AS (SELECT application_id, model_name, arg_max(score, scored_at) AS score FROM score_log
            WHERE score IS NOT NULL GROUP BY 1, 2),

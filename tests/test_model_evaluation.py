@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -9,6 +10,7 @@ import pytest
 
 from riskloom.operators import binning as bn
 from riskloom.operators import evaluation as ev
+from riskloom.operators.monitoring import model_health
 from riskloom.plans import model_evaluation as me
 from tests.conftest import assert_same_rows
 
@@ -121,3 +123,21 @@ def test_calibration_is_the_monotone_least_squares_fit(spark):
         assert abs(got[score].calibrated_pd - best) < 1e-12
         assert (got[score].n, got[score].positives) == (len(groups[i]), sum(groups[i]))
     assert ev.score_calibration(scored.limit(0)).count() == 0
+
+
+def test_model_health_matches_sql(spark, sf001, oracle):
+    got = me.model_monitoring_job(spark, sf001).collect()
+    assert_same_rows(got, oracle(me.MODEL_HEALTH_SQL), ["model_name", "month"])
+    assert {x for r in got for x in r.alerts} <= {"drift", "weak_auc", "suspected_leak", "weak_ks"}
+
+
+def test_model_health_alerts_and_months_without_labels(spark):
+    # Made-up scores: January separates perfectly, February drifts and has no labels.
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    scores = spark.createDataFrame([(1, 1, "m", jan, 0.1), (2, 2, "m", jan, 0.9), (3, 3, "m", feb, 0.9)],
+                                   "score_id long, application_id long, model_name string, scored_at timestamp_ntz, score double")
+    apps = spark.createDataFrame([(1, 0), (2, 1), (3, None)], "application_id long, bad_flag long")
+    first, second = model_health(scores, apps).orderBy("month").collect()
+    assert (first.labelled, first.expected_rate, first.actual_rate, first.auc, first.ks) == (2, 0.5, 0.5, 1.0, 1.0)
+    assert first.alerts == ["suspected_leak"] and second.alerts == ["drift"]
+    assert (second.labelled, second.expected_rate, second.auc, second.ks) == (0, None, None, None)
