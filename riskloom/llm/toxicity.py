@@ -127,11 +127,16 @@ def label_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, marks: np.
         pair = np.unique(at * SIZE + bucket)
         return pair // SIZE, pair % SIZE
 
-    pairs = holders(toxic)
+    def parts(docs: np.ndarray) -> Iterator[np.ndarray]:
+        """The documents ``docs`` some hundreds at a time, in order: keeps the work arrays small."""
+        for part in np.array_split(np.flatnonzero(docs), 1 + docs.sum() // 500):
+            chosen = np.zeros(len(docs), bool)
+            chosen[part] = True
+            yield chosen
+
+    pairs = tuple(map(np.concatenate, zip(*map(holders, parts(toxic)))))
     often, clean = np.bincount(pairs[1], minlength=SIZE) > 3, np.zeros(SIZE, np.int64)
-    for part in np.array_split(np.flatnonzero(~toxic), 1 + len(toxic) // 500):        # keeps the work arrays small
-        chosen = np.zeros(len(toxic), bool)
-        chosen[part] = True
+    for chosen in parts(~toxic):
         clean += np.bincount(holders(chosen, often)[1], minlength=SIZE)
     limit = -np.log(chance / max(1, len(np.unique(pairs[1]))))
     while True:
@@ -198,8 +203,11 @@ def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str
     model.weights, model.steps = weights.astype(np.float32), steps
     # Calibration: a logistic curve through the sample's own document odds, at the labels' true shares.
     emit = weights[numbers.values].sum(axis=1)
-    word, lengths = numbers.of(list(sample["text"]))
-    x = any_odds(Chains(lengths).forward(emit[word], steps)[1])
+    texts, odds = list(sample["text"]), []
+    for i, j in blocks(texts):
+        word, lengths = numbers.of(texts[i:j])
+        odds.append(any_odds(Chains(lengths).forward(emit[word], steps)[1]))
+    x = np.concatenate(odds)
     weight = np.where(label == 1, counts[1] / (label == 1).sum(), counts[0] / (label == 0).sum())
     weight, a, b = weight / weight.sum(), 1.0, 0.0
     for _ in range(500):
