@@ -15,9 +15,10 @@ from riskloom.session import materialize
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and the cutoffs learned from the table ``labels``."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    numbers = materialize(quality_rules.with_measures(docs, keep=["doc_id", "lang"]), "quality_measures")
-    cutoffs = quality_rules.learn_cutoffs(numbers, labels)
-    return quality_rules.judge(quality_rules.with_measures(docs), cutoffs).where("kept").select("row.*")
+    # Written with the documents: texts are measured once, and learning reads only the numbers.
+    measured = materialize(quality_rules.with_measures(docs), "quality_measures")
+    cutoffs = quality_rules.learn_cutoffs(measured, labels)
+    return quality_rules.judge(measured, cutoffs).where("kept").select("row.*")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
