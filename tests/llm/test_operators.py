@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm import (
-    bpe, jaccard_join, language_id, lattice_lm, mixing, quality_rules, sharding, token_table, toxicity, vector_search,
+    bpe, jaccard_join, language_id, lattice_lm, mixing, quality_rules, sharding, stages, token_table, toxicity, vector_search,
 )
 from riskloom.session import new_run_dir
 
@@ -233,3 +233,15 @@ def test_empty_tables_give_empty_results(spark):
                toxicity.score_toxicity(none, toxicity.fit(none, labels)), token_table.read_tokens(spark, path),
                lattice_lm.likelihood(none, lattice_lm.fit(none, vocabulary, F.lit(True))), bpe.encode_texts(none, bpe.load(TOKENIZER))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_quality_stage_returns_documents_as_they_came(spark, tmp_path):
+    # Made-up documents: one good text twice, a short one, a null, and columns named like the stage's own.
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    good = "a plain text of more than ten words that never says the same thing again"
+    rows = [(1, good, "en", 7, "x"), (1, good, "en", 7, "x"), (2, "too short", None, 7, "x"), (3, None, None, None, None), (None, good, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words int, kept string")
+    kept = stages.keep_good(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+    assert stages.keep_good(spark, docs.limit(0), str(tmp_path)).count() == 0
