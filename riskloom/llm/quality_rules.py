@@ -101,11 +101,11 @@ def binomial_tail(successes: Column, trials: Column, rate: float) -> Column:
 
 
 def choose_cutoffs(labelled: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """One row per stratum: ``stratum`` and ``cutoffs``, a map from rule to cutoff.
+    """One row per labelled stratum: ``stratum`` and ``cutoffs``, a map from rule to cutoff, empty if none is certified.
 
     ``labelled`` holds ``stratum``, ``good`` (boolean) and the measures of documents that pass the
-    base rules. Strata with too few good documents to certify any cutoff share one cutoff set,
-    learned from all of them together (``stratum`` = ``small``, ``is_small``).
+    base rules. Strata never share cutoffs: what spares the good documents of one language can
+    reject nearly all of another, such as one written without blanks.
     """
     tests = sum(map(len, GRID.values()))
     counts = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
@@ -114,22 +114,19 @@ def choose_cutoffs(labelled: DataFrame, risk: float = 0.05, error: float = 0.05)
             counts += [F.count_if(F.col("good") & (ratio > cut)).alias(f"{name}_{k}_good"),
                        F.count_if(~F.col("good") & (ratio > cut)).alias(f"{name}_{k}_bad")]
     per_stratum = materialize(labelled.groupBy("stratum").agg(*counts), "quality_counts")
-    level = error / (tests * max(1, per_stratum.count()))
-    enough = math.ceil(math.log(level) / math.log1p(-risk))
-    small = F.col("good") < enough
-    pooled = per_stratum.withColumn("is_small", small).withColumn("stratum", F.when(small, "small").otherwise(F.col("stratum")))
-    pooled = pooled.groupBy("stratum", "is_small").agg(
-        *[F.sum(c).alias(c) for c in per_stratum.columns if c != "stratum"])
+    # Strata with fewer good documents cannot certify anything, so no test is spent on them.
+    enough = math.ceil(math.log(error / tests) / math.log1p(-risk))
+    level = error / (tests * max(1, per_stratum.where(F.col("good") >= enough).count()))
     rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cut"),
                               F.col(f"{name}_{k}_good").alias("lost"), F.col(f"{name}_{k}_bad").alias("caught"))
                      for name in GRID for k, cut in enumerate(GRID[name])])
-    tried = pooled.select("stratum", "is_small", "good", "bad", F.explode(rows).alias("t")).select(
-        "stratum", "is_small", "good", "bad", "t.*")
+    tried = per_stratum.select("stratum", "good", "bad", F.explode(rows).alias("t")).select("stratum", "good", "bad", "t.*")
     gain = F.try_divide(F.col("caught"), F.col("bad")) - F.try_divide(F.col("lost"), F.col("good"))
     passed = tried.where(binomial_tail(F.col("lost"), F.col("good"), risk) <= level).withColumn("gain", gain).where("gain > 0")
-    best = passed.groupBy("stratum", "is_small", "rule").agg(F.max_by("cut", F.struct("gain", "cut")).alias("cut"))
-    return best.groupBy("stratum", "is_small").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("cutoffs"))
+    best = passed.groupBy("stratum", "rule").agg(F.max_by("cut", F.struct("gain", "cut")).alias("cut"))
+    best = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("cutoffs"))
+    none = F.create_map().cast("map<string,double>")
+    return per_stratum.select("stratum").join(best, "stratum", "left").withColumn("cutoffs", F.coalesce("cutoffs", none))
 
 
 def _base_failed() -> Column:
@@ -158,14 +155,10 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "lang") ->
     """``measured`` with ``base_failed`` and ``kept``.
 
     The base rules reject under ten words, or over a fifth of the words in repeated windows.
-    ``kept`` is false where they do or where a cutoff of the document's stratum is passed.
+    ``kept`` is false where they do or where a cutoff of the document's own stratum is passed; in
+    strata without cutoffs the base rules alone decide.
     """
-    own = cutoffs.where("not is_small").select("stratum", "cutoffs")
-    shared = cutoffs.where("is_small").select("cutoffs").first()
-    rest = F.lit(None).cast("map<string,double>") if shared is None else F.create_map(
-        *[F.lit(x) for pair in shared["cutoffs"].items() for x in pair])
-    judged = measured.withColumn("stratum", _stratum(stratum_col)).join(own, "stratum", "left")
-    cut = F.coalesce(F.col("cutoffs"), rest)
-    above = [F.coalesce(ratio > F.try_element_at(cut, F.lit(name)), F.lit(False)) for name, ratio in ratios().items()]
+    judged = measured.withColumn("stratum", _stratum(stratum_col)).join(cutoffs, "stratum", "left")
+    above = [F.coalesce(ratio > F.try_element_at("cutoffs", F.lit(name)), F.lit(False)) for name, ratio in ratios().items()]
     passed = ~_base_failed() & ~(above[0] | above[1] | above[2] | above[3])
     return judged.select(*measured.columns, _base_failed().alias("base_failed"), passed.alias("kept"))

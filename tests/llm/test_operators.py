@@ -63,6 +63,19 @@ def test_binomial_tail_is_exact_and_cutoffs_spare_good_documents(spark):
     assert all(r.kept == (r.row.doc_id < 400) for r in judged if not r.base_failed)
 
 
+def test_strata_without_cutoffs_of_their_own_are_judged_by_the_base_rules(spark):
+    # Made-up languages: four small ones whose bad texts have long words, and two written in long words throughout.
+    long = [" ".join(f"{w:x<30}" for w in t.split()) for t in prose(13, 280)]
+    rows = [(t, f"small{i % 4}", 1) for i, t in enumerate(prose(14, 240))] + [(t, f"small{i % 4}", 0) for i, t in enumerate(long[:80])]
+    rows += [(t, "all good", 1) for t in long[80:260]] + [(t, "unlabelled", None) for t in long[260:]]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang, _) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, q) for i, (*_, q) in enumerate(rows)], "doc_id long, quality int")
+    measured = quality_rules.with_measures(docs)
+    cutoffs = quality_rules.learn_cutoffs(measured, labels)
+    assert {r.stratum: r.cutoffs for r in cutoffs.collect()} == {x: {} for x in ("small0", "small1", "small2", "small3", "all good")}
+    assert all(r.kept != r.base_failed for r in quality_rules.judge(measured, cutoffs).collect())
+
+
 def test_codec_and_token_table_match_the_library(spark):
     library, texts = Tokenizer.from_file(TOKENIZER), ODD + prose(4, 30)
     expected = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
