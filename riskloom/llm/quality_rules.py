@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs are chosen on labelled documents with a guaranteed false-rejection rate.
 
 Each rule compares one ratio of a document (symbols, repeated lines, repeated passages, word
-length) with a cutoff. For every stratum and every cutoff of a fixed grid, the good documents it
-would reject are counted; the exact binomial test decides whether its true false-rejection rate
-is below ``risk`` at level ``error`` divided by the number of tests. Among the cutoffs that pass,
-a rule takes the one that separates bad from good best, and none if nothing passes.
+length) with a cutoff from a fixed grid. Each stratum chooses its rules one after the other: the
+next is the one that, of the documents no chosen rule rejects, rejects the most bad ones over the
+good ones. It must reject more bad than good ones, and the exact binomial test must show that all
+chosen rules together falsely reject less than the share ``risk``. ``error`` is divided among all
+sets of cutoffs that could have been chosen, so the choice may look at the same labels as the test.
 
 Null or empty texts have no words and fail the base rules. Documents with a null stratum form a
 stratum of their own. Null, conflicting or missing labels count as unlabelled; without labels only
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,26 +109,40 @@ def choose_cutoffs(labelled: DataFrame, risk: float = 0.05, error: float = 0.05)
     base rules. Strata never share cutoffs: what spares the good documents of one language can
     reject nearly all of another, such as one written without blanks.
     """
-    tests = sum(map(len, GRID.values()))
-    counts = [F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")]
-    for name, ratio in ratios().items():
-        for k, cut in enumerate(GRID[name]):
-            counts += [F.count_if(F.col("good") & (ratio > cut)).alias(f"{name}_{k}_good"),
-                       F.count_if(~F.col("good") & (ratio > cut)).alias(f"{name}_{k}_bad")]
-    per_stratum = materialize(labelled.groupBy("stratum").agg(*counts), "quality_counts")
+    # Equal parts of the error go to the sets of one cutoff, of two, and so on.
+    levels = [error / len(GRID) / sum(math.prod(map(len, grids)) for grids in combinations(GRID.values(), n))
+              for n in range(1, len(GRID) + 1)]
+    # Documents with the same highest cutoff below each ratio are rejected alike, so counts of such groups are enough.
+    below = [F.coalesce(F.greatest(*[F.when(ratio > cut, float(cut)) for cut in GRID[name]]), F.lit(0.0)).alias(name)
+             for name, ratio in ratios().items()]
+    alike = labelled.select("stratum", "good", *below).groupBy("stratum", *GRID).agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    alike = materialize(alike, "quality_counts")
+    chosen = alike.groupBy("stratum").agg(F.sum("good").alias("all_good")).select(
+        "stratum", "all_good", F.lit(0).cast("long").alias("lost"), F.create_map().cast("map<string,double>").alias("cutoffs"))
     # Strata with fewer good documents cannot certify anything, so no test is spent on them.
-    enough = math.ceil(math.log(error / tests) / math.log1p(-risk))
-    level = error / (tests * max(1, per_stratum.where(F.col("good") >= enough).count()))
-    rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cut"),
-                              F.col(f"{name}_{k}_good").alias("lost"), F.col(f"{name}_{k}_bad").alias("caught"))
-                     for name in GRID for k, cut in enumerate(GRID[name])])
-    tried = per_stratum.select("stratum", "good", "bad", F.explode(rows).alias("t")).select("stratum", "good", "bad", "t.*")
-    gain = F.try_divide(F.col("caught"), F.col("bad")) - F.try_divide(F.col("lost"), F.col("good"))
-    passed = tried.where(binomial_tail(F.col("lost"), F.col("good"), risk) <= level).withColumn("gain", gain).where("gain > 0")
-    best = passed.groupBy("stratum", "rule").agg(F.max_by("cut", F.struct("gain", "cut")).alias("cut"))
-    best = best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cut"))).alias("cutoffs"))
-    none = F.create_map().cast("map<string,double>")
-    return per_stratum.select("stratum").join(best, "stratum", "left").withColumn("cutoffs", F.coalesce("cutoffs", none))
+    enough = math.ceil(math.log(levels[0]) / math.log1p(-risk))
+    strata = max(1, chosen.where(F.col("all_good") >= enough).count())
+    count = lambda name, cut, kind: F.sum(F.when(F.col(name) >= cut, F.col(kind)).otherwise(0))
+    added = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(float(cut)).alias("cut"), count(name, cut, "good").alias("loses"),
+                               count(name, cut, "bad").alias("catches")) for name in GRID for cut in GRID[name]])
+    for level in levels:
+        rejected = [F.coalesce(F.col(name) >= F.try_element_at("cutoffs", F.lit(name)), F.lit(False)) for name in GRID]
+        left = alike.join(chosen, "stratum").where(~(rejected[0] | rejected[1] | rejected[2] | rejected[3]))
+        tried = left.groupBy("stratum", "all_good", "lost").agg(added.alias("added"), F.any_value("cutoffs").alias("cutoffs"))
+        tried = tried.select("stratum", "all_good", "lost", "cutoffs", F.inline("added"))
+        tried = tried.where((F.col("catches") > F.col("loses")) & ~F.map_contains_key("cutoffs", F.col("rule")))
+        passed = tried.where(binomial_tail(F.col("lost") + F.col("loses"), F.col("all_good"), risk) <= level / strata)
+        # Of equal gains the one that loses fewer good documents, then the higher cutoff.
+        order = F.struct(F.col("catches") - F.col("loses"), -F.col("loses"), "rule", "cut")
+        best = materialize(passed.groupBy("stratum").agg(F.max_by(F.struct("rule", "cut", "loses"), order).alias("next")), "quality_rule")
+        if best.isEmpty():
+            break
+        more = F.when(F.col("next").isNull(), F.col("cutoffs")).otherwise(
+            F.map_concat("cutoffs", F.create_map("next.rule", "next.cut")))
+        chosen = chosen.join(best, "stratum", "left").select(
+            "stratum", "all_good", (F.col("lost") + F.coalesce("next.loses", F.lit(0))).alias("lost"), more.alias("cutoffs"))
+    return chosen.select("stratum", "cutoffs")
 
 
 def _base_failed() -> Column:
@@ -141,8 +157,8 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id"
                   risk: float = 0.05, error: float = 0.05) -> DataFrame:
     """Cutoffs per stratum from measured documents and ``labels`` (``id_col``; ``quality`` 1 good, 0 bad).
 
-    A cutoff rejects at most the share ``risk`` of a stratum's good documents; all of them hold
-    together with probability ``1 - error``. Returned as one small written table.
+    The cutoffs of a stratum together reject at most the share ``risk`` of its good documents; this
+    holds for all strata at once with probability ``1 - error``. Returned as one small written table.
     """
     known = labels.groupBy(F.col(id_col).alias("labelled")).agg(F.min("quality").alias("low"), F.max("quality").alias("high"))
     known = known.where("low = high").select("labelled", (F.col("low") == 1).alias("good"))

@@ -63,6 +63,23 @@ def test_binomial_tail_is_exact_and_cutoffs_spare_good_documents(spark):
     assert all(r.kept == (r.row.doc_id < 400) for r in judged if not r.base_failed)
 
 
+def test_rules_are_chosen_by_what_they_add_and_certified_together(spark):
+    def rows(n, good, symbols=0, lines=0, chars=40):
+        return [("en", good, 10, chars, symbols, 10, lines, 0)] * n
+
+    def cutoffs(*parts):
+        labelled = spark.createDataFrame(sum(parts, []), "stratum string, good boolean, " + ", ".join(f"{m} long" for m in quality_rules.MEASURES))
+        return quality_rules.choose_cutoffs(labelled).first().cutoffs
+
+    clean = rows(1900, True)
+    # Repeated lines mark only bad documents that their symbols give away too, and some good ones.
+    assert set(cutoffs(clean, rows(20, True, lines=5), rows(100, False, symbols=30, lines=5))) == {"symbols_per_word"}
+    # Either rule alone rejects 3 % of the good documents, both together 6 %.
+    assert set(cutoffs(clean, rows(60, True, symbols=30), rows(60, True, lines=5), rows(200, False, symbols=30),
+                       rows(150, False, lines=5))) == {"symbols_per_word"}
+    assert set(cutoffs(clean, rows(200, False, symbols=30), rows(150, False, lines=5))) == {"symbols_per_word", "repeated_line_share"}
+
+
 def test_strata_without_cutoffs_of_their_own_are_judged_by_the_base_rules(spark):
     # Made-up languages: four small ones whose bad texts have long words, and two written in long words throughout.
     long = [" ".join(f"{w:x<30}" for w in t.split()) for t in prose(13, 280)]
