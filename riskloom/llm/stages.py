@@ -28,19 +28,29 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the smallest number from each group of near duplicates, and all without a number."""
-    groups = jaccard_join.near_duplicates(docs)
-    copies = materialize(groups.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document of the smallest number from each group of near duplicates, and all without a number.
+
+    Different texts under one number are documents of their own; rows that repeat number and text are one.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("number"))
+    again = rows.where("number is not null").groupBy("number").count().where("count > 1").select("number")
+    again = materialize(again, "repeated_numbers")
+    if not again.isEmpty():
+        # Made from number and text, above all usual numbers: documents with a number of their own go first.
+        made = F.xxhash64("row.doc_id", "row.text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+        several = rows.join(again, "number", "left_semi").select("row", made.alias("number")).dropDuplicates(["number"])
+        rows = materialize(rows.join(again, "number", "left_anti").unionByName(several), "numbered_documents")
+    groups = jaccard_join.near_duplicates(rows.select("number", "row.text"), id_col="number")
+    copies = materialize(groups.where("id <> component_id").select(F.col("id").alias("number")).distinct(), "copies")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Whole documents as often as the source mix takes them: a part of a document counts from a half on."""
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("n"))
-    mixed = mixing.mix_sources(sized, F.col("n"))
-    times = F.round(F.try_divide("taken", "size")).cast("int")
-    taken = materialize(mixed.select("row.doc_id", times.alias("times")).where("times > 0"), "mix_times")
-    return docs.join(taken, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    # With the text in the key, documents without a number also stand in random order.
+    mixed = mixing.mix_sources(docs, F.size(words(F.col("text"))), key_cols=["doc_id", "text"])
+    taken = mixed.select("row", F.round(F.try_divide("taken", "size")).cast("int").alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

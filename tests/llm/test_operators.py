@@ -275,3 +275,16 @@ def test_quality_stage_returns_documents_as_they_came(spark, tmp_path):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
     assert stages.keep_good(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_stages_keep_documents_without_a_number_or_with_a_repeated_one(spark):
+    a, b, *others = prose(15, 22, 40, 60)
+    rows = [(7, a, "x"), (7, a, "x"), (7, b, "x"), (9, a, "x")] + [(None, t, None) for t in others]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number string")
+    kept = stages.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(7, b, "x"), (9, a, "x"), *rows[4:]], key=str)
+    mixed = stages.mix(spark, docs.withColumn("source", F.lit("s")), "")
+    assert mixed.columns == [*docs.columns, "source"]
+    times, there = Counter(r.text for r in mixed.collect()), Counter(t for _, t, _ in rows)
+    assert all(there[t] <= times[t] <= 2 * there[t] for t in there)
