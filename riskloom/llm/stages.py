@@ -22,8 +22,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is told without doubt."""
-    told = language_id.identify(docs, language_id.fit(docs))
+    """Documents whose language is told without doubt; all that hold a letter if none names its language."""
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language_id.identify(docs, model)
     return told.where("lang_pred <> 'und' and not ambiguous").select("row.*")
 
 

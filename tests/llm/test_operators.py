@@ -288,3 +288,8 @@ def test_stages_keep_documents_without_a_number_or_with_a_repeated_one(spark):
     assert mixed.columns == [*docs.columns, "source"]
     times, there = Counter(r.text for r in mixed.collect()), Counter(t for _, t, _ in rows)
     assert all(there[t] <= times[t] <= 2 * there[t] for t in there)
+
+
+def test_documents_pass_when_no_language_is_known(spark):
+    docs = frame(spark, ["plain words", "\u4e2d\u6587", "12 !?", "", None], langs=(None,))
+    assert sorted(r.doc_id for r in stages.keep_identified(spark, docs, "").collect()) == [0, 0, 1]
