@@ -3,7 +3,8 @@
 Sources get whole blocks by the Sainte-Lague method: a source with target ``t`` that holds ``s``
 blocks has the quotient ``t / (2 s + 1)``, and each block goes to the highest one. The method is
 house-monotone, so the blocks of the first ``k`` shards are the allocation of a smaller total, and
-each shard keeps the mix. A source's documents stand in a seeded random order and are cut into
+each shard keeps the mix. Blocks are small enough that the smallest target is worth several, so
+small sources get their share too. A source's documents stand in a seeded random order and are cut into
 blocks; it gives its blocks in that order, starting over after the last one.
 
 Null and empty texts have size 0 and give nothing. Null is a source of its own. Repeated rows count
@@ -22,6 +23,7 @@ from riskloom.llm.text import let
 from riskloom.session import materialize
 
 BLOCK = 256
+LEAST_BLOCKS = 8        # in the smallest target, unless blocks of one token are still too large
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
@@ -72,7 +74,7 @@ def mix_sources(df: DataFrame, size: Column, source_col: str = "source", key_col
                 shards: int = 16, seed: int = 17, block: int = BLOCK, rows_per_bucket: int = 50_000, **rules) -> DataFrame:
     """``df`` packed into ``row``, with ``size``, ``source_size``, ``target``, ``taken`` and ``first_shard``.
 
-    ``taken`` counts the tokens that the mix takes of a row, repeats included; ``first_shard`` is the
+    ``block`` is the largest size of a block. ``taken`` counts the tokens that the mix takes of a row, repeats included; ``first_shard`` is the
     first shard they go to, null if none. ``rules`` go to ``source_targets``. Select only the columns
     you need first: the rows are written to the shared folder once.
     """
@@ -86,7 +88,11 @@ def mix_sources(df: DataFrame, size: Column, source_col: str = "source", key_col
     parts = materialize(rows.groupBy("source", "bucket").agg(F.sum("size").alias("part")), "mix_parts")
     along = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("source", "bucket", F.coalesce(F.sum("part").over(along), F.lit(0)).alias("start"))
-    plan = apportion(source_targets(parts.groupBy("source").agg(F.sum("part").alias("source_size")), **rules), shards, block)
+    targets = source_targets(parts.groupBy("source").agg(F.sum("part").alias("source_size")), **rules)
+    targets = materialize(targets, "mix_targets")
+    least = targets.where("target > 0").agg(F.min("target")).first()[0]
+    block = max(1, min(block, int((least or 0) / LEAST_BLOCKS)))
+    plan = apportion(targets, shards, block)
     starts = materialize(starts.alias("s").join(plan.alias("p"), F.col("s.source").eqNullSafe(F.col("p.source")))
                          .select("s.source", "bucket", "start", "source_size", "target", "blocks"), "mix_plan")
     placed = rows.alias("r").join(starts.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.bucket") == F.col("p.bucket")))

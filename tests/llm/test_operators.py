@@ -192,6 +192,12 @@ def test_mix_takes_the_target_of_each_source(spark):
     assert all(abs(taken[s] - target[s]) <= 16 for s in target)
 
 
+def test_small_sources_get_their_share(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("site"), "id").alias("source"))
+    rows = mixing.mix_sources(docs, F.lit(60)).collect()
+    assert all(abs(r.taken - r.target) <= 0.2 * r.target for r in rows)
+
+
 def test_languages_are_told_apart(spark):
     r, parts = random.Random(11), {"aa": "ba be bi bo", "bb": "zu zy zo zi", "cc": "kra kro kre ko"}
     texts = [(k, " ".join("".join(r.choices(p.split(), k=3)) for _ in range(12))) for _ in range(40) for k, p in parts.items()]
