@@ -18,11 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from riskloom.llm.pieces import PieceIds, encode_batches
+from riskloom.llm.pieces import SPACE, PieceIds, as_list, encode_batches, lay_out
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NONE = np.int32(2**31 - 1)
@@ -75,8 +76,8 @@ def load(path: str) -> Codec:
                  bool((first_use[made] > np.arange(len(pairs))).all()))
 
 
-def merge_words(words: list[bytes], codec: Codec) -> list[np.ndarray]:
-    """Token ids of each word."""
+def merge_words(words: list[bytes], codec: Codec) -> list[bytes]:
+    """Token ids of each word, packed."""
     if not words:
         return []
     lengths = np.array([len(w) for w in words])
@@ -109,7 +110,9 @@ def merge_words(words: list[bytes], codec: Codec) -> list[np.ndarray]:
         ids, word = ids[stay], word[stay]
     ids, word = np.concatenate(done_ids), np.concatenate(done_word)
     ids = ids[np.argsort(word, kind="stable")]
-    return np.split(ids, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
+    ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+    data = ids.astype("<u4").tobytes()
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
 class PieceEncoder:
@@ -128,20 +131,35 @@ class PieceEncoder:
     def __call__(self, pieces: list[str]) -> list[bytes]:
         if len(self.words) > self.most:                              # bounds the memory, not the result
             self.words = {}
-        parts = [self._parts(x) if self.special and self.special.search(x) else self.split(x) for x in pieces]
-        new = [w for w in set().union(*parts).difference(self.words) if isinstance(w, str)]
+        texts = pa.array(pieces, pa.string())
+        single = pc.match_substring_regex(texts, r"^ ?\p{L}+$")       # one word each
+        several = pc.and_not(pc.match_substring_regex(texts, f"^ ?[^{SPACE}]+$"), single)
+        for (name,) in self.specials:
+            several = pc.and_not(several, pc.match_substring(texts, name))
+        # Pieces of several words, without white space inside, are split in one go: a line end between them is a word of its own.
+        lines, alone = as_list(texts.filter(several)), as_list(texts.filter(single))
+        numbered = pa.array(self.split("\n".join([*lines, ""])) if lines else [], pa.string()).dictionary_encode()
+        words = as_list(numbered.dictionary)
+        odd = [self._parts(x) for x in as_list(texts.filter(pc.invert(pc.or_(single, several))))]
+        new = [w for w in set(words).union(alone, *odd).difference(self.words) if isinstance(w, str)]
         self.words.update(zip(new, self.encode(new)))
         self.words.update(self.specials)
         ids = self.words.__getitem__
-        return [b"".join(map(ids, x)) for x in parts]
+        starts, data = lay_out([b"" if w == "\n" else ids(w) for w in words], numbered.indices)
+        ends = starts[np.flatnonzero(numbered.indices.to_numpy() == words.index("\n"))].tolist() if lines else []
+        found = [iter([b"".join(map(ids, x)) for x in odd]), map(ids, alone),
+                 iter([bytes(data[a:b]) for a, b in zip([0, *ends], ends)])]
+        kinds = as_list(single.cast(pa.int8())), as_list(several.cast(pa.int8()))
+        return [next(found[a + 2 * b]) for a, b in zip(*kinds)]
 
     def _parts(self, piece: str) -> list:
         """Words, and special tokens as one-element tuples."""
-        return [w for k, x in enumerate(self.special.split(piece)) for w in ([(x,)] if k % 2 else self.split(x))]
+        cut = self.special.split(piece) if self.special else [piece]
+        return [w for k, x in enumerate(cut) for w in ([(x,)] if k % 2 else self.split(x))]
 
 
 def merged(codec: Codec) -> Callable[[list[str]], list[bytes]]:
-    return lambda words: [x.astype("<u4").tobytes() for x in merge_words([w.encode("utf-8", "replace") for w in words], codec)]
+    return lambda words: merge_words([w.encode("utf-8", "replace") for w in words], codec)
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], column: str, codec: Codec) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ documents of one key stand in the order of their text. An empty table writes an
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from riskloom.llm.bpe import PieceEncoder, byte_letters
 from riskloom.llm.pieces import PieceIds, encode_batches, packed
@@ -45,6 +46,17 @@ def from_planes(planes: list[bytes], n_ids: int) -> bytes:
     return np.concatenate(blocks).tobytes()[:4 * n_ids] if blocks else b""
 
 
+def library_encoder(spec: str) -> PieceEncoder:
+    """Encodes words with the tokenizers library. Its own word memory is off: every word comes once."""
+    whole = json.loads(spec)
+    model, specials = whole["model"], {t["content"]: t["id"] for t in whole["added_tokens"]}
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    tokenize = BPE(model["vocab"], merges, cache_capacity=0).tokenize
+    letters = {b: letter for letter, b in byte_letters().items()}
+    spell = lambda word: word.encode("utf-8", "replace").decode("latin-1").translate(letters)
+    return PieceEncoder(specials, lambda words: [packed([t.id for t in tokenize(spell(w))]) for w in words])
+
+
 def write_tokens(df: DataFrame, path: str, tokenizer_file: str, key_col: str = "doc_id", text_col: str = "text",
                  end_id: int = 2, shards: int | None = None) -> None:
     """Encode every text with the tokenizers library, add ``end_id`` and write the token table to a new folder."""
@@ -53,11 +65,7 @@ def write_tokens(df: DataFrame, path: str, tokenizer_file: str, key_col: str = "
     end = packed([end_id])
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(spec)
-        letters = {b: letter for letter, b in byte_letters().items()}
-        specials = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        spell = lambda word: word.encode("utf-8", "replace").decode("latin-1").translate(letters)
-        encode = PieceEncoder(specials, lambda words: [packed([t.id for t in tokenizer.model.tokenize(spell(w))]) for w in words])
+        encode = library_encoder(spec)
         shard = chunk = first = size = 0
         keys, ids = [], []
 
