@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    bpe, jaccard_join, language_id, lattice_lm, mixing, quality_rules, sharding, token_table, toxicity, vector_search,
+    bpe, exact_dedup, hard_negatives, jaccard_join, language_id, lattice_lm, lexical_search, mixing, quality_rules, sharding,
+    token_table, toxicity, vector_search,
 )
 from riskloom.llm.text import words
+from riskloom.llm.vectors import whole
 from riskloom.session import materialize, new_run_dir
 
 
@@ -77,14 +79,35 @@ def output_code_language(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings without missing or infinite components, in whole 256ths."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return _table(spark, data_dir, "embeddings").where(whole(F.col("embedding"))).select("vec_id", "label", scaled.alias("vector"))
+
+
 def threshold_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches, by inner product, of every fiftieth vector."""
-    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    vectors = _vectors(spark, data_dir)
     return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors)
 
 
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector. Every seventh label is moved on by one, as noise to mine against."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(_vectors(spark, data_dir).withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row stays of every group of equal texts."""
+    return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    found = lexical_search.search(_table(spark, data_dir, "benchmark"), _table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and toxic passages of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
