@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 
 UNKNOWN = "UNKNOWN"
 
-PLAN_SCHEMA = "priority bigint, action string, column_name string, fill string, lower double, upper double"
+PLAN_SCHEMA = ("priority bigint, action string, column_name string, fill string, lower double, upper double, "
+               "target_type string")
 LOG_SCHEMA = ("step_no bigint, action string, column_name string, status string, rows_before bigint, "
               "rows_after bigint, columns_before bigint, columns_after bigint")
 
@@ -206,19 +207,11 @@ def convert_types(df: DataFrame, targets: dict[str, str]) -> DataFrame:
     return df.withColumns(exprs)
 
 
-def conversion_target(df: DataFrame, column: str, threshold: float = 0.9) -> str:
-    """Decide DOUBLE or TIMESTAMP for a text column from its share of numeric values."""
-    c = col(column)
-    present = c.isNotNull() & (F.trim(c) != "")
-    r = df.agg(count_where(present).alias("v"), count_where(present & is_decimal_text(c)).alias("n")).first()
-    return "double" if r.v and r.n / r.v > threshold else "timestamp"
-
-
 def cleaning_plan(df: DataFrame, duplicates: DataFrame, missing: DataFrame, outliers: DataFrame,
                   mismatches: DataFrame, protected: Sequence[str], id_col: str | None = None,
                   sparse_threshold: float = 0.3, indicator_threshold: float = 0.1,
                   clip_threshold: float = 0.01) -> DataFrame:
-    """Turn quality findings into prioritised actions (priority, action, column_name, fill, lower, upper)."""
+    """Turn quality findings into prioritised actions, one row each with the columns of ``PLAN_SCHEMA``."""
     spark = df.sparkSession
     prot = list(protected)
     types = spark.createDataFrame(
@@ -227,13 +220,15 @@ def cleaning_plan(df: DataFrame, duplicates: DataFrame, missing: DataFrame, outl
         "column_name string, _kind string")
 
     def rows(frame: DataFrame, priority: int, action: str, column: Column | None = None,
-             fill: Column | None = None, lower: Column | None = None, upper: Column | None = None) -> DataFrame:
+             fill: Column | None = None, lower: Column | None = None, upper: Column | None = None,
+             target_type: Column | None = None) -> DataFrame:
         return frame.select(
             F.lit(priority).cast("bigint").alias("priority"), F.lit(action).alias("action"),
             (column if column is not None else F.lit(None)).cast("string").alias("column_name"),
             (fill if fill is not None else F.lit(None)).cast("string").alias("fill"),
             (lower if lower is not None else F.lit(None)).cast("double").alias("lower"),
-            (upper if upper is not None else F.lit(None)).cast("double").alias("upper"))
+            (upper if upper is not None else F.lit(None)).cast("double").alias("upper"),
+            (target_type if target_type is not None else F.lit(None)).cast("string").alias("target_type"))
 
     unprotected = ~F.col("column_name").isin(*prot)
     parts = [
@@ -255,7 +250,7 @@ def cleaning_plan(df: DataFrame, duplicates: DataFrame, missing: DataFrame, outl
         rows(fillable.where(F.col("_kind") == "text"), 5, "impute_categorical", F.col("column_name"), F.lit("mode")),
         rows(outliers.where(unprotected & (F.col("outlier_rate") > clip_threshold) & (F.col("lower") < F.col("upper"))),
              6, "clip_outliers", F.col("column_name"), None, F.round("lower", 4), F.round("upper", 4)),
-        rows(mismatches.where(unprotected), 7, "convert_types", F.col("column_name")),
+        rows(mismatches.where(unprotected), 7, "convert_types", F.col("column_name"), target_type=F.col("suggested_type")),
         rows(spark.range(1), 8, "drop_constant_columns"),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -280,8 +275,35 @@ def _batch_fills(df: DataFrame, upcoming: list[dict], enabled) -> dict[str, obje
 
 @dataclass
 class CleaningResult:
+    """``row_steps`` are the steps that work row by row, with the values they learned, as plain data."""
+
     table: DataFrame
     log: DataFrame
+    row_steps: list[dict]
+
+
+def apply_row_step(df: DataFrame, step: dict) -> DataFrame:
+    """One learned step; it looks at nothing but the row itself."""
+    action, columns = step["action"], step["columns"]
+    if action == "drop":
+        return df.drop(*columns)
+    if action == "missing_indicators":
+        return missing_indicators(df, columns)
+    column = columns[0]
+    if action == "impute_numeric":
+        return df.withColumn(column, F.coalesce(col(column).cast("double"), F.lit(step["value"]).cast("double")))
+    if action == "impute_categorical":
+        return df.withColumn(column, F.coalesce(col(column).cast("string"), F.lit(step["value"])))
+    if action == "clip_outliers":
+        return clip_outliers(df, {column: (step["lower"], step["upper"])})
+    if action == "convert_types":
+        return convert_types(df, {column: step["target_type"]})
+    raise ValueError(f"unknown row step {action!r}")
+
+
+def apply_row_steps(df: DataFrame, steps: Sequence[dict]) -> DataFrame:
+    """Clean new rows exactly as the rows that the steps were learned from."""
+    return reduce(apply_row_step, steps, df)
 
 
 def _written(df: DataFrame) -> DataFrame:
@@ -310,13 +332,14 @@ def apply_cleaning(df: DataFrame, plan: DataFrame | list, protected: Sequence[st
     rows = current.count()
     entries = []
     fills: dict[str, object] = {}
+    row_steps: list[dict] = []
     for no, step in enumerate(steps, start=1):
         action, column = step["action"], step.get("column_name")
         if enabled is not None and (action, column) not in enabled:
             continue
         before_rows, before_cols = rows, len(current.columns)
         status = "done"
-        nxt = current
+        nxt, learned = current, None
         try:
             if column is not None and column not in current.columns:
                 status = "skipped"
@@ -325,35 +348,36 @@ def apply_cleaning(df: DataFrame, plan: DataFrame | list, protected: Sequence[st
             elif action == "dedupe_keys":
                 nxt = _written(dedupe_keys(current, [column], "first", order=id_col or column))
             elif action == "drop_sparse_columns":
-                nxt = current.drop(column)
+                learned = {"action": "drop", "columns": [column]}
             elif action == "missing_indicators":
-                nxt = missing_indicators(current, [column])
+                learned = {"action": action, "columns": [column]}
             elif action in ("impute_numeric", "impute_categorical"):
                 if column not in fills:
                     fills = _batch_fills(current, steps[no - 1:], enabled)
-                value = fills.get(column)
-                if action == "impute_numeric":
-                    nxt = current.withColumn(column, F.coalesce(col(column).cast("double"),
-                                                                F.lit(value).cast("double")))
-                else:
-                    nxt = current.withColumn(column, F.coalesce(col(column).cast("string"), F.lit(value)))
+                learned = {"action": action, "columns": [column], "value": fills.get(column)}
             elif action == "clip_outliers":
                 if step.get("lower") is None or step.get("upper") is None:
                     raise ValueError("clip_outliers needs both bounds")
-                nxt = clip_outliers(current, {column: (step["lower"], step["upper"])})
+                learned = {"action": action, "columns": [column], "lower": step["lower"], "upper": step["upper"]}
             elif action == "convert_types":
-                nxt = convert_types(current, {column: conversion_target(current, column)})
+                if step.get("target_type") not in ("double", "timestamp"):
+                    raise ValueError("convert_types needs the target type double or timestamp")
+                learned = {"action": action, "columns": [column], "target_type": step["target_type"]}
             elif action == "drop_constant_columns":
-                nxt = drop_decided(current, constant_column_decisions(current, protected))
+                decisions = constant_column_decisions(current, protected).where("dropped").select("column_name")
+                learned = {"action": "drop", "columns": [r.column_name for r in decisions.collect()]}
             else:
                 raise ValueError(f"unknown cleaning action {action!r}")
+            if learned:
+                nxt = apply_row_step(current, learned)
             nxt.schema  # analyse now so that a bad step fails here, not later
             if action in ("dedupe_rows", "dedupe_keys"):
                 rows = nxt.count()
             current = nxt
+            row_steps += [learned] if learned else []
         except Exception as exc:
             log.warning("cleaning step %s %s failed: %s", action, column, exc)
             status = "failed"
         entries.append((no, action, column, status, before_rows, rows, before_cols, len(current.columns)))
     log_df = df.sparkSession.createDataFrame(entries, LOG_SCHEMA)
-    return CleaningResult(current, log_df)
+    return CleaningResult(current, log_df, row_steps)

@@ -106,19 +106,6 @@ def numeric_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
                       "mean", "std", "min", "max", "q25", "median", "q75")
 
 
-def two_pass_std(long: DataFrame, keys: Sequence[str], shifts: DataFrame) -> DataFrame:
-    """Sample standard deviation per group, computed on values shifted by the group minimum.
-
-    Large-magnitude values (such as numeric ids) lose precision in a
-    one-pass variance; subtracting the group minimum first is exact for
-    values of similar magnitude and keeps the spread at full precision. The
-    shift table has one row per group, so broadcasting it is bounded by the
-    number of groups (columns).
-    """
-    j = long.join(F.broadcast(shifts.select(*keys, F.col("min").alias("_shift"))), list(keys))
-    return j.groupBy(*keys).agg(F.stddev_samp(F.col("value") - F.col("_shift")).alias("std"))
-
-
 def top_values(tables: Mapping[str, DataFrame], k: int = 5) -> DataFrame:
     """Per text column: the ``k`` most frequent values (ties by value) and the mean value length."""
     parts = []
@@ -162,16 +149,21 @@ def masked_samples(tables: Mapping[str, DataFrame], orders: Mapping[str, Sequenc
 
 def feature_profile(features: DataFrame, exclude: Sequence[str] = ("account_id", "transaction_date"),
                     zero_flag: float = 0.9, missing_flag: float = 0.5) -> DataFrame:
-    """Per feature: missing and zero rates, distinct count, mean, std, extremes, and two flags."""
+    """Per feature: missing and zero rates, distinct count, mean, std, extremes, and two flags.
+
+    Values are told apart, and from zero, after rounding to 6 decimals, so that the order in which a day's
+    amounts were summed makes no difference.
+    """
     names = [c for c in features.columns if c not in exclude]
     long = long_values("features", features, names, as_type="double").withColumnRenamed("column_name", "feature")
+    rounded = F.round("value", 6) + F.lit(0.0)              # -0.0 and 0.0 are one value
     stats = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("_rows"),
         count_where(F.col("value").isNull()).alias("_missing"),
-        F.count_distinct("value").alias("distinct_count"),
+        F.count_distinct(rounded).alias("distinct_count"),
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
-        count_where(F.col("value") == 0).alias("_zeros"),
+        count_where(rounded == 0).alias("_zeros"),
     )
     out = stats.select(
         "feature", ratio_or_null(F.col("_missing"), F.col("_rows")).alias("missing_rate"), "distinct_count",

@@ -261,7 +261,7 @@ def run_cleaning(spark: SparkSession, df: DataFrame) -> cl.CleaningResult:
     result.table.write.parquet(f"{out}/cleaned")
     cleaned = spark.read.parquet(f"{out}/cleaned")
     result.log.write.parquet(f"{out}/step_log")
-    return cl.CleaningResult(cleaned, spark.read.parquet(f"{out}/step_log"))
+    return cl.CleaningResult(cleaned, spark.read.parquet(f"{out}/step_log"), result.row_steps)
 
 
 def apply_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,8 +463,8 @@ def _feature_profile_sql() -> str:
     from riskloom.plans.transaction_features import DAILY_FEATURES_SQL
 
     parts = [f"SELECT '{m}' AS feature, (count(*) - count({m})) / count(*) AS missing_rate, "
-             f"count(DISTINCT {m}) AS distinct_count, avg({m}) AS mean, stddev_samp({m}) AS std, "
-             f"min({m})::DOUBLE AS min, max({m})::DOUBLE AS max, count(*) FILTER (WHERE {m} = 0) / count(*) AS zero_rate "
+             f"count(DISTINCT round({m}, 6)) AS distinct_count, avg({m}) AS mean, stddev_samp({m}) AS std, "
+             f"min({m})::DOUBLE AS min, max({m})::DOUBLE AS max, count(*) FILTER (WHERE round({m}, 6) = 0) / count(*) AS zero_rate "
              f"FROM d" for m in _DAILY_MEASURES]
     return (f"WITH d AS ({DAILY_FEATURES_SQL}) SELECT *, zero_rate > 0.9 AS high_zero, missing_rate > 0.5 AS "
             f"high_missing FROM (" + " UNION ALL ".join(parts) + ")")

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from riskloom.operators.corrections import current_view
 from riskloom.session import new_run_dir, shared_dir
-from riskloom.sources.landing import land_transactions, latest_landing
+from riskloom.sources.landing import land_transactions
 from riskloom.sources.tables import TRANSACTION_SCHEMA, TRANSACTION_TABLE, ddl, read_table
 from riskloom.streaming.keyed_state import merge_delivery, read_state
 
@@ -28,8 +28,7 @@ def txn_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     schema = T.StructType.fromDDL(ddl(TRANSACTION_SCHEMA))
     out = _stable_dir(spark, "txn_landing", data_dir)
-    land_transactions(read_table(spark, data_dir, TRANSACTION_TABLE), out, schema)
-    curated, quarantine = latest_landing(spark, out)
+    curated, quarantine = land_transactions(read_table(spark, data_dir, TRANSACTION_TABLE), out, schema)
     names = [f.name for f in schema.fields]
     good = curated.select(*names, "txn_date", F.lit(None).cast("string").alias("reject_reason"))
     return good.unionByName(quarantine.select(*names, "txn_date", "reject_reason"))

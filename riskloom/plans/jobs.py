@@ -26,7 +26,7 @@ from riskloom.operators import profiling as pr
 from riskloom.operators import transactions as tx
 from riskloom.operators import txn_quality as tq
 from riskloom.operators.catalog import inferred_roles, txn_column_resolution
-from riskloom.operators.cleaning import apply_cleaning
+from riskloom.operators.cleaning import apply_cleaning, apply_row_steps
 from riskloom.operators.screening import flagged_columns
 from riskloom.plans.application_quality import QualityReport, quality_report, recommended_plan, run_cleaning
 from riskloom.plans.catalog_screening import screen_table
@@ -47,12 +47,16 @@ def _write_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str)
 
 @dataclass(frozen=True)
 class ModelColumns:
-    """The columns of a modelling table that have a part of their own; ``barred`` ones never reach the model."""
+    """The columns of a modelling table that have a part of their own; ``barred`` ones never reach the model.
+
+    ``account`` links the table to a transaction log, where there is one.
+    """
 
     label: str = LABEL
     id: str = ID_COLUMN
     time: str = OBSERVATION_TIME
     barred: tuple[str, ...] = ()
+    account: str = "account_id"
 
     def flagged(self, table: DataFrame) -> list[str]:
         return flagged_columns(screen_table(table, self.label, self.id, self.time))
@@ -68,7 +72,7 @@ def _model_and_evaluate(spark: SparkSession, table: DataFrame, raw_flags: list[s
     rows = _write(md.time_split(labelled_rows(table, cols.label), cols.time, cols.id), f"{out}/split_rows")
     features = md.model_features(rows, excluded)
     trained = md.fit(md.gbt_pipeline(features), rows.where(F.col("split") == "train"), features, cols.label)
-    trained.model.write().save(f"{out}/model")
+    trained.save(spark, f"{out}/model")
     scores = _write(trained.score(rows, [cols.id, "split", cols.label]), f"{out}/scores")
     test = scores.where(F.col("split") == "test")
     scored = test.select(F.col(cols.id).alias("application_id"), "score", F.col(cols.label).alias("label"))
@@ -86,10 +90,12 @@ def _clean_table(table: DataFrame, out: str, cols: ModelColumns = ModelColumns()
     found = quality_report(table, cols.label, cols.id)
     report = QualityReport(**{f.name: _write(getattr(found, f.name), f"{out}/quality/{f.name}") for f in fields(found)})
     _write(report.score(), f"{out}/quality/score")
-    protected = (cols.label, cols.id, cols.time, "account_id")
+    protected = (cols.label, cols.id, cols.time, cols.account)
     plan = _write(recommended_plan(table, report, protected, cols.id), f"{out}/cleaning_plan")
     cleaning = apply_cleaning(table, plan, protected, id_col=cols.id)
     _write(cleaning.log, f"{out}/cleaning_log")
+    steps = [(i, json.dumps(step)) for i, step in enumerate(cleaning.row_steps)]
+    _write_rows(table.sparkSession, steps, "step_no int, step string", f"{out}/cleaning_steps")
     return _write(cleaning.table, f"{out}/cleaned")
 
 
@@ -137,18 +143,41 @@ def transaction_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily
 
 
-def table_plus_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entry C: window features from the log attached to the cleaned applications, then train and evaluate."""
-    out = new_run_dir(spark, "table_plus_log_job")
-    apps = read_table(spark, data_dir, APPLICATION_TABLE)
-    log = read_table(spark, data_dir, TRANSACTION_TABLE)
-    cleaned = _clean_table(apps, out)
+def train_with_history(table: DataFrame, log: DataFrame, cols: ModelColumns, out: str) -> DataFrame:
+    """As :func:`train_on_table`, with look-back features of each row's account taken from a transaction log.
+
+    :func:`score_with_history` scores new rows with what is written under ``out``.
+    """
+    cleaned = _clean_table(table, out, cols)
     daily = _write(tx.account_daily_features(tx.normalize_transactions(log, keep=())), f"{out}/daily_features")
-    obs = tx.observations(apps)
+    obs = tx.observations(table, cols.account, cols.time)
     window = _write(tx.account_window_features(daily, obs), f"{out}/window_features")
     _write(tx.cutoff_audit(daily, obs), f"{out}/cutoff_audit")
-    merged = _write(tx.attach_features(cleaned, window), f"{out}/merged")
-    return _model_and_evaluate(spark, merged, flagged_columns(screen_table(apps)), out)
+    merged = _write(tx.attach_features(cleaned, window, cols.account, cols.time), f"{out}/merged")
+    return _model_and_evaluate(table.sparkSession, merged, cols.flagged(table), out, cols)
+
+
+def score_with_history(rows: DataFrame, daily: DataFrame, trained: md.TrainedModel, steps: list[dict], cols: ModelColumns) -> DataFrame:
+    """ID and score of new rows, cleaned with the values learned in training.
+
+    ``daily`` holds the accounts' daily features. A score depends on nothing but its own row and the days of
+    its account before the row's date.
+    """
+    obs = tx.observations(rows, cols.account, cols.time)
+    history = daily.join(obs.select("account_id").distinct(), "account_id", "left_semi")
+    features = tx.account_window_features(history, obs)
+    return trained.score(tx.attach_features(apply_row_steps(rows, steps), features, cols.account, cols.time), [cols.id])
+
+
+def load_cleaning_steps(spark: SparkSession, folder: str) -> list[dict]:
+    """The cleaning steps that a training run saved under its folder."""
+    return [json.loads(r.step) for r in spark.read.parquet(f"{folder}/cleaning_steps").orderBy("step_no").collect()]
+
+
+def table_plus_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry C: window features from the log attached to the cleaned applications, then train and evaluate."""
+    return train_with_history(read_table(spark, data_dir, APPLICATION_TABLE), read_table(spark, data_dir, TRANSACTION_TABLE),
+                              ModelColumns(), new_run_dir(spark, "table_plus_log_job"))
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

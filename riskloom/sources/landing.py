@@ -37,32 +37,42 @@ def land_transactions(txns: DataFrame, out_dir: str, schema: T.StructType | None
     """Write good rows to a table partitioned by ``txn_date`` and bad rows, with reasons, to quarantine.
 
     Each run writes a new, time-ordered run folder under ``out_dir`` and
-    nothing is deleted; :func:`latest_landing` reads the newest run, so
-    re-running over the same input replaces the current output instead of
+    nothing is deleted; :func:`latest_landing` reads the newest complete run,
+    so re-running over the same input replaces the current output instead of
     adding to it. Returns both tables as read back.
     """
     checked = validate_transactions(txns, schema)
     spark = txns.sparkSession
-    run = f"{out_dir.rstrip('/')}/run={time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    run = f"{out_dir.rstrip('/')}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     good = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     # Rebalance on the partition column: AQE sizes the write tasks, splitting a hot date and merging small ones.
     good.hint("rebalance", "txn_date").write.partitionBy("txn_date").parquet(f"{run}/curated")
     checked.where(F.col("reject_reason").isNotNull()).write.parquet(f"{run}/quarantine")
-    # A delivery may have no good row, and then no file to infer a schema from.
-    return spark.read.schema(good.schema).parquet(f"{run}/curated"), spark.read.schema(checked.schema).parquet(f"{run}/quarantine")
+    return _read_run(spark, run, checked.schema)
 
 
-def latest_landing(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The curated and quarantine tables of the newest landing run under ``out_dir``."""
+def _read_run(spark: SparkSession, run: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """A delivery may have no good or no bad row, and then no file to infer a schema from."""
+    good = T.StructType([f for f in schema.fields if f.name != "reject_reason"])
+    return spark.read.schema(good).parquet(f"{run}/curated"), spark.read.schema(schema).parquet(f"{run}/quarantine")
+
+
+def latest_landing(spark: SparkSession, out_dir: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """The curated and quarantine tables of the newest complete landing run under ``out_dir``.
+
+    ``schema`` is that of the delivered rows. A run is complete once both tables carry the writer's success mark.
+    """
     from pyarrow import fs as pafs
 
     filesystem, inner = pafs.FileSystem.from_uri(_uri(out_dir.rstrip("/")))
-    runs = sorted(i.base_name for i in filesystem.get_file_info(pafs.FileSelector(inner))
-                  if i.type == pafs.FileType.Directory and i.base_name.startswith("run="))
-    if not runs:
-        raise FileNotFoundError(f"no landing run under {out_dir}")
-    run = f"{out_dir.rstrip('/')}/{runs[-1]}"
-    return spark.read.parquet(f"{run}/curated"), spark.read.parquet(f"{run}/quarantine")
+    runs = sorted((i for i in filesystem.get_file_info(pafs.FileSelector(inner))
+                   if i.type == pafs.FileType.Directory and i.base_name.startswith("run=")), key=lambda i: i.base_name)
+    for run in reversed(runs):
+        marks = filesystem.get_file_info([f"{run.path}/{part}/_SUCCESS" for part in ("curated", "quarantine")])
+        if all(m.type == pafs.FileType.File for m in marks):
+            checked = validate_transactions(spark.createDataFrame([], schema)).schema
+            return _read_run(spark, f"{out_dir.rstrip('/')}/{run.base_name}", checked)
+    raise FileNotFoundError(f"no complete landing run under {out_dir}")
 
 
 # Formats recognised by file extension.
