@@ -123,9 +123,12 @@ def test_apply_cleaning_logs_every_step(spark):
 def test_feature_profile_matches_sql(spark, sf001, oracle):
     got = aq.feature_profile(spark, sf001).collect()
     want = oracle(aq.FEATURE_PROFILE_SQL)
-    cols = [c for c in want[0] if c != "distinct_count"]
-    assert_same_rows(got, want, ["feature"], cols)
-    # Daily sums and means are floating-point sums whose last bits depend on summation order, so
-    # their distinct counts may differ by a handful between engines.
-    by = {r["feature"]: r["distinct_count"] for r in want}
-    assert all(abs(r.distinct_count - by[r.feature]) <= max(5, 0.002 * by[r.feature]) for r in got)
+    assert_same_rows(got, want, ["feature"])
+
+
+def test_plan_names_the_type_of_each_conversion(spark, sf001):
+    plan = aq.cleaning_plan(spark, sf001).collect()
+    targets = {r.column_name: r.suggested_type for r in aq.type_mismatches(spark, sf001).collect()}
+    assert {r.column_name: r.target_type for r in plan if r.action == "convert_types"} == {
+        c: t for c, t in targets.items() if c not in aq.CLEANING_PROTECTED}
+    assert all(r.target_type is None for r in plan if r.action != "convert_types")

@@ -9,7 +9,7 @@ import tempfile
 from riskloom.operators import transactions as tx
 from riskloom.operators.corrections import current_view, latest_versions, merge_versions
 from riskloom.sources.delimited import read_delimited
-from riskloom.sources.landing import header_check, validate_transactions
+from riskloom.sources.landing import header_check, land_transactions, latest_landing, validate_transactions
 from riskloom.sources.results import append_results, read_results
 from riskloom.streaming import keyed_state, transactions as st
 
@@ -159,3 +159,18 @@ def test_headers_are_checked_per_file(spark, tmp_path):
                                                           ["is_id", "remark"]).collect()}
     assert got == {"good.csv": (True, [], ["remark"]), "short.csv": (False, ["table_name"], []),
                    "void.csv": (False, ["table_name", "column_name"], [])}
+
+
+def test_landing_without_good_or_bad_rows_and_half_written_runs(spark, tmp_path):
+    schema = "txn_id string, account_id string, txn_time string, txn_amount double"
+    good, bad = ("T1", "A1", "2024-01-02 03:04:05", 1.0), ("T2", None, "never", None)
+    for rows in ([good], [bad], []):
+        df = spark.createDataFrame(rows, schema)
+        land_transactions(df, str(tmp_path))
+        curated, quarantine = latest_landing(spark, str(tmp_path), df.schema)
+        assert [r.txn_id for r in curated.collect()] == [r[0] for r in rows if r == good]
+        assert [(r.txn_id, r.reject_reason) for r in quarantine.collect()] == [(r[0], "missing_account") for r in rows if r == bad]
+    land_transactions(spark.createDataFrame([good], schema), str(tmp_path))
+    # A newer run that stopped before its second table was written.
+    validate_transactions(spark.createDataFrame([bad], schema)).write.parquet(str(tmp_path / "run=9999" / "curated"))
+    assert latest_landing(spark, str(tmp_path), df.schema)[0].first().txn_id == "T1"
