@@ -13,12 +13,12 @@ from. Rows with a null language are not learned from. Texts are read whole.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
@@ -26,7 +26,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField,
 from riskloom.llm.text import WordNumbers, blocks
 
 BUCKETS = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def ngrams(words: list[bytes], longest: int = 4) -> tuple[np.ndarray, np.ndarray]:

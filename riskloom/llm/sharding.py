@@ -1,7 +1,7 @@
 """Shards that follow a Hilbert curve through several metadata columns.
 
-Each column is cut into 32 classes at its own approximate quantiles; the classes are the
-coordinates of a cell, and rows are sorted by the cell's index on the Hilbert curve. Neighbours on
+Each column is cut into 32 classes at its own quantiles, text in the order of its whole values; the
+classes are the coordinates of a cell, and rows are sorted by the cell's index on the Hilbert curve. Neighbours on
 the curve are neighbours in every column, so each shard covers a small box of all columns and
 readers can skip shards by the minimum and maximum of any of them.
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riskloom.functions.ranking import global_row_number
+from riskloom.functions.ranking import global_row_number, running_totals
 
 BITS = 5
 
@@ -57,18 +57,20 @@ def hilbert_index(coordinates: Sequence[Column], bits: int = BITS) -> Column:
     return F.aggregate(corners, start, step, lambda a: a["index"])
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number in the same order: text by its first seven bytes."""
-    c = F.col(f"`{name}`")
-    if isinstance(df.schema[name].dataType, StringType):
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
-    return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
+def _text_edges(df: DataFrame, name: str, cuts: Sequence[float]) -> list[str]:
+    """Values of a text column that cut its rows into equal parts, found in the sorted table of distinct values."""
+    counts = df.select(F.col(f"`{name}`").alias("value")).where("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = global_row_number(counts, [F.col("value")], "place")
+    total = ranked.agg(F.sum("n")).first()[0] or 0
+    summed = running_totals(ranked, "place", ["n"], descending=False)
+    edges = summed.agg(*[F.min(F.when(F.col("n_cum") > cut * total, F.col("value"))).alias(f"e{i}") for i, cut in enumerate(cuts)]).first()
+    return [e for e in edges if e is not None]
 
 
-def _class(number: Column, edges: list[float]) -> Column:
-    """How many edges the number reaches; 0 for null."""
-    reached = F.filter(F.lit(edges).cast("array<double>"), lambda edge: edge <= number)
-    return F.when(number.isNull(), 0).otherwise(F.size(reached))
+def _class(value: Column, edges: list, kind: str) -> Column:
+    """How many edges the value reaches; 0 for null."""
+    reached = F.filter(F.lit(edges).cast(f"array<{kind}>") if edges else F.array().cast(f"array<{kind}>"), lambda edge: edge <= value)
+    return F.when(value.isNull(), 0).otherwise(F.size(reached))
 
 
 def hilbert_shards(df: DataFrame, dims: Sequence[str], tie: Sequence[str], shards: int = 16) -> DataFrame:
@@ -77,10 +79,12 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], tie: Sequence[str], shard
     ``tie`` names columns that order rows of one cell. Select only the columns you need first:
     the ranked rows are written to the shared folder once.
     """
-    numbers = [_number(df, d) for d in dims]
     cuts = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    edges = df.agg(*[F.percentile_approx(x, cuts, 2000).alias(f"e{i}") for i, x in enumerate(numbers)]).first()
-    cells = [_class(x, list(e or [])) for x, e in zip(numbers, edges)]
+    texts = [d for d in dims if isinstance(df.schema[d].dataType, StringType)]
+    numbers = {d: F.nanvl(F.col(f"`{d}`").cast("double"), F.lit(None).cast("double")) for d in dims if d not in texts}
+    found = df.agg(F.lit(0), *[F.percentile_approx(x, cuts, 2000).alias(f"e{i}") for i, x in enumerate(numbers.values())]).first()[1:]
+    edges = {d: list(e or []) for d, e in zip(numbers, found)} | {d: _text_edges(df, d, cuts) for d in texts}
+    cells = [_class(numbers.get(d, F.col(f"`{d}`")), edges[d], "string" if d in texts else "double") for d in dims]
     keyed = df.select(F.struct("*").alias("row"), hilbert_index(cells).alias("curve_index"))
     order = [F.col("curve_index"), *[F.col(f"row.`{c}`") for c in tie]]
     ranked = global_row_number(keyed, order, "place").withColumn("place", F.col("place") - 1)

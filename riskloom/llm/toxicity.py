@@ -2,8 +2,9 @@
 
 The field tags each word as toxic or not. Its features are the word itself, its first three to six
 bytes and its last three. Labelled words come from document labels: word beginnings that occur in
-toxic documents far beyond chance, chosen one after the other so that each explains documents the
-earlier ones leave open. All words of clean documents are clean.
+toxic documents far beyond chance, chosen one after the other until each toxic document holds several, so
+that a passage copied many times does not mark all of its words. All words of clean documents are clean; the
+other words of toxic documents may be either and teach nothing.
 
 A document's score is the probability that it holds a toxic word at all, calibrated on the
 training sample; its spans are runs of words whose forward-backward marginal is over a half.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 from zlib import crc32
 
 import numpy as np
@@ -113,10 +115,15 @@ def any_odds(total: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(np.expm1(np.minimum(total, 50)), 1e-12))
 
 
-def label_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, marks: np.ndarray, chance: float = 1e-3) -> np.ndarray:
-    """Feature buckets that mark toxic words. ``marks``: buckets of each distinct word."""
+def label_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, marks: np.ndarray, chance: float = 1e-2,
+                lift: float = 5.0, enough: int = 8) -> np.ndarray:
+    """Feature buckets that mark toxic words. ``marks``: buckets of each distinct word.
+
+    The odds of a toxic document are ``lift`` times higher or more where a mark occurs, and a bucket that has
+    nothing to do with toxicity is taken with a probability of at most ``chance``.
+    """
     toxic = toxic.astype(bool)
-    open_, found, rate = toxic.copy(), [], toxic.mean()
+    open_, found, rate = toxic * enough, [], toxic.mean()         # marks that each document still takes
 
     def holders(docs: np.ndarray, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Distinct pairs of a document and a bucket that it holds."""
@@ -140,16 +147,17 @@ def label_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, marks: np.
         clean += np.bincount(holders(chosen, often)[1], minlength=SIZE)
     limit = -np.log(chance / max(1, len(np.unique(pairs[1]))))
     while True:
-        hits = np.bincount(pairs[1][open_[pairs[0]]], minlength=SIZE)
+        hits = np.bincount(pairs[1][open_[pairs[0]] > 0], minlength=SIZE)
+        hits[found] = 0
         n = np.maximum(hits + clean, 1)
         share = np.clip(hits / n, 1e-9, 1 - 1e-9)
         # Chernoff bound on the chance of such a share among documents that have nothing to do with it.
-        proof = np.where(share > 0.9, n * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))), 0)
+        proof = np.where(share / (1 - share) > lift * rate / (1 - rate), n * (share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))), 0)
         best = int(proof.argmax())
         if proof[best] < limit:
             return np.array(found, np.int64)
         found.append(best)
-        open_[pairs[0][pairs[1] == best]] = False
+        open_[pairs[0][pairs[1] == best]] -= 1
 
 
 def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
@@ -164,17 +172,33 @@ def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str
     part = F.when(F.col("label") == 1, toxic / counts[1]).otherwise(clean / counts[0])
     # A small written table, so the texts are filtered where they are read.
     keys = materialize(known.where(F.col("turn") < part * 1_000_000).select("key", "label"), "toxic_sample")
-    sample = df.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(keys, "key").select("text", "label").toPandas()
-    if not 0 < sample["label"].sum() < len(sample):
+    # The chosen texts are written by tasks and numbered here in small lots: only word numbers stay in memory.
+    sample = materialize(df.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).join(keys, "key").select(
+        "text", F.col("label").cast("int").alias("label")), "toxic_texts")
+    numbers, words, lengths, label = WordNumbers(features, most=1 << 30), [], [], []
+    rows = sample.toLocalIterator()
+    while lot := list(islice(rows, 200)):
+        word, n = numbers.of([r.text for r in lot])
+        words.append(word)
+        lengths.append(n)
+        label += [r.label for r in lot]
+    if not 0 < sum(label) < len(label):
         return ToxicModel()
-    numbers = WordNumbers(features, most=1 << 30)
-    word, lengths = numbers.of(list(sample["text"]))
-    label, doc = sample["label"].to_numpy(), np.repeat(np.arange(len(sample)), lengths)
+    return learn(numbers, np.concatenate(words), np.concatenate(lengths), np.array(label), counts, field_docs, rounds)
+
+
+def learn(numbers: WordNumbers, word: np.ndarray, lengths: np.ndarray, label: np.ndarray, counts: dict[int, int],
+          field_docs: int, rounds: int) -> ToxicModel:
+    """The model of a sample: its word numbers one text after the other, the length and label of each text.
+
+    ``counts`` says how many documents have each label in all.
+    """
+    every, every_length, doc = word, lengths, np.repeat(np.arange(len(label)), lengths)
     marks = label_words(word, doc, label, numbers.values[:, [0, 2, 3, 4]])
     is_mark = np.isin(numbers.values[:, [0, 2, 3, 4]], marks).any(axis=1)
     tag = is_mark[word] & (label[doc] == 1)
     # Toxic documents in which no word was labelled teach nothing.
-    marked = np.bincount(doc[tag], minlength=len(sample)) > 0
+    marked = np.bincount(doc[tag], minlength=len(label)) > 0
     told = ((label == 0) & (np.cumsum(label == 0) <= field_docs / 2)) | (marked & (np.cumsum(marked) <= field_docs / 2))
     keep = told[doc]
     e_of, chains, tag, word = numbers.values[word[keep]], Chains(lengths[told]), tag[keep], word[keep]
@@ -183,13 +207,15 @@ def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str
     speed, step_speed = np.full(SIZE, 1e-3), np.full(3, 1e-3)
     own = np.ones(len(tag), bool)                      # the next word belongs to the same document
     own[np.cumsum(lengths[told])[lengths[told] > 0] - 1] = False
+    sure = tag | (label[doc[keep]] == 0)               # the other words of toxic documents may be either
     here = np.flatnonzero(own)
+    here = here[sure[here] & sure[here + 1]]
     for _ in range(rounds):
         e = weights[e_of].sum(axis=1)
         forward, _ = chains.forward(e, steps)
         back = chains.backward(e, steps)
         miss = tag - 1 / (1 + np.exp(-np.clip(forward + back, -50, 50)))
-        grad = np.bincount(e_of.ravel(), np.repeat(miss, 6), SIZE) - 1e-3 * weights
+        grad = np.bincount(e_of.ravel(), np.repeat(np.where(sure, miss, 0), 6), SIZE) - 1e-3 * weights
         after = e[here + 1] + back[here + 1]
         ways = np.stack([np.zeros(len(here)), steps[0] + after, forward[here] + steps[1], forward[here] + steps[2] + after])
         ways = np.exp(ways - ways.max(axis=0))
@@ -203,10 +229,11 @@ def fit(df: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str
     model.weights, model.steps = weights.astype(np.float32), steps
     # Calibration: a logistic curve through the sample's own document odds, at the labels' true shares.
     emit = weights[numbers.values].sum(axis=1)
-    texts, odds = list(sample["text"]), []
-    for i, j in blocks(texts):
-        word, lengths = numbers.of(texts[i:j])
-        odds.append(any_odds(Chains(lengths).forward(emit[word], steps)[1]))
+    ends, odds = np.cumsum(every_length), []
+    for part in np.array_split(np.arange(len(label)), 1 + len(label) // 500):
+        if len(part):
+            emitted = emit[every[ends[part[0]] - every_length[part[0]]:ends[part[-1]]]]
+            odds.append(any_odds(Chains(every_length[part]).forward(emitted, steps)[1]))
     x = np.concatenate(odds)
     weight = np.where(label == 1, counts[1] / (label == 1).sum(), counts[0] / (label == 0).sum())
     weight, a, b = weight / weight.sum(), 1.0, 0.0

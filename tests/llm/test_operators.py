@@ -171,6 +171,27 @@ def test_shards_hold_equal_counts_without_gaps(spark):
     assert {len(x) for x in slots.values()} <= {6, 7} and all(sorted(x) == list(range(len(x))) for x in slots.values())
 
 
+def test_shards_follow_the_curve_through_whole_values(spark):
+    # Sources that differ only after a long common beginning, one of them with half of all rows.
+    names = [f"https://example.org/archive/{c}" for c in "abcdefgh"]
+    rows = [(i, names[i % 16 % 9 % 8] if i % 11 else None, float(i * 37 % 101)) for i in range(640)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size double")
+    got = sorted(sharding.hilbert_shards(df, ["source", "size"], ["doc_id"], shards=4).collect(), key=lambda r: (r.shard, r.slot))
+    assert [(r.curve_index, r.row.doc_id) for r in got] == sorted((r.curve_index, r.row.doc_id) for r in got)
+
+    def classes(values):
+        known = sorted(v for v in values if v is not None)
+        edges = [known[int(k / 32 * len(known))] for k in range(1, 32)]
+        return [0 if v is None else sum(e <= v for e in edges) for v in values]
+
+    by_id = {r.row.doc_id: r.curve_index for r in got}
+    source = dict(zip(range(640), classes([r[1] for r in rows])))
+    assert len({source[i] for i in range(640)}) == 9                # eight names and null
+    cells = spark.createDataFrame([(i, c, d) for (i, c), d in zip(source.items(), classes([r[2] for r in rows]))], "i long, c int, d int")
+    expected = {r.i: r.h for r in cells.select("i", sharding.hilbert_index([F.col("c"), F.col("d")]).alias("h")).collect()}
+    assert sum(by_id[i] != expected[i] for i in by_id) <= 0.1 * 640     # numbers are cut at approximate quantiles
+
+
 def test_blocks_go_to_the_highest_quotients_and_shards_keep_the_mix(spark):
     targets = {"a": 5300.0, "b": 2600.0, "c": 900.0, None: 130.0}
     df = spark.createDataFrame([(k, int(v), v) for k, v in targets.items()], "source string, source_size long, target double")
@@ -204,7 +225,7 @@ def test_languages_are_told_apart(spark):
     df = spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate(texts)], "doc_id long, text string, lang string")
     model = language_id.fit(df.where("doc_id < 90"))
     assert all(x.lang_pred == x.row.lang for x in language_id.identify(df.where("doc_id >= 90"), model).collect())
-    odd = {x.row.doc_id: x for x in language_id.identify(frame(spark, [None, "", "12 !?"]), model).collect()}
+    odd = {x.row.doc_id: x for x in language_id.identify(frame(spark, [None, "", "12 !?", "\u00bd \u00b2 \u2460 \u2167"]), model).collect()}
     assert all(x.lang_pred == "und" and x.score == 0 for x in odd.values())
 
 
@@ -225,6 +246,19 @@ def test_toxic_words_are_found_with_their_place(spark):
         assert [r.row.text[s.start:s.end] for s in r.spans] == ["grumbleword"] * (r.row.doc_id % 4 == 0)
 
 
+def test_toxic_words_of_every_language_are_marked(spark):
+    # Made-up texts in two languages; the second one's toxic words share only their beginning, and one text comes often.
+    r = random.Random(21)
+    texts = prose(22, 900, 30, 60)
+    for i in range(0, 900, 6):
+        texts[i] += " grumble" if i % 12 else " " + " ".join("vexo" + "".join(r.choices("abcdef", k=3)) for _ in range(3))
+    texts[6:300:6] = [texts[6]] * 49
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(600)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs, labels)).where("row.doc_id >= 600").collect()
+    assert np.mean([(x.score >= 0.3) == (x.row.doc_id % 6 == 0) for x in scored]) > 0.98
+
+
 def test_chain_marginals_match_enumeration():
     e, t = np.array([0.3, -1.0, 2.0]), np.array([0.5, -0.2, 1.1])
     weight, hot = 0.0, np.zeros(3)
