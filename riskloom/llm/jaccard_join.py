@@ -10,8 +10,10 @@ in shingles. What remains is joined region by region, in ever smaller groups:
 
 1. regions with the same members are one; their likely links give groups of related documents;
 2. each group is joined exactly, in one task if it is small;
-3. a large group is cut into chunks that all meet the group's first chunk. Whatever this leaves
-   outside the largest cluster then meets every chunk, so no pair of different clusters is missed.
+3. a large group gets pivots of its own, some of its documents. Each document lives in the region of
+   its nearest pivot and also asks in every region that the triangle inequality leaves open. It need
+   not ask around a pivot that it links with: whatever lives there either links with that pivot too or
+   asks itself. So a mass of near copies is joined by its links with the pivots alone.
 
 Documents under ``size`` words have one shingle, the whole text; null texts and texts without words
 have none and link with nothing. Equal texts are one set throughout. Rows of one key count as one
@@ -26,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import WordNumbers, blocks
@@ -105,19 +107,24 @@ def likely_links(sizes: np.ndarray, signs: list[bytes], percent: int) -> tuple[n
     return np.concatenate([empty, *left]), np.concatenate([empty, *right])
 
 
-def exact_links(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the sets ``a`` and the sets ``b`` (positions), by counting the shingles that they share."""
-    if not len(a) or not len(b):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def shared_shingles(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of the sets ``a`` (positions), how many shingles it shares with each of the sets ``b``."""
     lengths = np.array([len(s) for s in sets])
     every, at = np.unique(np.concatenate(sets), return_inverse=True)
-    held = np.split(at, np.cumsum(lengths)[:-1])
-    found, row = ([], []), np.zeros(len(every), bool)
+    held, row = np.split(at, np.cumsum(lengths)[:-1]), np.zeros(len(every), bool)
     other, owner = np.concatenate([held[j] for j in b]), np.repeat(np.arange(len(b)), lengths[b])
     for i in a:
         row[held[i]] = True
-        shared = np.bincount(owner[row[other]], minlength=len(b))
+        yield np.bincount(owner[row[other]], minlength=len(b))
         row[held[i]] = False
+
+
+def exact_links(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between the sets ``a`` and the sets ``b`` (positions), by counting the shingles that they share."""
+    if not len(a) or not len(b):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    lengths, found = np.array([len(s) for s in sets]), ([], [])
+    for i, shared in zip(a, shared_shingles(sets, a, b)):
         hit = b[(shared > 0) & (100 * shared >= percent * (lengths[i] + lengths[b] - shared)) & (b != i)]
         found[0].append(np.full(len(hit), i))
         found[1].append(hit)
@@ -159,12 +166,68 @@ def _links_of(df: DataFrame, percent: int) -> DataFrame:
     return df.groupBy("cell").applyInPandas(join, "a long, b long")
 
 
+def _parts(rows: str, size: str, task_rows: int, task_bytes: int) -> Column:
+    """How many tasks the column ``rows`` of sets, of ``size`` bytes together, needs."""
+    return F.greatest(F.ceil(F.col(rows) / task_rows), F.ceil(F.col(size) / task_bytes), F.lit(1)).cast("long")
+
+
+def pivot_regions(sets: DataFrame, percent: int, task_rows: int, task_bytes: int, pivots: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Links with pivots (``a``, ``b``) and the cells left to join, of groups too large for one task.
+
+    ``sets`` has ``root`` (the group), ``id``, ``key`` (which of the id's texts), ``shingles`` and
+    ``parts``, the tasks that the group needs. Up to ``pivots`` sets of each group are its pivots. A cell holds sets that live in one
+    region (``answers``) and sets that may have a link there (``asks``), a bounded number of each.
+    """
+    reach = 1 - percent / 100
+    chosen = sets.groupBy("root", "parts", F.pmod(F.xxhash64("id"), F.lit(pivots))).agg(F.min(F.struct("id", "key")).alias("x"))
+    chosen = chosen.select(F.col("root").alias("of"), F.col("parts").alias("tasks"), "x.*").join(sets.select("id", "key", F.col("shingles").alias("centre")), ["id", "key"])
+    chosen = chosen.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)))
+    dealt = sets.withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.col("parts")))
+
+    def place(some: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+        centres = centres.sort_values(["id", "key"])
+        k, names = len(centres), centres["id"].to_numpy()
+        held = [np.frombuffer(x, np.uint64) for x in [*centres["centre"], *some["shingles"]]]
+        sizes, those = np.array([len(x) for x in held]), np.arange(k, len(held))
+        if not len(those):
+            return pd.DataFrame({"id": [], "key": [], "size": [], "home": [], "away": [], "links": [], "visits": []})
+        shared = np.array(list(shared_shingles(held, np.arange(k), those)))
+        union = sizes[:k, None] + sizes[None, k:] - shared
+        away, linked = 1 - shared / union, 100 * shared >= percent * union
+        home = away.argmin(axis=0)
+        nearest = away[home, np.arange(len(those))]
+        open_to = ~linked & (away <= nearest + 2 * reach + 1e-9)
+        return pd.DataFrame({
+            "id": some["id"].to_numpy(), "key": some["key"].to_numpy(), "size": 8 * sizes[k:], "home": names[home], "away": nearest,
+            "links": [names[x] for x in linked.T],
+            "visits": [[{"region": int(names[j]), "away": float(away[j, x])} for j in np.flatnonzero(open_to[:, x])] for x in range(len(those))]})
+
+    placed = materialize(dealt.groupBy("root", "part").cogroup(chosen.groupBy("of", "part")).applyInPandas(
+        place, "id long, key long, size long, home long, away double, links array<long>, visits array<struct<region: long, away: double>>"),
+        "pivot_distances")
+    links = placed.select(F.col("id").alias("a"), F.explode("links").alias("b")).where("a <> b")
+    lives = placed.groupBy(F.col("home").alias("region")).agg(F.count("id").alias("n"), F.sum("size").alias("bytes"), F.max("away").alias("radius"))
+    lives = lives.select("region", "radius", _parts("n", "bytes", task_rows, task_bytes).alias("answer_parts"))
+    visits = placed.select("id", "key", "size", F.explode("visits").alias("v")).select("id", "key", "size", "v.*").join(lives, "region")
+    visits = visits.where(F.col("away") <= F.col("radius") + reach + 1e-9)
+    asked = visits.groupBy("region").agg(F.count("id").alias("n"), F.sum("size").alias("bytes"))
+    asked = asked.select("region", _parts("n", "bytes", task_rows, task_bytes).alias("ask_parts"))
+    yes, no, upto = F.lit(True), F.lit(False), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    part_of = lambda n: F.pmod(F.xxhash64("id", F.lit(2)), F.col(n))
+    asks = visits.join(asked, "region").withColumn("x", part_of("ask_parts")).withColumn("y", upto("answer_parts"))
+    answers = placed.withColumnRenamed("home", "region").join(lives.drop("radius"), "region").join(asked, "region")
+    answers = answers.withColumn("y", part_of("answer_parts")).withColumn("x", upto("ask_parts"))
+    cells = asks.select("region", "x", "y", "id", "key", yes.alias("asks"), no.alias("answers")).union(
+        answers.select("region", "x", "y", "id", "key", no.alias("asks"), yes.alias("answers")))
+    return links, cells
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, size: int = 5,
-                    group_rows: int = 3000, sample: int = 4000) -> DataFrame:
+                    group_rows: int = 3000, group_bytes: int = 1 << 26, sample: int = 4000) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of every row.
 
     ``sample`` rows tell which shingles are frequent. That only orders the pivots: the result does
-    not depend on it. ``group_rows`` bounds the sets that one task joins.
+    not depend on it. ``group_rows`` and ``group_bytes`` (8 a shingle) bound the sets that one task joins.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     share = min(1.0, sample / max(1, docs.count()))
@@ -237,25 +300,19 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     texts = docs.join(related, "id").select("id", "root", "text")
     sets = materialize(texts.mapInArrow(sets_of, "id long, root long, shingles binary"), "related_sets")
-    chunks = sets.groupBy("root").agg(F.ceil(F.count("id") / group_rows).alias("chunks"))
-    sets = sets.join(chunks, "root").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
-    every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
-    yes, no = F.lit(True), F.lit(False)
-    to_first = sets.withColumn("at", F.explode(F.when(F.col("chunk") == 0, every).otherwise(F.array("chunk"))))
-    first_links = materialize(_links_of(to_first.select(F.struct("root", "at").alias("cell"), "id", "shingles", yes.alias("asks"),
-                                                        yes.alias("answers")), percent), "first_links")
-    large = sets.where("chunks > 1")
-    if not large.isEmpty():
-        clusters = components(first_links)
-        placed = materialize(large.join(clusters.withColumnRenamed("root", "cluster"), "id", "left").withColumn(
-            "cluster", F.coalesce("cluster", "id")), "placed_sets")
-        main = placed.groupBy("root", "cluster").count().groupBy("root").agg(F.max_by("cluster", F.struct("count", "cluster")).alias("main"))
-        placed = placed.join(main, "root").withColumn("outside", F.col("cluster") != F.col("main"))
-        asks = placed.where("outside").select("root", "chunk", F.explode(every).alias("at"), "id", "shingles", yes.alias("asks"), no.alias("answers"))
-        answers = placed.select("root", F.explode(every).alias("chunk"), F.col("chunk").alias("at"), "id", "shingles", no.alias("asks"), yes.alias("answers"))
-        cells = asks.union(answers).select(F.struct("root", "chunk", "at").alias("cell"), "id", "shingles", "asks", "answers")
-        first_links = first_links.union(_links_of(cells, percent))
-    groups = components(first_links)
+    groups = sets.groupBy("root").agg(F.count("id").alias("n"), F.sum(F.length("shingles")).alias("bytes"))
+    sets = sets.join(groups.select("root", _parts("n", "bytes", group_rows, group_bytes).alias("parts")), "root")
+    yes, zero = F.lit(True), F.lit(0).cast("long")
+    links = _links_of(sets.where("parts = 1").select(F.struct("root", zero.alias("x"), zero.alias("y")).alias("cell"), "id", "shingles",
+                                                     yes.alias("asks"), yes.alias("answers")), percent)
+    if not groups.where((F.col("n") > group_rows) | (F.col("bytes") > group_bytes)).isEmpty():
+        large = sets.where("parts > 1").withColumn("key", F.xxhash64("shingles")).dropDuplicates(["id", "key"])
+        large = materialize(large, "large_groups")
+        with_pivots, cells = pivot_regions(large, percent, group_rows, group_bytes)
+        cells = cells.join(large.select("id", "key", "shingles"), ["id", "key"]).select(
+            F.struct("region", "x", "y").alias("cell"), "id", "shingles", "asks", "answers")
+        links = links.union(with_pivots).union(_links_of(cells, percent))
+    groups = components(links)
     roots = same.join(groups, "id", "left").select("text_key", F.col("n").alias("kind_n"), F.coalesce("root", "id").alias("component_id"))
     found = described.select("id", "n", "text_key").join(
         roots.withColumnRenamed("text_key", "kind"), (F.col("text_key") == F.col("kind")) & (F.col("n") == F.col("kind_n")), "left")

@@ -129,8 +129,8 @@ def brute_groups(texts, percent=75):
     return {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
-@pytest.mark.parametrize("group_rows", [3000, 7])
-def test_near_duplicates_match_brute_force(spark, group_rows):
+@pytest.mark.parametrize("group_rows, group_bytes", [(3000, 1 << 26), (7, 1 << 26), (3000, 2000)])
+def test_near_duplicates_match_brute_force(spark, group_rows, group_bytes):
     r, texts = random.Random(5), ODD + prose(6, 12)
     for base in prose(7, 3, 60, 90):
         for _ in range(14):                                  # near copies around the limit
@@ -139,10 +139,28 @@ def test_near_duplicates_match_brute_force(spark, group_rows):
                 w[r.randrange(len(w))] = f"edit{r.randrange(9999)}"
             texts.append(" ".join(w))
     got = {x.id: (x.n_shingles, x.component_id) for x in
-           jaccard_join.near_duplicates(frame(spark, texts), group_rows=group_rows).collect()}
+           jaccard_join.near_duplicates(frame(spark, texts), group_rows=group_rows, group_bytes=group_bytes).collect()}
     assert got == brute_groups(texts)
 
 
+def test_a_mass_of_near_copies_is_joined_by_its_pivots(spark):
+    r, base = random.Random(11), [f"w{k}" for k in range(200)]
+    texts = []
+    for k in range(400):                                     # 400 near copies, and 6 texts that share half of each
+        w = list(base)
+        w[r.randrange(200)] = f"edit{k}"
+        texts.append(" ".join(w))
+    texts += [" ".join(base[:130] + [f"own{k}-{j}" for j in range(70)]) for k in range(6)]
+    found = jaccard_join.shingle_sets(jaccard_join.word_hashes(), texts)
+    rows = [(0, i, i, s.tobytes(), 9) for i, s in enumerate(found)]
+    sets = spark.createDataFrame(rows, "root long, id long, key long, shingles binary, parts long")
+    links, cells = jaccard_join.pivot_regions(sets, 75, task_rows=50, task_bytes=1 << 26)
+    assert {x.a for x in links.collect()} >= set(range(400)) - {x.b for x in links.collect()}
+    copies = cells.groupBy("id").count().collect()           # no set goes to every task
+    assert max(x["count"] for x in copies if x.id < 400) <= 1
+    assert cells.groupBy("region", "x", "y").count().agg({"count": "max"}).first()[0] <= 150
+
+
 def test_threshold_search_finds_the_exact_best(spark):
     r = np.random.default_rng(8)
     vectors = np.vstack([r.integers(-50, 50, (300, 6)), np.tile([9, 9, 9, 9, 9, 9], (20, 1)), np.zeros((2, 6), int)])
