@@ -116,29 +116,33 @@ def account_daily_features(norm: DataFrame, large_factor: float = 2.0) -> DataFr
     counts rows whose absolute amount exceeds ``large_factor`` times the
     day's mean.
     """
-    rows = _day_rows(norm)
-    day = Window.partitionBy("account_id", "transaction_date")
-    rows = rows.withColumn("_day_mean", F.avg("amount_abs").over(day))
-    a = F.col("amount_abs")
-    if "_no_channel" in norm.columns:
-        channels = F.lit(1).cast("bigint")
-    else:
-        channels = F.count_distinct("channel")
-    daily = rows.groupBy("account_id", "transaction_date").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum(a).alias("txn_amount_sum"),
-        F.avg(a).alias("txn_amount_mean"),
+    a, n, day = F.col("amount_abs"), F.col("_n"), Window.partitionBy("account_id", "transaction_date")
+    # Equal amounts are counted first, so that a very busy account-day is spread over many tasks.
+    amounts = _day_rows(norm).groupBy("account_id", "transaction_date", "amount_abs", "channel").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if("is_debit").alias("_debits"),
+        F.count_if("is_credit").alias("_credits"),
+        F.min("txn_ts").alias("_first"),
+        F.max("txn_ts").alias("_last"),
+    ).withColumn("_day_mean", F.sum(a * n).over(day) / F.sum(n).over(day))
+    channels = F.lit(1).cast("bigint") if "_no_channel" in norm.columns else F.count_distinct("channel")
+    apart = a - F.col("_day_mean")
+    total_of = lambda count: F.coalesce(F.sum(F.when(F.col(count) > 0, a * F.col(count))), F.lit(0.0))
+    daily = amounts.groupBy("account_id", "transaction_date").agg(
+        F.sum(n).alias("txn_count"),
+        F.sum(a * n).alias("txn_amount_sum"),
+        F.max("_day_mean").alias("txn_amount_mean"),
         F.max(a).alias("txn_amount_max"),
         F.min(a).alias("txn_amount_min"),
-        F.coalesce(F.stddev_samp(a), F.lit(0.0)).alias("txn_amount_std"),
-        F.count_if("is_debit").alias("debit_count"),
-        F.count_if("is_credit").alias("credit_count"),
-        F.coalesce(F.sum(F.when(F.col("is_debit"), a)), F.lit(0.0)).alias("debit_amount_sum"),
-        F.coalesce(F.sum(F.when(F.col("is_credit"), a)), F.lit(0.0)).alias("credit_amount_sum"),
-        count_where(a > F.lit(large_factor) * F.col("_day_mean")).alias("large_txn_count"),
+        F.when(F.sum(n) > 1, F.sqrt(F.sum(n * apart * apart) / (F.sum(n) - 1))).otherwise(0.0).alias("txn_amount_std"),
+        F.sum("_debits").alias("debit_count"),
+        F.sum("_credits").alias("credit_count"),
+        total_of("_debits").alias("debit_amount_sum"),
+        total_of("_credits").alias("credit_amount_sum"),
+        F.sum(F.when(a > F.lit(large_factor) * F.col("_day_mean"), n).otherwise(0)).alias("large_txn_count"),
         channels.alias("unique_channels"),
-        F.min("txn_ts").alias("_first"),
-        F.max("txn_ts").alias("_last"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
     )
     return daily.select(
         "account_id", "transaction_date", "txn_count", "txn_amount_sum", "txn_amount_mean", "txn_amount_max",
