@@ -109,16 +109,17 @@ def _day_rows(norm: DataFrame) -> DataFrame:
             .withColumnRenamed("txn_date", "transaction_date"))
 
 
-def account_daily_features(norm: DataFrame, large_factor: float = 2.0) -> DataFrame:
+def account_daily_features(norm: DataFrame, large_factor: float = 2.0, by: Sequence[str] = ()) -> DataFrame:
     """Fifteen measures per (account_id, transaction_date) from normalised rows.
 
     Rows without an account or a parseable time drop out. ``large_txn_count``
     counts rows whose absolute amount exceeds ``large_factor`` times the
-    day's mean.
+    day's mean. Columns named in ``by`` split an account's day further.
     """
-    a, n, day = F.col("amount_abs"), F.col("_n"), Window.partitionBy("account_id", "transaction_date")
+    keys = ["account_id", "transaction_date", *by]
+    a, n, day = F.col("amount_abs"), F.col("_n"), Window.partitionBy(*keys)
     # Equal amounts are counted first, so that a very busy account-day is spread over many tasks.
-    amounts = _day_rows(norm).groupBy("account_id", "transaction_date", "amount_abs", "channel").agg(
+    amounts = _day_rows(norm).groupBy(*keys, "amount_abs", "channel").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if("is_debit").alias("_debits"),
         F.count_if("is_credit").alias("_credits"),
@@ -128,7 +129,7 @@ def account_daily_features(norm: DataFrame, large_factor: float = 2.0) -> DataFr
     channels = F.lit(1).cast("bigint") if "_no_channel" in norm.columns else F.count_distinct("channel")
     apart = a - F.col("_day_mean")
     total_of = lambda count: F.coalesce(F.sum(F.when(F.col(count) > 0, a * F.col(count))), F.lit(0.0))
-    daily = amounts.groupBy("account_id", "transaction_date").agg(
+    daily = amounts.groupBy(*keys).agg(
         F.sum(n).alias("txn_count"),
         F.sum(a * n).alias("txn_amount_sum"),
         F.max("_day_mean").alias("txn_amount_mean"),
@@ -145,7 +146,7 @@ def account_daily_features(norm: DataFrame, large_factor: float = 2.0) -> DataFr
         F.max("_last").alias("_last"),
     )
     return daily.select(
-        "account_id", "transaction_date", "txn_count", "txn_amount_sum", "txn_amount_mean", "txn_amount_max",
+        *keys, "txn_count", "txn_amount_sum", "txn_amount_mean", "txn_amount_max",
         "txn_amount_min", "txn_amount_std", "debit_count", "credit_count", "debit_amount_sum",
         "credit_amount_sum",
         (F.col("credit_amount_sum") - F.col("debit_amount_sum")).alias("net_amount"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import profiling as pr
 from riskloom.operators import transactions as tx
-from riskloom.session import materialize
+from riskloom.operators.feature_history import take_in
+from riskloom.session import materialize, new_run_dir
 from riskloom.sources.tables import APPLICATION_TABLE, TRANSACTION_TABLE, read_table
 
 
@@ -26,6 +27,11 @@ def account_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.account_daily_features(_normalized(spark, data_dir, keep=()))
 
 
+def feature_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily features as late and corrected transactions landed, month by month."""
+    return take_in(_normalized(spark, data_dir, keep=("ingest_ts",)), new_run_dir(spark, "feature_history"))
+
+
 def night_weekend_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Night count, weekend flag, income/expense ratio and merchant categories per account-day."""
     return tx.night_weekend_daily_features(_normalized(spark, data_dir, keep=("merchant_category",)))
