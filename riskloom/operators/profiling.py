@@ -35,6 +35,8 @@ def long_values(table: str, df: DataFrame, columns: Sequence[str] | None = None,
                        *[col(c).cast(as_type).alias(f"_c{k}") for k, c in enumerate(columns)])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_c{k}").alias("value"))
                       for k, c in enumerate(columns)])
+    # A table may have no column of the wanted kind; an empty array needs its type named.
+    pairs = pairs.cast(f"array<struct<column_name: string, value: {as_type}>>")
     out = casted.select(*[F.col(f"_id{k}") for k in range(len(ids))], F.inline(pairs))
     return out.select(F.lit(table).alias("table_name"), *[F.col(f"_id{k}").alias(i) for k, i in enumerate(ids)],
                       "column_name", "value")

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from riskloom.plans.jobs import ModelColumns, train_on_table, transaction_log_job
+from riskloom.plans.jobs import ModelColumns, train_on_table, train_with_history, transaction_log_job
 
 
 def _cases(spark):
@@ -40,3 +40,23 @@ def test_own_columns_and_no_leak(spark, tmp_path):
 def test_log_job_returns_daily_features(spark, sf0001):
     daily = transaction_log_job(spark, sf0001)
     assert daily.count() == daily.select("account_id", "transaction_date").distinct().count() > 0
+
+
+def test_later_transactions_change_no_score(spark, tmp_path):
+    """Made-up accounts, two cases each; those who are late later spend more before."""
+    cases = _cases(spark).withColumn("holder", F.format_string("a%03d", F.col("ref") % 200)).drop("overdue_sum", "income", "height")
+    spent = F.when(F.col("late") == 1, 90.0).otherwise(30.0) + F.col("ref") % 7
+    row = lambda day, amount: cases.select(F.col("holder").alias("account_id"), F.date_format(day, "yyyy-MM-dd 10:00:00").alias("txn_time"),
+                                           amount.alias("txn_amount"), F.lit("D").alias("dc_flag"), F.lit("POS").alias("channel"))
+    log = row(F.date_sub("decided", 3), spent).union(row(F.date_sub("decided", 20), spent))
+    latest = F.greatest(F.to_date("decided"), F.lit("2024-10-28").cast("date"))         # no case is decided after this day
+    later = log.union(row(latest, F.lit(1e6))).union(row(F.date_add(latest, 40), F.lit(5.0)))
+    cols = ModelColumns(label="late", id="ref", time="decided", account="holder")
+    first, second = ({r.ref: r.score for r in train_with_history(cases, rows, cols, str(tmp_path / name)).collect()}
+                     for name, rows in (("a", log), ("b", later)))
+    assert sorted(first) == list(range(320, 400)) and first == second
+    written = {p.name for p in (tmp_path / "a").iterdir()}
+    assert written >= {"daily_features", "window_features", "cutoff_audit", "merged", "screening", "model", "metrics"}
+    assert spark.read.parquet(str(tmp_path / "a" / "metrics")).first().auc > 0.65
+    audits = [spark.read.parquet(str(tmp_path / n / "cutoff_audit")).first().pairs_after_cutoff for n in "ab"]
+    assert audits[1] > audits[0]
