@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import profiling as pr
 from riskloom.operators import transactions as tx
 from riskloom.operators.feature_history import take_in
-from riskloom.session import materialize, new_run_dir
+from riskloom.session import materialize, new_run_dir, tasks_for
 from riskloom.sources.tables import APPLICATION_TABLE, TRANSACTION_TABLE, read_table
 
 
@@ -24,7 +24,8 @@ def normalize_txns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen measures per account and calendar day."""
-    return tx.account_daily_features(_normalized(spark, data_dir, keep=()))
+    log = _normalized(spark, data_dir, keep=())
+    return tx.account_daily_features(log, tasks=tasks_for(log))
 
 
 def feature_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +45,10 @@ def application_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time look-back features (7 to 180 days) for every application observation."""
-    daily = account_daily_features(spark, data_dir)
-    return tx.account_window_features(daily, application_observations(spark, data_dir))
+    log = _normalized(spark, data_dir, keep=())
+    tasks = tasks_for(log)
+    daily = tx.account_daily_features(log, tasks=tasks)
+    return tx.account_window_features(daily, application_observations(spark, data_dir), tasks=tasks)
 
 
 def extended_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
