@@ -7,9 +7,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from riskloom.operators.feature_history import known_at, take_in
+from riskloom.operators.feature_history import feature_versions, known_at, take_in
 from riskloom.operators.rings import linked_groups, ring_report
-from riskloom.operators.transactions import account_daily_features, normalize_transactions
+from riskloom.operators.transactions import account_daily_features, account_window_features, normalize_transactions
 from riskloom.sources.tables import read_table
 from tests.conftest import _close
 
@@ -63,3 +63,16 @@ def test_past_features_can_be_read_as_known(spark, sf0001, tmp_path):
     _same(history.where("known_until is null").drop("known_from", "known_until"), account_daily_features(log))
     _same(known_at(history, half), account_daily_features(before))
     log.unpersist()
+
+
+def test_features_of_a_large_log_are_dealt_over_more_tasks(spark, sf0001):
+    log = normalize_transactions(read_table(spark, sf0001, "account_txns"), keep=("ingest_ts",))
+    obs = log.select("account_id", F.date_add("txn_date", 1).alias("observation_date")).distinct().limit(50).cache()
+    daily, dealt = account_daily_features(log), account_daily_features(log, tasks=9)
+    assert dealt.rdd.getNumPartitions() == 9
+    _same(daily, dealt)
+    windows = [{tuple(r)[:2]: tuple(r) for r in account_window_features(d, obs, (30,), tasks=n).collect()} for d, n in ((daily, 0), (dealt, 9))]
+    assert windows[0].keys() == windows[1].keys()
+    assert all(_close(x, y) for k, row in windows[0].items() for x, y in zip(row, windows[1][k]))
+    _same(feature_versions(log).drop("known_from").groupBy("account_id", "transaction_date").count(),
+          feature_versions(log, tasks=9).groupBy("account_id", "transaction_date").count())
