@@ -22,7 +22,7 @@ document that links wherever one of its texts does. Rows of a null key take no p
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -63,48 +63,59 @@ def parities(shingles: np.ndarray) -> bytes:
     return np.packbits(parts.astype(np.uint8)).tobytes()
 
 
-def fold(bits: np.ndarray, to: int) -> np.ndarray:
-    """Parities in half as many parts, again and again until there are ``to``."""
-    while len(bits) > to:
-        bits = bits[::2] ^ bits[1::2]
-    return bits
+def clusters(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """First member of each of ``n`` items' cluster; ``near(i, rest)`` marks those of the items ``rest`` that link with ``i``.
 
-
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest member of each of ``n`` items' cluster, for links between ``a`` and ``b``."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        new = root.copy()
-        np.minimum.at(new, root[a], low)
-        np.minimum.at(new, root[b], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
-def likely_links(sizes: np.ndarray, signs: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that sizes and parities allow. No pair that reaches the limit is missing."""
+    An item is compared only with those that are in no cluster yet, so a mass of near copies costs a few comparisons each.
+    """
+    root, rest = np.arange(n), np.arange(n)
+    while len(rest):
+        first, rest = rest[0], rest[1:]
+        reached = [first]
+        while reached and len(rest):
+            hit = near(reached.pop(), rest)
+            if hit.any():
+                root[rest[hit]] = first
+                reached.extend(rest[hit])
+                rest = rest[~hit]
+    return root
+
+
+def likely_clusters(sizes: np.ndarray, signs: list[bytes], percent: int) -> np.ndarray:
+    """First member of each set's cluster, by the links that sizes and parities allow: no link that reaches the limit is missing."""
     if len(sizes) == 2 and len(signs[0]) == len(signs[1]):            # by far the most frequent case
         apart, both = (int.from_bytes(signs[0]) ^ int.from_bytes(signs[1])).bit_count(), int(sizes.sum())
         near = (both - apart) * 100 >= percent * (both + apart) and 100 * sizes.min() >= percent * sizes.max()
-        return np.arange(near), np.arange(near) + 1
+        return np.array([0, 0 if near else 1])
     order = np.argsort(sizes, kind="stable")
-    bits = [np.unpackbits(np.frombuffer(signs[i], np.uint8)) for i in order]
-    widths, ordered, left, right = np.array([len(b) for b in bits]), sizes[order], [], []
-    folded = {w: np.array([fold(b, w) if len(b) >= w else np.zeros(w, np.uint8) for b in bits], np.uint8) for w in np.unique(widths)}
-    for i in range(len(order)):
-        stop = np.searchsorted(ordered, ordered[i] * 100 // percent, side="right")
-        if stop > i + 1:
-            same = folded[widths[i]]                              # later sets are no smaller
-            apart = (same[i + 1:stop] ^ same[i]).sum(axis=1, dtype=np.int64)
-            both = ordered[i + 1:stop] + ordered[i]
-            near = np.flatnonzero((both - apart) * 100 >= percent * (both + apart)) + i + 1
-            left.append(np.full(len(near), order[i]))
-            right.append(order[near])
-    empty = np.zeros(0, np.int64)
-    return np.concatenate([empty, *left]), np.concatenate([empty, *right])
+    ordered, widths = sizes[order], np.array([len(signs[i]) for i in order])
+    # For each width, the parities of all sets that have as many or more, the larger ones folded: larger sets come last.
+    tables, wider = {}, np.zeros((0, 0), np.uint8)
+    for w in np.unique(widths)[::-1]:
+        bits = np.unpackbits(wider, axis=1)
+        while bits.shape[1] > 8 * w:
+            bits = bits[:, ::2] ^ bits[:, 1::2]
+        own = np.frombuffer(b"".join(signs[i] for i in order[widths == w]), np.uint8).reshape(-1, w)
+        wider = np.concatenate([own, np.packbits(bits, axis=1).reshape(-1, w)])
+        tables[w] = (len(order) - len(wider), wider.view(np.uint64))
+
+    def near(i: int, rest: np.ndarray) -> np.ndarray:
+        hit, size = np.zeros(len(rest), bool), ordered[i]
+        low, high = np.searchsorted(ordered[rest], [-(-percent * size // 100), size * 100 // percent + 1])
+        while low < high:
+            w = min(widths[rest[low]], widths[i])
+            stop = high if w == widths[i] else min(high, np.searchsorted(widths[rest], w, side="right"))
+            before, table = tables[w]
+            some = rest[low:stop]
+            apart = np.bitwise_count(table[some - before] ^ table[i - before]).sum(axis=1, dtype=np.int64)
+            both = ordered[some] + size
+            hit[low:stop] = (both - apart) * 100 >= percent * (both + apart)
+            low = stop
+        return hit
+
+    root = np.empty(len(order), np.int64)
+    root[order] = order[clusters(len(order), near)]
+    return root
 
 
 def shared_shingles(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
@@ -119,16 +130,25 @@ def shared_shingles(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> Ite
         row[held[i]] = False
 
 
-def exact_links(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the sets ``a`` and the sets ``b`` (positions), by counting the shingles that they share."""
-    if not len(a) or not len(b):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    lengths, found = np.array([len(s) for s in sets]), ([], [])
-    for i, shared in zip(a, shared_shingles(sets, a, b)):
-        hit = b[(shared > 0) & (100 * shared >= percent * (lengths[i] + lengths[b] - shared)) & (b != i)]
-        found[0].append(np.full(len(hit), i))
-        found[1].append(hit)
-    return np.concatenate(found[0]), np.concatenate(found[1])
+def exact_clusters(sets: list[np.ndarray], asks: np.ndarray, answers: np.ndarray, percent: int) -> np.ndarray:
+    """First member of each set's cluster, by links between a set that ``asks`` and one that ``answers``."""
+    n, lengths = len(sets), np.array([len(s) for s in sets])
+    every, at = np.unique(np.concatenate(sets), return_inverse=True)
+    held, row = np.split(at, np.cumsum(lengths)[:-1]), np.zeros(len(every), bool)
+    owner, left = np.repeat(np.arange(n), lengths), n
+
+    def near(i: int, rest: np.ndarray) -> np.ndarray:
+        nonlocal at, owner, left
+        if 2 * len(rest) < left:                              # leave out the sets that a cluster holds
+            kept = np.isin(np.arange(n), rest)[owner]
+            at, owner, left = at[kept], owner[kept], len(rest)
+        row[held[i]] = True
+        shared = np.bincount(owner[row[at]], minlength=n)[rest]
+        row[held[i]] = False
+        meet = (asks[i] & answers[rest]) | (answers[i] & asks[rest])
+        return meet & (shared > 0) & (100 * shared >= percent * (lengths[i] + lengths[rest] - shared))
+
+    return clusters(n, near)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -159,8 +179,7 @@ def _links_of(df: DataFrame, percent: int) -> DataFrame:
 
     def join(cell: pd.DataFrame) -> pd.DataFrame:
         ids, sets = cell["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
-        a, b = exact_links(sets, np.flatnonzero(cell["asks"]), np.flatnonzero(cell["answers"]), percent)
-        root = _roots(len(ids), a, b)
+        root = exact_clusters(sets, cell["asks"].to_numpy(bool), cell["answers"].to_numpy(bool), percent)
         return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
 
     return df.groupBy("cell").applyInPandas(join, "a long, b long")
@@ -226,11 +245,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     group_rows: int = 3000, group_bytes: int = 1 << 26, sample: int = 4000) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of every row.
 
-    ``sample`` rows tell which shingles are frequent. That only orders the pivots: the result does
-    not depend on it. ``group_rows`` and ``group_bytes`` (8 a shingle) bound the sets that one task joins.
+    ``sample`` rows, or one in 250 if that is more, tell which shingles are frequent. That only orders the
+    pivots: the result does not depend on it. ``group_rows`` and ``group_bytes`` (8 a shingle) bound the sets
+    that one task joins. A region is compared by sizes and parities alone, so it may have eight times as many.
     """
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    share = min(1.0, sample / max(1, docs.count()))
+    share = min(1.0, max(sample / max(1, docs.count()), 1 / 250))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = word_hashes()
@@ -267,14 +287,19 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     described = materialize(docs.mapInArrow(describe, schema), "shingle_pivots")
     # Equal sets are joined once, as the row of the smallest id.
     same = materialize(described.where("n > 0").groupBy("text_key", "n").agg(F.min("id").alias("id")), "equal_sets")
-    alone = described.join(same, ["text_key", "n", "id"], "left_semi")
-    regions = alone.select("id", F.explode("first").alias("pivot"))
+    again = described.select("id", "text_key", "n").join(same.withColumnRenamed("id", "low"), ["text_key", "n"]).where("id > low")
+    again = materialize(again.select("id", "text_key").distinct(), "further_copies")
+    # Pivots are most of the data here, so they are looked up by the copies, which are few, and dealt out once.
+    alone = described.where("n > 0").join(again, ["id", "text_key"], "left_anti")
+    pivots = (described.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
+    regions = alone.select("id", F.explode("first").alias("pivot")).repartition(1 + pivots // 500_000, "pivot")
     kinds = regions.groupBy("pivot").agg(F.count("id").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.bit_xor(F.xxhash64("id")).alias("mark"), F.try_sum("id").alias("sum")).where("members > 1")
-    kinds = materialize(kinds.groupBy("members", "low", "high", "mark", "sum").agg(F.min("pivot").alias("pivot")), "regions")
-    inside = materialize(regions.join(kinds.select("pivot", "members", "low"), "pivot"), "region_members")
+                                         F.bit_xor(F.xxhash64("id")).alias("mark")).where("members > 1")
+    named = kinds.select("pivot", "members", "low", F.xxhash64("members", "low", "high", "mark").alias("region"))
+    inside = regions.join(named, "pivot").select(F.col("region").alias("pivot"), "id", "members", "low").distinct()
+    inside = materialize(inside, "region_members")
     # A region too large for one task is a group of related documents as a whole.
-    whole = inside.where(F.col("members") > group_rows).select(F.col("id").alias("a"), F.col("low").alias("b"))
+    whole = inside.where(F.col("members") > 8 * group_rows).select(F.col("id").alias("a"), F.col("low").alias("b"))
 
     def relate(some: pd.DataFrame) -> pd.DataFrame:
         """Likely links of several regions; one call each would cost more than the work."""
@@ -282,13 +307,11 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         ids, sizes, signs, low = some["id"].to_numpy(), some["n"].to_numpy(), list(some["signs"]), some["id"].to_numpy().copy()
         cuts = np.flatnonzero(np.diff(some["pivot"].to_numpy())) + 1
         for i, j in zip([0, *cuts], [*cuts, len(ids)]):
-            a, b = likely_links(sizes[i:j], signs[i:j], percent)
-            if len(a):
-                low[i:j] = ids[i:j][_roots(j - i, a, b)]
+            low[i:j] = ids[i:j][likely_clusters(sizes[i:j], signs[i:j], percent)]
         return pd.DataFrame({"a": ids, "b": low})[ids != low]
 
     tasks = 16 + inside.count() // 10_000
-    small = inside.where(F.col("members") <= group_rows).select("pivot", "id").join(alone.select("id", "n", "signs"), "id")
+    small = inside.where(F.col("members") <= 8 * group_rows).select("pivot", "id").join(alone.select("id", "n", "signs"), "id")
     related = components(whole.union(small.groupBy(F.pmod(F.xxhash64("pivot"), F.lit(tasks))).applyInPandas(relate, "a long, b long")))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

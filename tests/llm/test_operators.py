@@ -143,6 +143,25 @@ def test_near_duplicates_match_brute_force(spark, group_rows, group_bytes):
     assert got == brute_groups(texts)
 
 
+def test_a_shared_passage_makes_no_group(spark, monkeypatch):
+    """Unrelated documents that share a passage are told apart before any of them is joined. All texts are made up."""
+    monkeypatch.setattr(jaccard_join, "pivot_regions", lambda *args: pytest.fail("unrelated documents in one large group"))
+    texts = ["the same seven words in each text " + " ".join(f"w{i}x{k}" for k in range(5)) for i in range(60)]
+    got = jaccard_join.near_duplicates(frame(spark, texts), group_rows=20, sample=0).collect()
+    assert {r.id: r.component_id for r in got if r.n_shingles == 8} == {i: i for i in range(60)}
+
+
+def test_near_copies_are_compared_once():
+    compared = []
+
+    def near(i, rest):
+        compared.append(len(rest))
+        return rest != 7
+
+    assert jaccard_join.clusters(3000, near).tolist() == [7 if i == 7 else 0 for i in range(3000)]
+    assert sum(compared) < 2 * 3000
+
+
 def test_a_mass_of_near_copies_is_joined_by_its_pivots(spark):
     r, base = random.Random(11), [f"w{k}" for k in range(200)]
     texts = []
