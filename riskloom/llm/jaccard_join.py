@@ -175,14 +175,21 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _links_of(df: DataFrame, percent: int) -> DataFrame:
-    """Spanning links of each cell: ``cell``, ``id``, ``shingles``, ``asks`` (boolean), ``answers`` (boolean)."""
+    """Spanning links of each cell: ``lot``, ``cell``, ``id``, ``shingles``, ``asks`` (boolean), ``answers`` (boolean).
 
-    def join(cell: pd.DataFrame) -> pd.DataFrame:
-        ids, sets = cell["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
-        root = exact_clusters(sets, cell["asks"].to_numpy(bool), cell["answers"].to_numpy(bool), percent)
-        return pd.DataFrame({"a": ids, "b": ids[root]})[root != np.arange(len(ids))]
+    The cells of a lot are joined in one call: for a few documents a call costs more than the work.
+    """
+
+    def join(lot: pd.DataFrame) -> pd.DataFrame:
+        lot = lot.sort_values("cell", kind="stable")
+        ids, sets = lot["id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in lot["shingles"]]
+        asks, answers, low = lot["asks"].to_numpy(bool), lot["answers"].to_numpy(bool), ids.copy()
+        cuts = np.flatnonzero(np.diff(lot["cell"].to_numpy())) + 1
+        for i, j in zip([0, *cuts], [*cuts, len(ids)]):
+            low[i:j] = ids[i:j][exact_clusters(sets[i:j], asks[i:j], answers[i:j], percent)]
+        return pd.DataFrame({"a": ids, "b": low})[ids != low]
 
-    return df.groupBy("cell").applyInPandas(join, "a long, b long")
+    return df.groupBy("lot").applyInPandas(join, "a long, b long")
 
 
 def _parts(rows: str, size: str, task_rows: int, task_bytes: int) -> Column:
@@ -296,7 +303,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kinds = regions.groupBy("pivot").agg(F.count("id").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"),
                                          F.bit_xor(F.xxhash64("id")).alias("mark")).where("members > 1")
     named = kinds.select("pivot", "members", "low", F.xxhash64("members", "low", "high", "mark").alias("region"))
-    inside = regions.join(named, "pivot").select(F.col("region").alias("pivot"), "id", "members", "low").distinct()
+    inside = regions.join(named.hint("shuffle_hash"), "pivot").select(F.col("region").alias("pivot"), "id", "members", "low").distinct()
     inside = materialize(inside, "region_members")
     # A region too large for one task is a group of related documents as a whole.
     whole = inside.where(F.col("members") > 8 * group_rows).select(F.col("id").alias("a"), F.col("low").alias("b"))
@@ -323,17 +330,20 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     texts = docs.join(related, "id").select("id", "root", "text")
     sets = materialize(texts.mapInArrow(sets_of, "id long, root long, shingles binary"), "related_sets")
-    groups = sets.groupBy("root").agg(F.count("id").alias("n"), F.sum(F.length("shingles")).alias("bytes"))
-    sets = sets.join(groups.select("root", _parts("n", "bytes", group_rows, group_bytes).alias("parts")), "root")
-    yes, zero = F.lit(True), F.lit(0).cast("long")
-    links = _links_of(sets.where("parts = 1").select(F.struct("root", zero.alias("x"), zero.alias("y")).alias("cell"), "id", "shingles",
+    groups = materialize(sets.groupBy("root").agg(F.count("id").alias("n"), F.sum(F.length("shingles")).alias("bytes")), "group_sizes")
+    little = F.col("bytes") * 64 < group_bytes
+    lots = 1 + 2 * (groups.where(little).agg(F.sum("bytes")).first()[0] or 0) // group_bytes
+    lot = F.struct(little.alias("little"), F.when(little, F.pmod(F.xxhash64("root"), F.lit(lots))).otherwise(F.col("root")).alias("number"))
+    sets = sets.join(groups.select("root", _parts("n", "bytes", group_rows, group_bytes).alias("parts"), lot.alias("lot")), "root")
+    yes = F.lit(True)
+    links = _links_of(sets.where("parts = 1").select("lot", F.col("root").alias("cell"), "id", "shingles",
                                                      yes.alias("asks"), yes.alias("answers")), percent)
     if not groups.where((F.col("n") > group_rows) | (F.col("bytes") > group_bytes)).isEmpty():
-        large = sets.where("parts > 1").withColumn("key", F.xxhash64("shingles")).dropDuplicates(["id", "key"])
+        large = sets.where("parts > 1").drop("lot").withColumn("key", F.xxhash64("shingles")).dropDuplicates(["id", "key"])
         large = materialize(large, "large_groups")
         with_pivots, cells = pivot_regions(large, percent, group_rows, group_bytes)
         cells = cells.join(large.select("id", "key", "shingles"), ["id", "key"]).select(
-            F.struct("region", "x", "y").alias("cell"), "id", "shingles", "asks", "answers")
+            F.struct("region", "x", "y").alias("lot"), F.lit(0).alias("cell"), "id", "shingles", "asks", "answers")
         links = links.union(with_pivots).union(_links_of(cells, percent))
     groups = components(links)
     roots = same.join(groups, "id", "left").select("text_key", F.col("n").alias("kind_n"), F.coalesce("root", "id").alias("component_id"))
