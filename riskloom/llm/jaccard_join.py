@@ -31,7 +31,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.text import WordNumbers, blocks
+from riskloom.llm.pieces import text_ranges
+from riskloom.llm.text import WordNumbers
 from riskloom.session import materialize
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -274,9 +275,9 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, known = word_hashes(), often[by_hash]
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for start, stop in blocks(texts):
-                sets, first, keys = shingle_sets(numbers, texts[start:stop], size), [], []
+            ids, texts = batch.column(0), batch.column(1)
+            for start, stop in text_ranges(texts):
+                sets, first, keys = shingle_sets(numbers, texts.slice(start, stop - start).to_pylist(), size), [], []
                 for s in sets:
                     late = np.zeros(len(s), np.int64)             # 0, or higher the more frequent
                     if len(known):
@@ -290,6 +291,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                      pa.array(keys, pa.binary()),
                      pa.array(first, pa.list_(pa.int64())), pa.array([parities(s) for s in sets], pa.binary())],
                     ["id", "n", "text_key", "first", "signs"])
+            del batch, ids, texts                             # else they stay while the next batch is read
+        pa.default_memory_pool().release_unused()             # the worker goes on to other tasks
 
     described = materialize(docs.mapInArrow(describe, schema), "shingle_pivots")
     # Equal sets are joined once, as the row of the smallest id.

@@ -62,7 +62,7 @@ class PieceIds:
         return [next(whole if x else plain) for x in as_list(joined)]
 
 
-def _blocks(texts: pa.Array, size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_ranges(texts: pa.Array, size: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts that hold about ``size`` bytes each, so that work arrays stay small."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     start = before = 0
@@ -77,10 +77,13 @@ def encode_batches(batches: Iterator[pa.RecordBatch], column: str, pieces: Piece
     """Each batch with its texts replaced by ``token_ids``, in blocks of bounded size."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
-        for start, stop in _blocks(batch.column(at)):
+        for start, stop in text_ranges(batch.column(at)):
             part = batch.slice(start, stop - start)
             ids = pa.array([x + end for x in pieces.of(part.column(at))], pa.binary())
             yield part.set_column(at, "token_ids", ids)
+            del part, ids
+            pa.default_memory_pool().release_unused()
+        del batch                                               # else it stays while the next one is read
 
 
 def packed(ids: list[int]) -> bytes:

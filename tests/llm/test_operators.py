@@ -8,15 +8,17 @@ from __future__ import annotations
 import os
 import random
 import re
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm import (
-    bpe, jaccard_join, language_id, lattice_lm, mixing, quality_rules, sharding, stages, token_table, toxicity, vector_search,
+    bpe, jaccard_join, language_id, lattice_lm, mixing, pieces, quality_rules, sharding, stages, token_table, toxicity, vector_search,
 )
 from riskloom.session import new_run_dir
 
@@ -108,6 +110,25 @@ def test_codec_and_token_table_match_the_library(spark):
         start += len(expected[r.key]) + 1
 
 
+def test_encoding_holds_one_batch_at_a_time():
+    before = []
+
+    def batches():
+        for k in range(3):
+            assert not before or before[-1]() is None
+            batch = pa.RecordBatch.from_pydict({"text": [f"word{k} " * 50_000] * 5})
+            before.append(weakref.ref(batch))
+            yield batch
+            del batch
+
+    codec, parts = bpe.load(TOKENIZER), []
+    encoder = pieces.PieceIds(bpe.PieceEncoder(codec.specials, bpe.merged(codec)))
+    for part in pieces.encode_batches(batches(), "text", encoder):
+        parts.append(part.num_rows)
+        del part
+    assert sum(parts) == 15 and max(parts) <= 3              # 300 to 350 KB each
+
+
 def test_planes_round_trip_over_several_blocks():
     ids = np.arange(1000, dtype="<u4").tobytes()
     planes = token_table.to_planes(ids, block=64)
