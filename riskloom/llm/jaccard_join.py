@@ -249,6 +249,11 @@ def pivot_regions(sets: DataFrame, percent: int, task_rows: int, task_bytes: int
     return links, cells
 
 
+def sent_if_small(few: DataFrame, most: int = 500_000) -> DataFrame:
+    """A stored table, sent to all tasks if it is small: texts and pivots that are joined with it then stay where they are."""
+    return F.broadcast(few) if few.count() <= most else few
+
+
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, size: int = 5,
                     group_rows: int = 3000, group_bytes: int = 1 << 26, sample: int = 4000) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links, of every row.
@@ -300,7 +305,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     again = described.select("id", "text_key", "n").join(same.withColumnRenamed("id", "low"), ["text_key", "n"]).where("id > low")
     again = materialize(again.select("id", "text_key").distinct(), "further_copies")
     # Pivots are most of the data here, so they are looked up by the copies, which are few, and dealt out once.
-    alone = described.where("n > 0").join(again, ["id", "text_key"], "left_anti")
+    alone = described.where("n > 0").join(sent_if_small(again), ["id", "text_key"], "left_anti")
     pivots = (described.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
     regions = alone.select("id", F.explode("first").alias("pivot")).repartition(1 + pivots // 500_000, "pivot")
     kinds = regions.groupBy("pivot").agg(F.count("id").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"),
@@ -331,7 +336,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["id", "root", "shingles"])
 
-    texts = docs.join(related, "id").select("id", "root", "text")
+    texts = docs.join(sent_if_small(related), "id").select("id", "root", "text")
     sets = materialize(texts.mapInArrow(sets_of, "id long, root long, shingles binary"), "related_sets")
     groups = materialize(sets.groupBy("root").agg(F.count("id").alias("n"), F.sum(F.length("shingles")).alias("bytes")), "group_sizes")
     little = F.col("bytes") * 64 < group_bytes

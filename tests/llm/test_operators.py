@@ -172,6 +172,18 @@ def test_a_shared_passage_makes_no_group(spark, monkeypatch):
     assert {r.id: r.component_id for r in got if r.n_shingles == 8} == {i: i for i in range(60)}
 
 
+def test_small_tables_are_sent_to_the_texts(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, kind in ((10, "BroadcastHashJoin"), (9, "SortMergeJoin")):
+            joined = spark.range(1000).join(jaccard_join.sent_if_small(spark.range(10), most), "id", "left_anti")
+            assert kind in joined._jdf.queryExecution().executedPlan().toString()
+            assert joined.count() == 990
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_near_copies_are_compared_once():
     compared = []
 
