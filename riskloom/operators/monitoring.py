@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.exprs import col, count_where
-from riskloom.functions.stats import exact_quantiles
+from riskloom.functions.stats import exact_quantiles, with_rank_in
 from riskloom.operators.evaluation import application_labels, auc_by, ks_by
 from riskloom.operators.profiling import long_values
+from riskloom.session import materialize
 
 FLOOR_SHARE = 0.0001
 
@@ -77,22 +78,36 @@ def model_health(score_log: DataFrame, apps: DataFrame, label: str = "bad_flag",
         "alerts", F.array_compact(F.array(*[F.when(found, name) for name, found in raised.items()])))
 
 
+def bin_counts(df: DataFrame, features: Sequence[str], month_col: str, edges: DataFrame, most_edges: int) -> DataFrame:
+    """Rows per (feature, month, bin): bin 0 holds nulls, any other value's bin is one more than the edges below it.
+
+    ``edges`` has the ascending ``_edges`` of each feature, at most ``most_edges`` of them.
+    """
+    long = long_values("t", df, features, as_type="double", ids=[month_col]).withColumnRenamed("column_name", "feature")
+    placed = with_rank_in(long.join(F.broadcast(edges), "feature", "left"), "_edges", "value", "_below", most_edges)
+    bin_id = F.when(F.col("value").isNull(), F.lit(0)).otherwise(F.col("_below") + 1)
+    # The edges stay out of the aggregation: Spark sorts all rows to aggregate an array.
+    return placed.groupBy("feature", month_col, bin_id.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+
+
 def feature_csi(df: DataFrame, features: Sequence[str], month_col: str = "month",
                 quantiles: Sequence[float] = tuple(i / 10 for i in range(1, 10))) -> DataFrame:
-    """Monthly CSI per feature on the baseline month's quantile bins (nulls their own bin 0)."""
+    """Monthly CSI per feature on the baseline month's quantile bins (nulls their own bin 0).
+
+    ``df`` is read several times; pass a stored table.
+    """
     feats = list(features)
-    long = long_values("t", df, feats, as_type="double", ids=[month_col]).withColumnRenamed("column_name", "feature")
-    base_month = long.agg(F.min(month_col).alias("_bm"))
-    base = long.join(F.broadcast(base_month), F.col(month_col) == F.col("_bm"))
+    base_month = df.agg(F.min(month_col).alias("_bm"))
+    first = df.join(F.broadcast(base_month), F.col(month_col) == F.col("_bm"))
+    base = long_values("t", first, feats, as_type="double").withColumnRenamed("column_name", "feature")
     edges = exact_quantiles(base.select("feature", "value"), "value", list(quantiles), ["feature"],
                             names=[f"q{i}" for i in range(len(quantiles))])
     edges = edges.select("feature", F.array_distinct(F.array(*[F.col(f"q{i}") for i in range(len(quantiles))]))
                          .alias("_edges"))
-    j = long.join(F.broadcast(edges), "feature", "left")
-    j = j.withColumn("bin", F.when(F.col("value").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(F.coalesce("_edges", F.array().cast("array<double>")), lambda e: e < F.col("value"))) + 1))
-    counts = j.groupBy("feature", month_col, "bin").agg(F.count(F.lit(1)).alias("n"),
-                                                        F.first("_edges").alias("_edges"))
+    # Both tables are small and read several times.
+    edges = materialize(edges, "bin_edges")
+    counts = materialize(bin_counts(df, feats, month_col, edges, len(quantiles)), "bin_counts")
+    counts = counts.join(F.broadcast(edges), "feature", "left")
     counts = counts.withColumn("_all_bins", F.sequence(F.lit(0), F.size(F.coalesce(
         "_edges", F.array().cast("array<double>"))) + 1))
     out = stability_index(counts, ["feature"], month_col, "_all_bins")

@@ -79,8 +79,8 @@ def transaction_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from riskloom.operators.monitoring import feature_csi
 
     daily = account_daily_features(spark, data_dir)
-    dated = daily.withColumn("month", F.trunc("transaction_date", "month"))
-    return feature_csi(dated, tx.DAILY_MEASURES, "month")
+    dated = daily.select(F.trunc("transaction_date", "month").alias("month"), *tx.DAILY_MEASURES)
+    return feature_csi(materialize(dated, "dated_features"), tx.DAILY_MEASURES, "month")
 
 
 def cutoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from riskloom.operators import transactions as tx
+from riskloom.operators.monitoring import bin_counts
 from riskloom.operators.profiling import feature_correlations
 from riskloom.plans import transaction_features as tf
+from riskloom.session import materialize
 from tests.conftest import assert_same_rows
 
 
@@ -183,3 +185,19 @@ def test_transaction_feature_drift_covers_every_month(spark, sf001, oracle):
     for r in rows:
         assert r.n == per_month[r.month]
         assert (r.csi == 0.0) if r.month == first else r.csi >= 0.0
+
+
+def test_values_are_binned_without_a_sort(spark, capsys):
+    rows = spark.createDataFrame([("a", None), ("a", 1.0), ("a", 1.5), ("b", 2.0), ("b", 9.0), ("b", float("nan"))], "month string, x double")
+    edges = spark.createDataFrame([("x", [1.0, 2.0])], "feature string, _edges array<double>")
+    counts = bin_counts(rows, ["x"], "month", edges, 9)
+    assert {(r.month, r.bin): r.n for r in counts.collect()} == {("a", 0): 1, ("a", 1): 1, ("a", 2): 1, ("b", 2): 1, ("b", 3): 2}
+    counts.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_drift_reads_the_log_once(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tf, "materialize", lambda df, job: stored.append(job) or materialize(df, job))
+    plan = tf.transaction_feature_drift(spark, sf0001)
+    assert stored == ["dated_features"] and not any("account_txns" in f for f in plan.inputFiles())
