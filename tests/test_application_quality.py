@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from riskloom import session
 from riskloom.operators import cleaning as cl
+from riskloom.operators import profiling as pr
 from riskloom.operators import quality as qa
 from riskloom.plans import application_quality as aq
 from tests.conftest import assert_same_multiset, assert_same_rows
@@ -132,3 +134,17 @@ def test_plan_names_the_type_of_each_conversion(spark, sf001):
     assert {r.column_name: r.target_type for r in plan if r.action == "convert_types"} == {
         c: t for c, t in targets.items() if c not in aq.CLEANING_PROTECTED}
     assert all(r.target_type is None for r in plan if r.action != "convert_types")
+
+
+def test_a_larger_table_has_its_values_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(pr, "materialize", lambda df, job, tasks: stored.append(session.materialize(df, job, tasks)) or stored[-1])
+    stored, coalesce, usual = [], "spark.sql.adaptive.coalescePartitions.enabled", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(coalesce, "false")
+    try:
+        top = pr.top_values({"t": spark.range(900).selectExpr("cast(id % 300 as string) as word")}).collect()
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert [(r["rank"], r.value, r["count"]) for r in sorted(top, key=lambda r: r["rank"])] == [
+        (1, "0", 3), (2, "1", 3), (3, "10", 3), (4, "100", 3), (5, "101", 3)]
+    assert len(stored[0].inputFiles()) == 9 and spark.conf.get("spark.sql.shuffle.partitions") == usual
