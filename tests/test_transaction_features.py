@@ -11,7 +11,7 @@ from riskloom.operators import transactions as tx
 from riskloom.operators.monitoring import bin_counts
 from riskloom.operators.profiling import feature_correlations
 from riskloom.plans import transaction_features as tf
-from riskloom.session import materialize
+from riskloom.session import materialize, spread
 from tests.conftest import assert_same_rows
 
 
@@ -201,3 +201,13 @@ def test_drift_reads_the_log_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(tf, "materialize", lambda df, job: stored.append(job) or materialize(df, job))
     plan = tf.transaction_feature_drift(spark, sf0001)
     assert stored == ["dated_features"] and not any("account_txns" in f for f in plan.inputFiles())
+
+
+def test_a_large_log_is_dealt_over_all_its_tasks(spark):
+    setting, tasks = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism + 1
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "200")
+    try:
+        assert spread(spark.range(100, numPartitions=2), tasks, "id").rdd.getNumPartitions() == tasks
+    finally:
+        spark.conf.set(setting, usual)
